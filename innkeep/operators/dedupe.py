@@ -1,0 +1,23 @@
+"""Collapsing repeated deliveries of one record."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """One row per key: the first by ``order``.
+
+    Rows are shuffled by key and sorted within each key group; a group holds
+    only the copies of one record, so no group is large.
+    """
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
+
+
+def distinct_ids(df: DataFrame, id_col: str) -> DataFrame:
+    """Drop copies that share an id (copies are identical rows)."""
+    return df.dropDuplicates([id_col])
