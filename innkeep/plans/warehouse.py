@@ -14,6 +14,7 @@ marks, and every batch commits together with its mark.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,14 +155,30 @@ def month_partitioned(df: DataFrame) -> DataFrame:
     return df.withColumn(MONTH_COLUMN, F.floor(F.col("date_key") / 100).cast("int"))
 
 
-def clustered(df: DataFrame) -> DataFrame:
-    """Range-partition by date then property before a partitioned write.
+# Identity columns of each dated fact; their hash spreads one month over
+# several writer tasks.
+FACT_IDENTITY = {
+    "fact_revenue": ["line_id"],
+    "fact_checkin": ["event_id"],
+    "fact_gift_shop_sales": ["transaction_id", "line_no"],
+    "fact_payroll": ["payroll_id"],
+}
+
+
+def clustered(df: DataFrame, identity: list[str], files_per_month: int | None = None) -> DataFrame:
+    """Shuffle a dated fact by (month, hash of its identity) before a partitioned write.
 
-    Each task then covers a contiguous slice of dates, so it writes files
-    for a few months only, and no month lands in a single task however
-    large it is.
+    Each writer task then holds a slice of one or a few months, so a month
+    becomes a handful of large files instead of one small file per input
+    task, and even a month holding a third of all rows is spread over
+    ``files_per_month`` tasks. Hash partitioning needs no sampling pass over
+    the input, unlike range partitioning.
     """
-    return df.repartitionByRange("date_key", "property_id")
+    spark = df.sparkSession
+    if files_per_month is None:
+        files_per_month = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 8)
+    salt = F.pmod(F.xxhash64(*identity), F.lit(files_per_month))
+    return df.repartition(F.col(MONTH_COLUMN), salt)
 
 
 # ---------------------------------------------------------------- full refresh
@@ -201,7 +218,7 @@ def _write(store: TableStore, name: str, df: DataFrame, action: str, run_id: int
     marks = _mark_spec(name)
     prepared = df
     if name in MONTH_PARTITIONED:
-        prepared = clustered(month_partitioned(prepared))
+        prepared = clustered(month_partitioned(prepared), FACT_IDENTITY[name])
         batch = store.write_batch(name, prepared, partition_by=[MONTH_COLUMN], sort_by=FACT_SORT,
                                   marks=marks)
     else:
@@ -226,22 +243,30 @@ def full_refresh(sources: Sources, store: TableStore, calendar_start=CALENDAR_ST
     """
     spark = sources.spark
     derived = DerivedWarehouse(sources, calendar_start, calendar_end)
-    entries = []
-    for name in DIMENSION_TABLES:
-        entries.append(_write(store, name, derived.table(name), "replace", run_id))
-    for name in ("fact_revenue", "fact_checkin", "fact_gift_shop_sales", "fact_payroll"):
-        entries.append(_write(store, name, _stored_fact(name, sources), "replace", run_id))
-    entries.append(_write(store, "fact_property_amenity", derived.table("fact_property_amenity"),
-                          "replace", run_id))
-    rejects = _write(store, GIFT_REJECTS, _stored_fact(GIFT_REJECTS, sources), "replace", run_id)
-    rejects["source_table"] = None
-    entries.append(rejects)
+    tasks = [lambda n=name: _write(store, n, derived.table(n), "replace", run_id)
+             for name in DIMENSION_TABLES + ("fact_property_amenity",)]
+    tasks += [lambda n=name: _write(store, n, _stored_fact(n, sources), "replace", run_id)
+              for name in MONTH_PARTITIONED + (GIFT_REJECTS,)]
+    entries = run_concurrently(tasks)
+    for e in entries:
+        if e["table_name"] == GIFT_REJECTS:
+            e["source_table"] = None
     _merge_gift_marks(entries)
     store.commit(entries)
     return counts_frame(spark, [(e["table_name"], e["rows"]) for e in entries
                                 if e["table_name"] in WAREHOUSE_TABLES])
 
 
+def run_concurrently(tasks: list, workers: int = 4) -> list:
+    """Run independent table writes as concurrent Spark jobs; results in task order.
+
+    Small tables leave most cores idle when written one after another;
+    submitted together, their tasks share the cluster's slots.
+    """
+    with ThreadPoolExecutor(max_workers=min(workers, max(len(tasks), 1))) as pool:
+        return list(pool.map(lambda task: task(), tasks))
+
+
 def _merge_gift_marks(entries: list[dict]) -> None:
     """The gift mark covers rejected lines too, so a rerun never re-rejects them."""
     gift = next((e for e in entries if e["table_name"] == "fact_gift_shop_sales"), None)
@@ -380,26 +405,32 @@ def incremental_load(sources: Sources, store: TableStore, run_id: int | None = N
         "dim_shop": lambda ex: dims.dim_shop(s.gift_shop, ex),
         "dim_gift_product": lambda ex: dims.dim_gift_product(s.gift_product, ex),
     }
-    for name, build in dim_builders.items():
+    def load_dimension(name: str, build) -> None:
         store.commit([_write(store, name, build(existing(name)), "append", run_id)])
 
-    for name, mark_of in (("fact_revenue", since_date), ("fact_checkin", since_date),
-                          ("fact_payroll", since_date)):
-        mark = mark_of(name)
+    run_concurrently([lambda n=name, b=build: load_dimension(n, b) for name, build in dim_builders.items()])
+
+    def load_dated(name: str) -> None:
+        mark = since_date(name)
         if name != "fact_revenue":
             mark = as_date(mark)
         store.commit([_write(store, name, _stored_fact(name, s, since=mark), "append", run_id)])
 
-    gift_mark = since_date("fact_gift_shop_sales")
-    gift = _write(store, "fact_gift_shop_sales", _stored_fact("fact_gift_shop_sales", s, since=gift_mark),
-                  "append", run_id)
-    rej = _write(store, GIFT_REJECTS, _stored_fact(GIFT_REJECTS, s, since=gift_mark), "append", run_id)
-    rej["source_table"] = None
-    _merge_gift_marks([gift, rej])
-    store.commit([gift, rej])
+    def load_gift() -> None:
+        gift_mark = since_date("fact_gift_shop_sales")
+        gift = _write(store, "fact_gift_shop_sales",
+                      _stored_fact("fact_gift_shop_sales", s, since=gift_mark), "append", run_id)
+        rej = _write(store, GIFT_REJECTS, _stored_fact(GIFT_REJECTS, s, since=gift_mark), "append", run_id)
+        rej["source_table"] = None
+        _merge_gift_marks([gift, rej])
+        store.commit([gift, rej])
+
+    def load_pairs() -> None:
+        pairs = facts.fact_property_amenity(s.hotel_amenity, s.hotel, existing("fact_property_amenity"))
+        store.commit([_write(store, "fact_property_amenity", pairs, "append", run_id)])
 
-    pairs = facts.fact_property_amenity(s.hotel_amenity, s.hotel, existing("fact_property_amenity"))
-    store.commit([_write(store, "fact_property_amenity", pairs, "append", run_id)])
+    run_concurrently([lambda: load_dated("fact_revenue"), lambda: load_dated("fact_checkin"),
+                      lambda: load_dated("fact_payroll"), load_gift, load_pairs])
     return load_state(store)
 
 

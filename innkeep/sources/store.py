@@ -16,6 +16,7 @@ never reloads rows that are already committed.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -47,6 +48,8 @@ class TableStore:
         self.root = root.rstrip("/")
         self.file_format = file_format
         self._log_cache: list | None = None
+        # Commits from concurrent writer threads append to the log one at a time.
+        self._lock = threading.RLock()
 
     # ------------------------------------------------------------------ log
     @property
@@ -58,26 +61,43 @@ class TableStore:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
         except AnalysisException:
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
-
-    def _commits(self) -> list:
-        if self._log_cache is None:
-            self._log_cache = self.log().orderBy("commit_id").collect()
-        return self._log_cache
+            # A new store: create its (empty) log once, so later reads find it.
+            empty = self.spark.createDataFrame([], COMMIT_SCHEMA)
+            empty.coalesce(1).write.mode("append").parquet(self.log_path)
+            return empty
+
+    def _commits(self) -> list[dict]:
+        """The commit log in commit order; read once, then kept current by this writer."""
+        with self._lock:
+            if self._log_cache is None:
+                rows = self.log().orderBy("commit_id").collect()  # one row per commit
+                self._log_cache = [r.asDict() for r in rows]
+            return list(self._log_cache)
+
+    def refresh(self) -> None:
+        """Forget the cached log, e.g. after another process committed."""
+        self._log_cache = None
 
     def _append_commits(self, rows: list[dict]) -> None:
-        next_id = max((r["commit_id"] for r in self._commits()), default=0) + 1
+        with self._lock:
+            self._append_locked(rows)
+
+    def _append_locked(self, rows: list[dict]) -> None:
+        self._commits()
+        log = self._log_cache
+        next_id = max((r["commit_id"] for r in log), default=0) + 1
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         records = []
         for i, row in enumerate(rows):
             record = {f.name: None for f in COMMIT_SCHEMA.fields}
-            record.update(row)
+            record.update({k: v for k, v in row.items() if k in record})
             record["commit_id"] = next_id + i
             record["committed_at"] = now
-            records.append(tuple(record[f.name] for f in COMMIT_SCHEMA.fields))
-        frame = self.spark.createDataFrame(records, COMMIT_SCHEMA)
+            records.append(record)
+        frame = self.spark.createDataFrame(
+            [tuple(r[f.name] for f in COMMIT_SCHEMA.fields) for r in records], COMMIT_SCHEMA)
         frame.coalesce(1).write.mode("append").parquet(self.log_path)
-        self._log_cache = None
+        log.extend(records)
 
     # ---------------------------------------------------------------- reads
     def batches(self, table: str) -> list[str]:

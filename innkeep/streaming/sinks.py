@@ -33,7 +33,6 @@ def idempotent_sink(store: TableStore, query_name: str,
     together under the batch's tag.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        store._log_cache = None
         tag = batch_tag(query_name, batch_id)
         if tag in committed_tags(store):
             return
