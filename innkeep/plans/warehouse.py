@@ -227,7 +227,9 @@ def _write(store: TableStore, name: str, df: DataFrame, action: str, run_id: int
              "source_table": SOURCE_OF.get(name), **batch}
     if extra_marks:
         entry.update(extra_marks)
-    if action == "append" and entry["rows"] == 0:
+    if action == "append" and entry["rows"] == 0 and store.batches(name):
+        # Nothing new: keep the log from listing empty folders (the schema is
+        # already known from an earlier batch).
         entry["batch_path"] = None
     return entry
 

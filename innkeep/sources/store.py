@@ -16,6 +16,7 @@ never reloads rows that are already committed.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import threading
 import uuid
 
@@ -37,11 +38,16 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("max_date", T.TimestampNTZType()),
     T.StructField("status", T.StringType()),
     T.StructField("notes", T.StringType()),
+    T.StructField("schema_json", T.StringType()),
 ])
 
 
+# Partition column naming the batch folder of each row.
+BATCH_COLUMN = "_batch"
+
+
 class TableStore:
-    """Tables under ``root``: ``root/data/<table>/<batch>/`` plus ``root/_commits``."""
+    """Tables under ``root``: ``root/data/<table>/_batch=<id>/`` plus ``root/_commits``."""
 
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
         self.spark = spark
@@ -112,28 +118,51 @@ class TableStore:
                 live.append(row["batch_path"])
         return live
 
+    def _live_commits(self, table: str) -> list[dict]:
+        live: list[dict] = []
+        for row in self._commits():
+            if row["table_name"] != table:
+                continue
+            if row["action"] == "replace":
+                live = []
+            if row["batch_path"]:
+                live.append(row)
+        return live
+
     def has(self, table: str) -> bool:
         return any(r["table_name"] == table and r["action"] in ("replace", "append")
                    for r in self._commits())
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame | None:
-        """The committed rows of ``table``; None when it was never written."""
+        """The committed rows of ``table``; None when it was never written.
+
+        The table folder is read once, with the batch folder as a partition
+        column; the live batches become a partition filter, so uncommitted
+        and superseded batches are never opened.
+        """
         if not self.has(table):
             return None
-        paths = self.batches(table)
-        if not paths:
-            if schema is None:
-                raise ValueError(f"table {table!r} is empty and no schema was given")
+        commits = [r for r in self._live_commits(table)]
+        if schema is None:
+            recorded = next((r["schema_json"] for r in reversed(self.commits_for(table)) if r["schema_json"]),
+                            None)
+            if recorded is None:
+                raise ValueError(f"table {table!r} has no recorded schema")
+            schema = T.StructType.fromJson(json.loads(recorded))
+        live = [r["batch_path"].rsplit("/", 1)[-1].split("=", 1)[-1] for r in commits
+                if r["batch_path"] and (r["rows"] or 0) > 0]
+        if not live:
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read.format(self.file_format)
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.load(paths)
+        df = reader.load(f"{self.root}/data/{table}")
+        return df.where(F.col(BATCH_COLUMN).isin(live)).drop(BATCH_COLUMN)
 
     # --------------------------------------------------------------- writes
     def _new_batch(self, table: str) -> str:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-        return f"{self.root}/data/{table}/batch-{stamp}-{uuid.uuid4().hex[:12]}"
+        return f"{self.root}/data/{table}/{BATCH_COLUMN}=b{stamp}x{uuid.uuid4().hex[:12]}"
 
     def write_batch(self, table: str, df: DataFrame, partition_by: list[str] | None = None,
                     sort_by: list[str] | None = None,
@@ -160,7 +189,7 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
         stats = observation.get
-        result = {"batch_path": path, "rows": int(stats.get("rows") or 0)}
+        result = {"batch_path": path, "rows": int(stats.get("rows") or 0), "schema_json": df.schema.json()}
         for mark in (marks or {}):
             result[mark] = stats.get(mark)
         return result
@@ -182,7 +211,7 @@ class TableStore:
                                                if k in ("partition_by", "sort_by", "marks")})
         entry = {"table_name": table, "action": "append", "status": "Success", **batch}
         entry.update({k: v for k, v in options.items() if k in ("source_table", "run_id", "notes")})
-        if entry["rows"] == 0:
+        if entry["rows"] == 0 and self.batches(table):
             entry["batch_path"] = None
         self.commit([entry])
         return entry

@@ -40,7 +40,9 @@ def idempotent_sink(store: TableStore, query_name: str,
         for name, df in outputs(batch).items():
             written = store.write_batch(name, df, partition_by=(partition_by or {}).get(name))
             entries.append({"table_name": name, "action": "append", "status": "Success", "notes": tag,
-                            **written, "batch_path": written["batch_path"] if written["rows"] else None})
+                            **written,
+                            "batch_path": written["batch_path"]
+                            if written["rows"] or not store.batches(name) else None})
         store.commit(entries)
 
     return sink
