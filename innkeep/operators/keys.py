@@ -49,23 +49,28 @@ def _bucket_of(value: Column, bounds: list) -> Column:
 
 
 def dense_keys(df: DataFrame, order_col: str, key_col: str, offset: int = 0,
-               buckets: int = 64) -> DataFrame:
+               buckets: int = 64, single_task_rows: int = 1_000_000) -> DataFrame:
     """Add ``key_col`` = ``offset`` + rank of ``order_col`` ascending, from 1, without gaps.
 
     ``order_col`` must be unique in ``df``. ``buckets`` bounds the number of
-    range buckets, so the boundary list and the per-bucket offset table stay
-    small whatever the table size.
+    range buckets, so the boundary list and the per-bucket offsets stay
+    small whatever the table size. Inputs of at most ``single_task_rows``
+    rows are numbered in one bucket, which saves the counting pass.
     """
     proj = _sort_projection(df, order_col)
     fractions = [i / buckets for i in range(1, buckets)]
-    row = df.agg(F.percentile_approx(proj, fractions, 10000).alias("q")).first()
-    quantiles = row["q"] if row is not None and row["q"] is not None else []
-    bounds = sorted(set(v for v in quantiles if v is not None))
-
+    row = df.agg(F.count(F.lit(1)).alias("n"),
+                 F.percentile_approx(proj, fractions, 10000).alias("q")).first()
+    total = int(row["n"]) if row is not None else 0
+    if total <= single_task_rows:
+        bounds, sizes = [], {0: total}
+    else:
+        bounds = sorted(set(v for v in (row["q"] or []) if v is not None))
     bucket = _bucket_of(proj, bounds) if bounds else F.lit(0)
     with_bucket = df.withColumn("_bucket", bucket)
-    # One count per bucket: at most ``buckets`` numbers reach the driver.
-    sizes = dict(with_bucket.groupBy("_bucket").count().collect())
+    if bounds:
+        # One count per bucket: at most ``buckets`` numbers reach the driver.
+        sizes = dict(with_bucket.groupBy("_bucket").count().collect())
     starts, running = [], 0
     for b in range(len(bounds) + 1):
         starts.append(running)
