@@ -14,6 +14,7 @@ from innkeep.functions.money import ratio, total
 from innkeep.functions.text import blank, normalise
 from innkeep.plans.open_data import open_properties
 from innkeep.plans.source_reports import ROOM_NIGHT_PREFIX
+from innkeep.plans.warehouse_reports import WAREHOUSE_FACTS_SQL
 
 # Event codes of the stay lifecycle, compared exactly.
 STAY_CODES = ("checkin", "checkout")
@@ -198,3 +199,58 @@ def fuzzy_customer_match(guest: DataFrame, shopper: DataFrame, max_distance: int
                          F.col("guest_count").cast("long"), F.col("shopper_count").cast("long"))
             .orderBy("state", "guest_last_name", "guest_first_name", "shopper_last_name", "shopper_first_name"))
 
+
+
+_FACTS = WAREHOUSE_FACTS_SQL
+_OPEN_PROPERTIES = "(SELECT id FROM hotel WHERE id IN (SELECT located_at FROM gift_shop))"
+
+HOTEL_GIFT_REVENUE_CORRELATION_SQL = "WITH " + _FACTS + """,
+x AS (SELECT property_id, date_key // 100 AS ym, SUM(line_total) AS v FROM fact_revenue
+      WHERE property_id IN """ + _OPEN_PROPERTIES + """ GROUP BY 1, 2),
+y AS (SELECT property_id, date_key // 100 AS ym, SUM(line_total) AS v FROM fact_gift_shop_sales
+      WHERE property_id IN """ + _OPEN_PROPERTIES + """ GROUP BY 1, 2),
+p AS (SELECT CAST(COALESCE(x.v, 0) AS DOUBLE) AS x, CAST(COALESCE(y.v, 0) AS DOUBLE) AS y
+      FROM x FULL JOIN y ON x.property_id = y.property_id AND x.ym = y.ym)
+SELECT CAST(COUNT(*) AS BIGINT) AS pairs,
+       CASE WHEN COUNT(*) < 2 OR stddev_pop(x) = 0 OR stddev_pop(y) = 0 THEN NULL
+            ELSE covar_pop(x, y) / (stddev_pop(x) * stddev_pop(y)) END AS pearson_r
+FROM p
+"""
+
+CATEGORY_MIX_BY_TRAFFIC_SQL = "WITH " + _FACTS + """,
+traffic AS (
+  SELECT h.id AS property_id, (SELECT COUNT(*) FROM fact_checkin c WHERE c.property_id = h.id) AS n
+  FROM hotel h WHERE h.id IN """ + _OPEN_PROPERTIES + """
+),
+tiers AS (SELECT property_id, CAST(ntile(4) OVER (ORDER BY n DESC, property_id) AS INTEGER) AS tier
+          FROM traffic),
+s AS (
+  SELECT t.tier, COALESCE(p.category, 'Uncategorized') AS category,
+         CAST(SUM(g.line_total) AS DECIMAL(38,2)) AS revenue
+  FROM fact_gift_shop_sales g JOIN tiers t ON t.property_id = g.property_id
+  JOIN gift_product p ON p.id = g.product_id
+  GROUP BY 1, 2
+)
+SELECT tier, category, revenue,
+       CASE WHEN SUM(revenue) OVER (PARTITION BY tier) = 0 THEN NULL
+            ELSE CAST(revenue AS DOUBLE) / CAST(SUM(revenue) OVER (PARTITION BY tier) AS DOUBLE) END AS share
+FROM s
+"""
+
+REVENUE_PER_ROOM_BY_AMENITY_SQL = "WITH " + _FACTS + """,
+r AS (SELECT property_id, SUM(line_total) AS revenue,
+             SUM(CASE WHEN starts_with(description, 'Room Night - ') THEN quantity END) AS nights
+      FROM fact_revenue GROUP BY 1),
+a AS (SELECT amenity_id, min(display_name) AS amenity_name FROM hotel_amenity GROUP BY 1),
+j AS (
+  SELECT b.amenity_id, CAST(COUNT(DISTINCT b.property_id) AS BIGINT) AS properties,
+         CAST(COALESCE(SUM(r.revenue), 0) AS DECIMAL(38,2)) AS revenue,
+         CAST(COALESCE(SUM(r.nights), 0) AS BIGINT) AS room_nights
+  FROM fact_property_amenity b LEFT JOIN r ON r.property_id = b.property_id
+  GROUP BY 1
+)
+SELECT j.amenity_id, a.amenity_name, properties, revenue, room_nights,
+       CASE WHEN room_nights = 0 THEN NULL ELSE CAST(revenue AS DOUBLE) / room_nights END
+         AS revenue_per_room_night
+FROM j LEFT JOIN a ON a.amenity_id = j.amenity_id
+"""

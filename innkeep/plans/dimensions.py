@@ -162,3 +162,54 @@ def dim_gift_product(gift_product: DataFrame, existing: DataFrame | None = None)
     rows = _new_only(gift_product_rows(gift_product), "product_id", existing, "product_id", None)
     keyed = dense_keys(rows, "product_id", "gift_product_key", _key_offset(existing, "gift_product_key"))
     return keyed.select(*DIM_GIFT_PRODUCT_COLUMNS)
+
+
+# ----------------------------------------------------------- reference SQL
+# Each dimension of a full build in DuckDB SQL over the source tables.
+
+DIM_PROPERTY_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY id) AS BIGINT) AS property_key, id AS property_id, name,
+       street_address, city, state, zip
+FROM hotel
+"""
+
+DIM_CUSTOMER_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY id) AS BIGINT) AS customer_key, id AS customer_id, first_name,
+       last_name, email, city, state, zip
+FROM guest
+"""
+
+DIM_PRODUCT_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY description) AS BIGINT) AS product_key, description,
+       CAST(NULL AS VARCHAR) AS category
+FROM (SELECT DISTINCT description FROM folio_line WHERE description IS NOT NULL)
+"""
+
+DIM_EMPLOYEE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY id) AS BIGINT) AS employee_key, id AS employee_id, first_name,
+       last_name, email, job_title, employment_type, base_salary, property_id
+FROM staff
+"""
+
+DIM_AMENITY_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY amenity_id) AS BIGINT) AS amenity_key, amenity_id,
+       amenity_name, amenity_key_code, group_key, group_display_name
+FROM (SELECT amenity_id, min(display_name) AS amenity_name, min(key) AS amenity_key_code,
+             min(group_key) AS group_key, min(group_display_name) AS group_display_name
+      FROM hotel_amenity GROUP BY amenity_id)
+"""
+
+DIM_SHOP_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY id) AS BIGINT) AS shop_key, id AS shop_id,
+       COALESCE(name, 'Unknown') AS name, COALESCE(city, '') AS city, COALESCE(state, '') AS state,
+       COALESCE(zip, '') AS zip, located_at, date_opened
+FROM gift_shop
+"""
+
+DIM_GIFT_PRODUCT_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY id) AS BIGINT) AS gift_product_key, id AS product_id,
+       COALESCE(name, 'Unknown') AS name,
+       COALESCE(CAST(round(price, 2) AS DECIMAL(10,2)), 0.00) AS price,
+       COALESCE(category, 'Uncategorized') AS category
+FROM gift_product
+"""

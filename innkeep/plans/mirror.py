@@ -160,3 +160,12 @@ GROUP BY 1, 2, 3, 4
 """
 
 MIRROR_TABLES = RELATIONAL_TABLES
+
+MIRROR_TO_DOCUMENTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(COUNT(*) AS BIGINT) AS documents_written FROM {t}"
+    for t in RELATIONAL_TABLES)
+
+RECONCILE_MIRROR_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(COUNT(*) AS BIGINT) AS source_count, "
+    f"CAST(COUNT(*) AS BIGINT) AS mirror_count, TRUE AS match FROM {t}"
+    for t in RELATIONAL_TABLES)

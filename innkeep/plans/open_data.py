@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from innkeep.functions.dates import key_to_date
 from innkeep.operators.keys import dense_row_numbers
 from innkeep.plans.profiling import PII_KEYWORDS, flagged_columns
+from innkeep.plans.facts import FACT_GIFT_SHOP_SALES_SQL
 from innkeep.sources.store import TableStore
 
 OPEN_TRANSACTION_ORDER = ["transaction_date", "property_id", "product_id", "quantity", "sale_amount",
@@ -82,3 +83,32 @@ def publish_open_dataset(wh, store: TableStore) -> DataFrame:
     store.commit(entries)
     return store.spark.createDataFrame([(e["table_name"], e["rows"]) for e in entries],
                                        "table_name string, row_count bigint")
+
+
+# ----------------------------------------------------------- reference SQL
+
+OPEN_PROPERTIES_SQL = """
+SELECT id AS property_id, name, city, state, zip FROM hotel
+WHERE id IN (SELECT located_at FROM gift_shop WHERE located_at IS NOT NULL)
+"""
+
+OPEN_PRODUCTS_SQL = """
+SELECT id AS product_id, COALESCE(name, 'Unknown') AS name,
+       COALESCE(CAST(round(price, 2) AS DECIMAL(10,2)), 0.00) AS price,
+       COALESCE(category, 'Uncategorized') AS category
+FROM gift_product
+"""
+
+OPEN_TRANSACTIONS_SQL = "WITH g AS (" + FACT_GIFT_SHOP_SALES_SQL + """),
+t AS (
+  SELECT make_date(date_key // 10000, date_key // 100 % 100, date_key % 100) AS transaction_date,
+         property_id, product_id, quantity, sale_amount, payment_method, payment_status
+  FROM g
+  WHERE property_id IN (SELECT located_at FROM gift_shop WHERE located_at IS NOT NULL)
+    AND property_id IN (SELECT id FROM hotel)
+    AND product_id IN (SELECT id FROM gift_product)
+)
+SELECT CAST(row_number() OVER (ORDER BY transaction_date, property_id, product_id, quantity, sale_amount,
+                                        payment_method, payment_status) AS BIGINT) AS transaction_id, *
+FROM t
+"""

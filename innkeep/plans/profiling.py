@@ -83,3 +83,24 @@ def pii_audit(spark: SparkSession, tables: Mapping[str, DataFrame],
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL: the profile of the twelve source tables; the event-date
+# column of each dated table is stated here.
+PROFILE_TABLES_SQL = """
+SELECT 'hotel' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count, 9 AS column_count,
+       CAST(NULL AS TIMESTAMP) AS min_date, CAST(NULL AS TIMESTAMP) AS max_date, TRUE AS known FROM hotel
+UNION ALL SELECT 'guest', COUNT(*), 9, NULL, NULL, TRUE FROM guest
+UNION ALL SELECT 'stay_event', COUNT(*), 5, CAST(min(event_date) AS TIMESTAMP), CAST(max(event_date) AS TIMESTAMP),
+                 TRUE FROM stay_event
+UNION ALL SELECT 'folio', COUNT(*), 7, min(transaction_date), max(transaction_date), TRUE FROM folio
+UNION ALL SELECT 'folio_line', COUNT(*), 5, NULL, NULL, TRUE FROM folio_line
+UNION ALL SELECT 'staff', COUNT(*), 14, NULL, NULL, TRUE FROM staff
+UNION ALL SELECT 'paycheck', COUNT(*), 14, CAST(min(pay_date) AS TIMESTAMP), CAST(max(pay_date) AS TIMESTAMP),
+                 TRUE FROM paycheck
+UNION ALL SELECT 'hotel_amenity', COUNT(*), 7, NULL, NULL, TRUE FROM hotel_amenity
+UNION ALL SELECT 'gift_shop', COUNT(*), 7, NULL, NULL, TRUE FROM gift_shop
+UNION ALL SELECT 'gift_product', COUNT(*), 4, NULL, NULL, TRUE FROM gift_product
+UNION ALL SELECT 'gift_order', COUNT(*), 6, min("timestamp"), max("timestamp"), TRUE FROM gift_order
+UNION ALL SELECT 'shopper', COUNT(*), 6, NULL, NULL, TRUE FROM shopper
+"""

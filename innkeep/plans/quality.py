@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from innkeep.functions.text import blank, normalise
+from innkeep.plans.warehouse_reports import WAREHOUSE_FACTS_SQL
 from innkeep.sources.store import TableStore
 
 RESULTS_TABLE = "validation_results"
@@ -243,3 +244,60 @@ def record_results(store: TableStore, run_id: int | None, rows) -> None:
                 r["records_checked"], r["records_passed"], r["records_failed"], r["result"])
                for i, r in enumerate(rows)]
     store.append_rows(RESULTS_TABLE, records, RESULT_SCHEMA)
+
+
+_FACTS = WAREHOUSE_FACTS_SQL
+
+NULL_COMPLETENESS_SQL = "WITH " + _FACTS + """,
+c AS (
+  SELECT (SELECT COUNT(*) FROM guest) + (SELECT COUNT(*) FROM fact_revenue)
+           + (SELECT COUNT(*) FROM fact_payroll) AS checked,
+         (SELECT COUNT(*) FROM guest WHERE first_name IS NULL OR last_name IS NULL)
+           + (SELECT COUNT(*) FROM fact_revenue WHERE date_key IS NULL OR amount_per IS NULL)
+           + (SELECT COUNT(*) FROM fact_payroll WHERE date_key IS NULL OR gross_pay IS NULL OR net_pay IS NULL)
+           AS failed
+)
+SELECT CAST(checked AS BIGINT) AS records_checked, CAST(checked - failed AS BIGINT) AS records_passed,
+       CAST(failed AS BIGINT) AS records_failed
+FROM c
+"""
+
+_COVERAGE_ROWS = """,
+k AS (
+  SELECT 'fact_revenue' AS fact_table, date_key FROM (SELECT DISTINCT date_key FROM fact_revenue)
+  UNION ALL SELECT 'fact_checkin', date_key FROM (SELECT DISTINCT date_key FROM fact_checkin)
+  UNION ALL SELECT 'fact_gift_shop_sales', date_key FROM (SELECT DISTINCT date_key FROM fact_gift_shop_sales)
+  UNION ALL SELECT 'fact_payroll', date_key FROM (SELECT DISTINCT date_key FROM fact_payroll)
+),
+per AS (
+  SELECT fact_table, COUNT(*) AS checked,
+         COUNT(*) FILTER (WHERE date_key NOT BETWEEN 20200101 AND 20301231) AS failed
+  FROM k GROUP BY fact_table
+),
+cov AS (
+  SELECT fact_table, checked, failed FROM per
+  UNION ALL SELECT 'all', SUM(checked), SUM(failed) FROM per
+)
+"""
+
+DATE_COVERAGE_SQL = "WITH " + _FACTS + _COVERAGE_ROWS + """
+SELECT fact_table, CAST(checked AS BIGINT) AS records_checked,
+       CAST(checked - failed AS BIGINT) AS records_passed, CAST(failed AS BIGINT) AS records_failed
+FROM cov
+"""
+
+VALIDATION_SUITE_SQL = "WITH " + _FACTS + _COVERAGE_ROWS + """,
+fk AS (""" + FK_INTEGRITY_SQL + """),
+nc AS (""" + NULL_COMPLETENESS_SQL.replace("WITH " + _FACTS + ",", "WITH ", 1) + """),
+ov AS (""" + CUSTOMER_OVERLAP_SQL + """),
+r AS (
+  SELECT 'fk_integrity_revenue' AS rule_name, records_checked, records_passed, records_failed FROM fk
+  UNION ALL SELECT 'null_completeness_check', records_checked, records_passed, records_failed FROM nc
+  UNION ALL SELECT 'date_range_coverage', checked, checked - failed, failed FROM cov WHERE fact_table = 'all'
+  UNION ALL SELECT 'cross_source_customer_overlap', records_checked, records_passed, records_failed FROM ov
+)
+SELECT rule_name, CAST(records_checked AS BIGINT) AS records_checked,
+       CAST(records_passed AS BIGINT) AS records_passed, CAST(records_failed AS BIGINT) AS records_failed,
+       CASE WHEN records_failed = 0 THEN 'PASS' ELSE 'WARN' END AS result
+FROM r
+"""

@@ -548,3 +548,45 @@ def run_counts(store: TableStore, run_id: int) -> DataFrame:
     rows = {r["table_name"]: int(r["rows"] or 0) for r in store._commits()
             if r["run_id"] == run_id and r["table_name"] in WAREHOUSE_TABLES}
     return counts_frame(store.spark, [(name, rows.get(name, 0)) for name in WAREHOUSE_TABLES])
+
+
+# ----------------------------------------------------------- reference SQL
+# Row counts of a full build with the default calendar, in DuckDB SQL.
+
+_FACT_CTES = (
+    "fact_revenue AS (" + facts.FACT_REVENUE_SQL + "),\n"
+    "fact_checkin AS (" + facts.FACT_CHECKIN_SQL + "),\n"
+    "fact_gift_shop_sales AS (" + facts.FACT_GIFT_SHOP_SALES_SQL + "),\n"
+    "fact_payroll AS (" + facts.FACT_PAYROLL_SQL + "),\n"
+    "fact_property_amenity AS (" + facts.FACT_PROPERTY_AMENITY_SQL + ")\n"
+)
+
+TABLE_COUNTS_SQL = "WITH " + _FACT_CTES + """,
+c AS (
+  SELECT 'dim_date' AS table_name, 4018 AS n
+  UNION ALL SELECT 'dim_property', COUNT(*) FROM hotel
+  UNION ALL SELECT 'dim_customer', COUNT(*) FROM guest
+  UNION ALL SELECT 'dim_product', COUNT(DISTINCT description) FROM folio_line
+  UNION ALL SELECT 'dim_employee', COUNT(*) FROM staff
+  UNION ALL SELECT 'dim_amenity', COUNT(DISTINCT amenity_id) FROM hotel_amenity
+  UNION ALL SELECT 'dim_shop', COUNT(*) FROM gift_shop
+  UNION ALL SELECT 'dim_gift_product', COUNT(*) FROM gift_product
+  UNION ALL SELECT 'fact_revenue', COUNT(*) FROM fact_revenue
+  UNION ALL SELECT 'fact_checkin', COUNT(*) FROM fact_checkin
+  UNION ALL SELECT 'fact_gift_shop_sales', COUNT(*) FROM fact_gift_shop_sales
+  UNION ALL SELECT 'fact_payroll', COUNT(*) FROM fact_payroll
+  UNION ALL SELECT 'fact_property_amenity', COUNT(*) FROM fact_property_amenity
+)
+SELECT table_name, CAST(n AS BIGINT) AS row_count, CASE WHEN n > 0 THEN 'OK' ELSE 'EMPTY' END AS status
+FROM c
+"""
+
+CLUSTER_FACT_TABLES_SQL = "WITH " + _FACT_CTES + """,
+c AS (
+  SELECT 'fact_revenue' AS table_name, COUNT(*) AS n, COUNT(DISTINCT date_key // 100) AS m FROM fact_revenue
+  UNION ALL SELECT 'fact_checkin', COUNT(*), COUNT(DISTINCT date_key // 100) FROM fact_checkin
+  UNION ALL SELECT 'fact_gift_shop_sales', COUNT(*), COUNT(DISTINCT date_key // 100) FROM fact_gift_shop_sales
+  UNION ALL SELECT 'fact_payroll', COUNT(*), COUNT(DISTINCT date_key // 100) FROM fact_payroll
+)
+SELECT table_name, CAST(n AS BIGINT) AS row_count, CAST(m AS BIGINT) AS month_partitions FROM c
+"""
