@@ -65,7 +65,10 @@ def dim_date_extend(spark: SparkSession, existing: DataFrame, end: dt.date | str
     return dim_date(spark, last + dt.timedelta(days=1), end)
 
 
-def _key_offset(existing: DataFrame | None, key_col: str) -> int:
+def _key_offset(existing: DataFrame | None, key_col: str, known: int | None = None) -> int:
+    """The largest surrogate key so far: given by the caller when known, else scanned."""
+    if known is not None:
+        return known
     if existing is None:
         return 0
     value = existing.agg(F.max(key_col)).first()[0]
@@ -82,43 +85,49 @@ def _new_only(rows: DataFrame, natural: str, existing: DataFrame | None, existin
 
 
 def dim_property(hotel: DataFrame, existing: DataFrame | None = None,
-                 since_id: int | None = None) -> DataFrame:
+                 since_id: int | None = None, key_offset: int | None = None) -> DataFrame:
     """Hotels keyed by id order; contact columns dropped, values copied unchanged."""
     rows = hotel.select(F.col("id").alias("property_id"), "name", "street_address", "city", "state", "zip")
     rows = _new_only(rows, "property_id", existing, "property_id", since_id)
-    keyed = dense_keys(rows, "property_id", "property_key", _key_offset(existing, "property_key"))
+    offset = _key_offset(existing, "property_key", key_offset)
+    keyed = dense_keys(rows, "property_id", "property_key", offset)
     return keyed.select(*DIM_PROPERTY_COLUMNS)
 
 
 def dim_customer(guest: DataFrame, existing: DataFrame | None = None,
-                 since_id: int | None = None) -> DataFrame:
+                 since_id: int | None = None, key_offset: int | None = None) -> DataFrame:
     """Guests keyed by id order, without phone or street address."""
     rows = guest.select(F.col("id").alias("customer_id"), "first_name", "last_name", "email", "city",
                         "state", "zip")
     rows = _new_only(rows, "customer_id", existing, "customer_id", since_id)
-    keyed = dense_keys(rows, "customer_id", "customer_key", _key_offset(existing, "customer_key"))
+    offset = _key_offset(existing, "customer_key", key_offset)
+    keyed = dense_keys(rows, "customer_id", "customer_key", offset)
     return keyed.select(*DIM_CUSTOMER_COLUMNS)
 
 
-def dim_product(folio_line: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def dim_product(folio_line: DataFrame, existing: DataFrame | None = None,
+                key_offset: int | None = None) -> DataFrame:
     """Distinct bill-line descriptions, compared exactly, keyed in code-point order."""
     rows = folio_line.select("description").where(F.col("description").isNotNull()).distinct()
     rows = _new_only(rows, "description", existing, "description", None)
-    keyed = dense_keys(rows, "description", "product_key", _key_offset(existing, "product_key"))
+    offset = _key_offset(existing, "product_key", key_offset)
+    keyed = dense_keys(rows, "description", "product_key", offset)
     return keyed.select("product_key", "description", F.lit(None).cast("string").alias("category"))
 
 
 def dim_employee(staff: DataFrame, existing: DataFrame | None = None,
-                 since_id: int | None = None) -> DataFrame:
+                 since_id: int | None = None, key_offset: int | None = None) -> DataFrame:
     """Staff keyed by id order, without SSN, phone or address; salary stays in cents."""
     rows = staff.select(F.col("id").alias("employee_id"), "first_name", "last_name", "email",
                         "job_title", "employment_type", "base_salary", "property_id")
     rows = _new_only(rows, "employee_id", existing, "employee_id", since_id)
-    keyed = dense_keys(rows, "employee_id", "employee_key", _key_offset(existing, "employee_key"))
+    offset = _key_offset(existing, "employee_key", key_offset)
+    keyed = dense_keys(rows, "employee_id", "employee_key", offset)
     return keyed.select(*DIM_EMPLOYEE_COLUMNS)
 
 
-def dim_amenity(hotel_amenity: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def dim_amenity(hotel_amenity: DataFrame, existing: DataFrame | None = None,
+                key_offset: int | None = None) -> DataFrame:
     """One row per amenity offered anywhere; its attributes repeat on every offer row."""
     rows = hotel_amenity.groupBy("amenity_id").agg(
         F.min("display_name").alias("amenity_name"),
@@ -127,11 +136,13 @@ def dim_amenity(hotel_amenity: DataFrame, existing: DataFrame | None = None) ->
         F.min("group_display_name").alias("group_display_name"),
     )
     rows = _new_only(rows, "amenity_id", existing, "amenity_id", None)
-    keyed = dense_keys(rows, "amenity_id", "amenity_key", _key_offset(existing, "amenity_key"))
+    offset = _key_offset(existing, "amenity_key", key_offset)
+    keyed = dense_keys(rows, "amenity_id", "amenity_key", offset)
     return keyed.select(*DIM_AMENITY_COLUMNS)
 
 
-def dim_shop(gift_shop: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def dim_shop(gift_shop: DataFrame, existing: DataFrame | None = None,
+             key_offset: int | None = None) -> DataFrame:
     """Shop documents with defaults: name ``Unknown``; city, state and zip empty."""
     rows = gift_shop.dropDuplicates(["id"]).select(
         F.col("id").alias("shop_id"),
@@ -143,7 +154,8 @@ def dim_shop(gift_shop: DataFrame, existing: DataFrame | None = None) -> DataFra
         "date_opened",
     )
     rows = _new_only(rows, "shop_id", existing, "shop_id", None)
-    keyed = dense_keys(rows, "shop_id", "shop_key", _key_offset(existing, "shop_key"))
+    offset = _key_offset(existing, "shop_key", key_offset)
+    keyed = dense_keys(rows, "shop_id", "shop_key", offset)
     return keyed.select(*DIM_SHOP_COLUMNS)
 
 
@@ -157,10 +169,12 @@ def gift_product_rows(gift_product: DataFrame) -> DataFrame:
     )
 
 
-def dim_gift_product(gift_product: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def dim_gift_product(gift_product: DataFrame, existing: DataFrame | None = None,
+                     key_offset: int | None = None) -> DataFrame:
     """Gift products keyed by id order; two products sharing a name stay two rows."""
     rows = _new_only(gift_product_rows(gift_product), "product_id", existing, "product_id", None)
-    keyed = dense_keys(rows, "product_id", "gift_product_key", _key_offset(existing, "gift_product_key"))
+    offset = _key_offset(existing, "gift_product_key", key_offset)
+    keyed = dense_keys(rows, "product_id", "gift_product_key", offset)
     return keyed.select(*DIM_GIFT_PRODUCT_COLUMNS)
 
 

@@ -209,6 +209,8 @@ def _mark_spec(name: str) -> dict:
         return {"max_date": key_to_date("date_key").cast("timestamp_ntz")}
     if name in DIMENSION_IDS:
         return {"max_id": DIMENSION_IDS[name]}
+    if name == "dim_date":
+        return {"max_date": F.col("full_date").cast("timestamp_ntz")}
     return {}
 
 
@@ -219,8 +221,9 @@ def _write(store: TableStore, name: str, df: DataFrame, action: str, run_id: int
     prepared = df
     if name in MONTH_PARTITIONED:
         prepared = clustered(month_partitioned(prepared), FACT_IDENTITY[name])
+        # Months are few, so the set of months written is a small observed value.
         batch = store.write_batch(name, prepared, partition_by=[MONTH_COLUMN], sort_by=FACT_SORT,
-                                  marks=marks)
+                                  marks=marks, metrics={"months": F.size(F.collect_set(MONTH_COLUMN))})
     else:
         batch = store.write_batch(name, prepared, marks=marks)
     entry = {"table_name": name, "action": action, "status": "Success", "run_id": run_id,
@@ -259,7 +262,7 @@ def full_refresh(sources: Sources, store: TableStore, calendar_start=CALENDAR_ST
                                 if e["table_name"] in WAREHOUSE_TABLES])
 
 
-def run_concurrently(tasks: list, workers: int = 4) -> list:
+def run_concurrently(tasks: list, workers: int = 8) -> list:
     """Run independent table writes as concurrent Spark jobs; results in task order.
 
     Small tables leave most cores idle when written one after another;
@@ -330,7 +333,7 @@ def current_marks(store: TableStore) -> dict[str, dict]:
     state: dict[str, dict] = {}
     for row in store._commits():
         name = row["table_name"]
-        if name not in SOURCE_OF:
+        if name not in SOURCE_OF and name != "dim_date":
             continue
         if row["action"] == "replace" or name not in state:
             state[name] = {"max_id": None, "max_date": None, "total": 0, "last_rows": 0,
@@ -387,52 +390,64 @@ def incremental_load(sources: Sources, store: TableStore, run_id: int | None = N
     def as_date(value):
         return value.date() if isinstance(value, dt.datetime) else value
 
+    def key_offset(name: str) -> int:
+        # Keys are dense from 1 and insert-only, so the largest key is the row count.
+        st = marks.get(name)
+        return 0 if st is None else int(st["total"])
+
+    phase: list[dict] = []
     # Calendar: extend past its last day when the requested end is later.
-    cal = existing("dim_date")
-    if cal is None:
-        store.commit([_write(store, "dim_date", dims.dim_date(spark, CALENDAR_START, calendar_end),
-                             "replace", run_id)])
-    else:
-        last = cal.agg(F.max("full_date")).first()[0]
-        end = dt.date.fromisoformat(calendar_end) if isinstance(calendar_end, str) else calendar_end
-        if last is None or last < end:
-            store.commit([_write(store, "dim_date", dims.dim_date_extend(spark, cal, end), "append", run_id)])
+    end = dt.date.fromisoformat(calendar_end) if isinstance(calendar_end, str) else calendar_end
+    cal_mark = since_date("dim_date")
+    if not store.has("dim_date"):
+        phase.append(_write(store, "dim_date", dims.dim_date(spark, CALENDAR_START, end), "replace", run_id))
+    elif cal_mark is None or cal_mark.date() < end:
+        start = (cal_mark.date() + dt.timedelta(days=1)) if cal_mark else dt.date.fromisoformat(CALENDAR_START)
+        phase.append(_write(store, "dim_date", dims.dim_date(spark, start, end), "append", run_id))
 
     dim_builders = {
-        "dim_property": lambda ex: dims.dim_property(s.hotel, ex, since_id("dim_property")),
-        "dim_customer": lambda ex: dims.dim_customer(s.guest, ex, since_id("dim_customer")),
-        "dim_product": lambda ex: dims.dim_product(s.folio_line, ex),
-        "dim_employee": lambda ex: dims.dim_employee(s.staff, ex, since_id("dim_employee")),
-        "dim_amenity": lambda ex: dims.dim_amenity(s.hotel_amenity, ex),
-        "dim_shop": lambda ex: dims.dim_shop(s.gift_shop, ex),
-        "dim_gift_product": lambda ex: dims.dim_gift_product(s.gift_product, ex),
+        "dim_property": lambda ex: dims.dim_property(s.hotel, ex, since_id("dim_property"),
+                                                     key_offset("dim_property")),
+        "dim_customer": lambda ex: dims.dim_customer(s.guest, ex, since_id("dim_customer"),
+                                                     key_offset("dim_customer")),
+        "dim_product": lambda ex: dims.dim_product(s.folio_line, ex, key_offset("dim_product")),
+        "dim_employee": lambda ex: dims.dim_employee(s.staff, ex, since_id("dim_employee"),
+                                                     key_offset("dim_employee")),
+        "dim_amenity": lambda ex: dims.dim_amenity(s.hotel_amenity, ex, key_offset("dim_amenity")),
+        "dim_shop": lambda ex: dims.dim_shop(s.gift_shop, ex, key_offset("dim_shop")),
+        "dim_gift_product": lambda ex: dims.dim_gift_product(s.gift_product, ex, key_offset("dim_gift_product")),
     }
-    def load_dimension(name: str, build) -> None:
-        store.commit([_write(store, name, build(existing(name)), "append", run_id)])
 
-    run_concurrently([lambda n=name, b=build: load_dimension(n, b) for name, build in dim_builders.items()])
+    def load_dimension(name: str, build) -> dict:
+        return _write(store, name, build(existing(name)), "append", run_id)
 
-    def load_dated(name: str) -> None:
+    # Dimensions first, committed together; then the facts, committed together.
+    phase += run_concurrently([lambda n=name, b=build: load_dimension(n, b)
+                               for name, build in dim_builders.items()])
+    store.commit(phase)
+
+    def load_dated(name: str) -> dict:
         mark = since_date(name)
         if name != "fact_revenue":
             mark = as_date(mark)
-        store.commit([_write(store, name, _stored_fact(name, s, since=mark), "append", run_id)])
+        return _write(store, name, _stored_fact(name, s, since=mark), "append", run_id)
 
-    def load_gift() -> None:
+    def load_gift() -> list[dict]:
         gift_mark = since_date("fact_gift_shop_sales")
         gift = _write(store, "fact_gift_shop_sales",
                       _stored_fact("fact_gift_shop_sales", s, since=gift_mark), "append", run_id)
         rej = _write(store, GIFT_REJECTS, _stored_fact(GIFT_REJECTS, s, since=gift_mark), "append", run_id)
         rej["source_table"] = None
         _merge_gift_marks([gift, rej])
-        store.commit([gift, rej])
+        return [gift, rej]
 
-    def load_pairs() -> None:
+    def load_pairs() -> dict:
         pairs = facts.fact_property_amenity(s.hotel_amenity, s.hotel, existing("fact_property_amenity"))
-        store.commit([_write(store, "fact_property_amenity", pairs, "append", run_id)])
+        return _write(store, "fact_property_amenity", pairs, "append", run_id)
 
-    run_concurrently([lambda: load_dated("fact_revenue"), lambda: load_dated("fact_checkin"),
-                      lambda: load_dated("fact_payroll"), load_gift, load_pairs])
+    done = run_concurrently([lambda: load_dated("fact_revenue"), lambda: load_dated("fact_checkin"),
+                             lambda: load_dated("fact_payroll"), load_gift, load_pairs])
+    store.commit([e for item in done for e in (item if isinstance(item, list) else [item])])
     return load_state(store)
 
 
@@ -481,25 +496,19 @@ def rebuild_table(sources: Sources, store: TableStore, name: str, run_id: int |
 def cluster_fact_tables(sources: Sources, store: TableStore, run_id: int | None = None) -> DataFrame:
     """Rewrite the four dated facts partitioned by month and sorted by date then property.
 
-    Returns each fact's row count and number of month partitions, read from
-    the rewritten tables.
+    Returns each fact's row count and number of month partitions, both
+    observed while the rewrite runs.
     """
     spark = sources.spark
-    entries = []
-    for name in MONTH_PARTITIONED:
-        entries.append(_write(store, name, _stored_fact(name, sources), "replace", run_id))
-    rejects = _write(store, GIFT_REJECTS, _stored_fact(GIFT_REJECTS, sources), "replace", run_id)
-    rejects["source_table"] = None
-    entries.append(rejects)
+    entries = run_concurrently([lambda n=name: _write(store, n, _stored_fact(n, sources), "replace", run_id)
+                                for name in MONTH_PARTITIONED + (GIFT_REJECTS,)])
+    for e in entries:
+        if e["table_name"] == GIFT_REJECTS:
+            e["source_table"] = None
     _merge_gift_marks(entries)
     store.commit(entries)
-    stored = StoredWarehouse(store)
-    parts = []
-    for e in entries:
-        if e["table_name"] not in MONTH_PARTITIONED:
-            continue
-        months = stored.table(e["table_name"]).select(MONTH_COLUMN).distinct().count()
-        parts.append((e["table_name"], int(e["rows"]), int(months)))
+    parts = [(e["table_name"], int(e["rows"]), int(e.get("months") or 0)) for e in entries
+             if e["table_name"] in MONTH_PARTITIONED]
     return spark.createDataFrame(parts, "table_name string, row_count bigint, month_partitions bigint")
 
 

@@ -166,7 +166,8 @@ class TableStore:
 
     def write_batch(self, table: str, df: DataFrame, partition_by: list[str] | None = None,
                     sort_by: list[str] | None = None,
-                    marks: dict[str, str | Column] | None = None) -> dict:
+                    marks: dict[str, str | Column] | None = None,
+                    metrics: dict[str, Column] | None = None) -> dict:
         """Write ``df`` to a fresh batch folder without committing it.
 
         Returns the folder, the row count and any marks, all observed during
@@ -178,6 +179,8 @@ class TableStore:
         for mark, column in (marks or {}).items():
             value = F.col(column) if isinstance(column, str) else column
             exprs.append(F.max(value).alias(mark))
+        for name, aggregate in (metrics or {}).items():
+            exprs.append(aggregate.alias(name))
         observation = Observation(f"write_{table}_{uuid.uuid4().hex[:8]}")
         observed = df.observe(observation, *exprs)
         if sort_by:
@@ -192,6 +195,8 @@ class TableStore:
         result = {"batch_path": path, "rows": int(stats.get("rows") or 0), "schema_json": df.schema.json()}
         for mark in (marks or {}):
             result[mark] = stats.get(mark)
+        for name in (metrics or {}):
+            result[name] = stats.get(name)
         return result
 
     def commit(self, entries: list[dict]) -> None:
