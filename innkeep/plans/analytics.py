@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from innkeep.functions.money import ratio, total
 from innkeep.functions.text import blank, normalise
+from innkeep.operators.keys import dense_row_numbers
 from innkeep.plans.open_data import open_properties
 from innkeep.plans.source_reports import ROOM_NIGHT_PREFIX
 from innkeep.plans.warehouse_reports import WAREHOUSE_FACTS_SQL
@@ -105,19 +106,30 @@ def hotel_gift_revenue_correlation(wh) -> DataFrame:
     return stats.select(F.col("pairs").cast("long"), r.alias("pearson_r"))
 
 
-def category_mix_by_traffic(wh) -> DataFrame:
-    """Gift category revenue share per traffic tier of the properties that host a shop.
+def traffic_tiers(traffic: DataFrame, tiers: int = 4) -> DataFrame:
+    """Cut properties ranked by check-ins (``n`` descending, id ascending) into ``tiers`` groups.
 
-    Properties are ranked by check-ins (ties by id) and cut into four tiers,
-    earlier tiers one larger when uneven. The ranking runs over the shop
-    properties only, one row each, so it is a small single-task step.
+    Sizes are as equal as possible, earlier tiers one larger when uneven.
+    Ranks come from the parallel dense numbering, so no window gathers the
+    properties into one task.
     """
+    total = traffic.count()
+    base, extra = divmod(total, tiers)
+    ranked = dense_row_numbers(traffic.withColumn("_neg_n", -F.col("n")), ["_neg_n", "property_id"], "_rank")
+    big = extra * (base + 1)
+    r = F.col("_rank")
+    tier = (F.when(r <= big, F.floor((r - 1) / (base + 1)) + 1)
+            .otherwise(F.floor((r - big - 1) / F.lit(max(base, 1))) + extra + 1))
+    return ranked.select("property_id", tier.cast("int").alias("tier"))
+
+
+def category_mix_by_traffic(wh) -> DataFrame:
+    """Gift category revenue share per traffic tier of the properties that host a shop."""
     props = open_properties(wh).select("property_id")
     traffic = (props.join(wh.fact_checkin.groupBy("property_id").agg(F.count(F.lit(1)).alias("n")),
                           "property_id", "left")
                .select("property_id", F.coalesce("n", F.lit(0)).alias("n")))
-    tiers = traffic.withColumn(
-        "tier", F.ntile(4).over(Window.orderBy(F.col("n").desc(), F.col("property_id").asc())).cast("int"))
+    tiers = traffic_tiers(traffic)
     cats = wh.gift_products().select("product_id", F.coalesce("category", F.lit("Uncategorized"))
                                      .alias("category"))
     sales = (wh.fact_gift_shop_sales.groupBy("property_id", "product_id").agg(F.sum("line_total").alias("v"))

@@ -241,8 +241,7 @@ def gift_category_revenue(wh, f: ReportFilter = ReportFilter()) -> DataFrame:
     r = resolve_range(wh, f)
     rows = r.applies(wh.fact_gift_shop_sales)
     if f.names:
-        rows = rows.join(F.broadcast(_named_ids(wh, f.names).select("property_id")), "property_id",
-                         "left_semi")
+        rows = rows.join(_named_ids(wh, f.names).select("property_id"), "property_id", "left_semi")
     per_product = rows.groupBy("product_id").agg(F.sum("line_total").alias("rev"),
                                                  F.count(F.lit(1)).alias("n"))
     cats = wh.gift_products().select("product_id", F.coalesce("category", F.lit("Uncategorized"))

@@ -542,7 +542,9 @@ def late_row_catchup(sources: Sources, store: TableStore, lookback_days: int = 7
             since, until = low - dt.timedelta(microseconds=1), mark
         late = _stored_fact(name, sources, since=since, until=until)
         lo_key = low.year * 10000 + low.month * 100 + low.day
-        existing = stored.table(name).where(F.col("date_key") >= lo_key).select(*identity)
+        existing = (stored.table(name)
+                    .where((F.col(MONTH_COLUMN) >= lo_key // 100) & (F.col("date_key") >= lo_key))
+                    .select(*identity))
         new_rows = late.join(existing, identity, "left_anti")
         entry = _write(store, name, new_rows, "append", run_id)
         entry["max_date"] = None

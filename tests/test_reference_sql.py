@@ -9,7 +9,10 @@ from __future__ import annotations
 import pytest
 
 from innkeep import jobs
-from innkeep.plans import analytics, dashboard, facts, mirror, quality, source_reports, warehouse_reports
+from innkeep.plans import (
+    analytics, dashboard, dimensions, facts, mirror, open_data, profiling, quality, source_reports,
+    warehouse, warehouse_reports,
+)
 
 from tests.helpers import assert_matches_sql, duck
 
@@ -54,6 +57,25 @@ CASES = [
     (jobs.daily_in_house, analytics.DAILY_IN_HOUSE_SQL),
     (jobs.fk_integrity, quality.FK_INTEGRITY_SQL),
     (jobs.customer_overlap, quality.CUSTOMER_OVERLAP_SQL),
+    (jobs.null_completeness, quality.NULL_COMPLETENESS_SQL),
+    (jobs.date_coverage, quality.DATE_COVERAGE_SQL),
+    (jobs.dim_property, dimensions.DIM_PROPERTY_SQL),
+    (jobs.dim_customer, dimensions.DIM_CUSTOMER_SQL),
+    (jobs.dim_product, dimensions.DIM_PRODUCT_SQL),
+    (jobs.dim_employee, dimensions.DIM_EMPLOYEE_SQL),
+    (jobs.dim_amenity, dimensions.DIM_AMENITY_SQL),
+    (jobs.dim_shop, dimensions.DIM_SHOP_SQL),
+    (jobs.dim_gift_product, dimensions.DIM_GIFT_PRODUCT_SQL),
+    (jobs.open_properties, open_data.OPEN_PROPERTIES_SQL),
+    (jobs.open_products, open_data.OPEN_PRODUCTS_SQL),
+    (jobs.open_transactions, open_data.OPEN_TRANSACTIONS_SQL),
+    (jobs.hotel_gift_revenue_correlation, analytics.HOTEL_GIFT_REVENUE_CORRELATION_SQL),
+    (jobs.category_mix_by_traffic, analytics.CATEGORY_MIX_BY_TRAFFIC_SQL),
+    (jobs.revenue_per_room_by_amenity, analytics.REVENUE_PER_ROOM_BY_AMENITY_SQL),
+    (jobs.profile_tables, profiling.PROFILE_TABLES_SQL),
+    (jobs.table_counts, warehouse.TABLE_COUNTS_SQL),
+    (jobs.mirror_to_documents, mirror.MIRROR_TO_DOCUMENTS_SQL),
+    (jobs.reconcile_mirror_counts, mirror.RECONCILE_MIRROR_COUNTS_SQL),
 ]
 
 
