@@ -17,7 +17,3 @@ def one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
 
-
-def distinct_ids(df: DataFrame, id_col: str) -> DataFrame:
-    """Drop copies that share an id (copies are identical rows)."""
-    return df.dropDuplicates([id_col])

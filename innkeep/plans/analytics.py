@@ -30,7 +30,7 @@ def daily_in_house(stay_event: DataFrame, hotel: DataFrame) -> DataFrame:
     """
     events = (stay_event.where(F.col("event_code").isin(*STAY_CODES))
               .select("id", "property_id", "event_code", "event_date")
-              .dropDuplicates(["id"])
+              .distinct()
               .join(hotel.select(F.col("id").alias("property_id")), "property_id", "left_semi"))
     daily = (events.groupBy("property_id", F.col("event_date").alias("day"))
              .agg(F.count(F.when(F.col("event_code") == "checkin", 1)).alias("checkins"),

@@ -144,7 +144,7 @@ def dim_amenity(hotel_amenity: DataFrame, existing: DataFrame | None = None,
 def dim_shop(gift_shop: DataFrame, existing: DataFrame | None = None,
              key_offset: int | None = None) -> DataFrame:
     """Shop documents with defaults: name ``Unknown``; city, state and zip empty."""
-    rows = gift_shop.dropDuplicates(["id"]).select(
+    rows = gift_shop.select(
         F.col("id").alias("shop_id"),
         F.coalesce("name", F.lit("Unknown")).alias("name"),
         F.coalesce("city", F.lit("")).alias("city"),
@@ -161,7 +161,7 @@ def dim_shop(gift_shop: DataFrame, existing: DataFrame | None = None,
 
 def gift_product_rows(gift_product: DataFrame) -> DataFrame:
     """Product documents with defaults: ``Unknown`` name, price 0, ``Uncategorized``."""
-    return gift_product.dropDuplicates(["id"]).select(
+    return gift_product.select(
         F.col("id").alias("product_id"),
         F.coalesce("name", F.lit("Unknown")).alias("name"),
         to_cents("price", default=0).alias("price"),

@@ -81,11 +81,16 @@ def fact_revenue(folio: DataFrame, folio_line: DataFrame, hotel: DataFrame, gues
 def fact_checkin(stay_event: DataFrame, hotel: DataFrame, guest: DataFrame,
                  since: dt.date | None = None, until: dt.date | None = None) -> DataFrame:
     """One row per distinct check-in event at a known hotel by a known guest."""
-    events = _since(stay_event, "event_date", since, until).where(F.col("event_code") == CHECKIN_CODE)
-    events = events.dropDuplicates(["id"])
+    events = (_since(stay_event, "event_date", since, until)
+              .where(F.col("event_code") == CHECKIN_CODE)
+              .select("id", "customer_id", "event_code", "property_id", "event_date"))
+    # Copies of an event are identical rows. Collapsing them after the guest
+    # check reuses that join's partitioning by guest, so the whole fact
+    # needs a single shuffle.
     events = (events
               .join(_ids(hotel, "id", "property_id"), "property_id", "left_semi")
-              .join(_ids(guest, "id", "customer_id"), "customer_id", "left_semi"))
+              .join(_ids(guest, "id", "customer_id"), "customer_id", "left_semi")
+              .distinct())
     return events.select(
         F.col("id").alias("event_id"), date_key("event_date").alias("date_key"),
         "property_id", "customer_id", "event_code")
@@ -152,7 +157,7 @@ def placed_orders(gift_order: DataFrame, gift_shop: DataFrame, hotel: DataFrame,
     """
     orders = unique_orders(_since(gift_order, "timestamp", since, until))
     shops = gift_shop.select(F.col("id").alias("store_id"), F.col("located_at").alias("_located_at"),
-                             F.lit(True).alias("_shop_found")).dropDuplicates(["store_id"])
+                             F.lit(True).alias("_shop_found"))
     hotels = _ids(hotel, "id", "_located_at").withColumn("_hotel_found", F.lit(True))
     resolved = orders.join(shops, "store_id", "left").join(hotels, "_located_at", "left")
     reason = (F.when(F.col("timestamp").isNull(), F.lit("no_timestamp"))

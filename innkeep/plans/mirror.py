@@ -141,7 +141,7 @@ def doc_monthly_checkins(store: TableStore) -> DataFrame:
     events = read_collection(store, "stay_event")
     hotel = read_collection(store, "hotel")
     checkins = (events.where(F.col("event_code") == CHECKIN_CODE)
-                .select("id", "property_id", "event_date").dropDuplicates(["id"]))
+                .select("id", "property_id", "event_date").distinct())
     per_id = (checkins.groupBy("property_id", F.year("event_date").alias("yr"),
                                F.month("event_date").alias("mo"))
               .agg(F.count(F.lit(1)).alias("checkin_count")))

@@ -67,7 +67,7 @@ FROM folio_line GROUP BY description
 def monthly_checkins(stay_event: DataFrame, hotel: DataFrame) -> DataFrame:
     """Distinct check-in events per hotel name and month; guests are not checked."""
     events = (stay_event.where(F.col("event_code") == CHECKIN_CODE)
-              .select("id", "property_id", "event_date").dropDuplicates(["id"]))
+              .select("id", "property_id", "event_date").distinct())
     per_hotel = (events.groupBy(F.col("property_id").alias("id"), F.year("event_date").alias("yr"),
                                 F.month("event_date").alias("mo"))
                  .agg(F.count(F.lit(1)).alias("n")))
