@@ -84,13 +84,12 @@ def fact_checkin(stay_event: DataFrame, hotel: DataFrame, guest: DataFrame,
     events = (_since(stay_event, "event_date", since, until)
               .where(F.col("event_code") == CHECKIN_CODE)
               .select("id", "customer_id", "event_code", "property_id", "event_date"))
-    # Copies of an event are identical rows. Collapsing them after the guest
-    # check reuses that join's partitioning by guest, so the whole fact
-    # needs a single shuffle.
-    events = (events
+    # Copies of an event are identical rows; collapsing them first shuffles by
+    # the whole row, which no hot guest can skew. The guest check after it
+    # then stays free for adaptive execution to split a hot guest's partition.
+    events = (events.distinct()
               .join(_ids(hotel, "id", "property_id"), "property_id", "left_semi")
-              .join(_ids(guest, "id", "customer_id"), "customer_id", "left_semi")
-              .distinct())
+              .join(_ids(guest, "id", "customer_id"), "customer_id", "left_semi"))
     return events.select(
         F.col("id").alias("event_id"), date_key("event_date").alias("date_key"),
         "property_id", "customer_id", "event_code")
