@@ -1,4 +1,4 @@
-"""Decisions on the reference's semantic traps, on small hand-made tables."""
+"""Edge cases of load and report semantics, on small hand-made tables."""
 
 from __future__ import annotations
 
