@@ -34,17 +34,29 @@ from innkeep.plans.warehouse_reports import WAREHOUSE_FACTS_SQL
 
 @dataclasses.dataclass(frozen=True)
 class KeyRange:
-    """Start and end date keys as columns (literals or scalar subqueries)."""
+    """Start and end date keys as columns (literals or scalar subqueries).
+
+    ``revenue_start``/``revenue_end`` are the bounds to use on the revenue
+    fact itself. A defaulted end is the first or last revenue day inside the
+    calendar, so on revenue it filters exactly like the calendar's own end,
+    a literal that reaches the scan; other facts need the true bound.
+    """
 
     start: Column
     end: Column
+    revenue_start: Column
+    revenue_end: Column
 
-    def applies(self, df: DataFrame, key_col: str = "date_key") -> DataFrame:
-        cond = F.col(key_col).between(self.start, self.end)
+    def applies(self, df: DataFrame, key_col: str = "date_key", revenue: bool = False) -> DataFrame:
+        lo, hi = (self.revenue_start, self.revenue_end) if revenue else (self.start, self.end)
+        cond = F.col(key_col).between(lo, hi)
         if MONTH_COLUMN in df.columns:
-            cond = cond & F.col(MONTH_COLUMN).between(F.floor(self.start / 100), F.floor(self.end / 100))
+            cond = cond & F.col(MONTH_COLUMN).between(F.floor(lo / 100), F.floor(hi / 100))
         return df.where(cond)
 
+    def revenue(self, df: DataFrame) -> DataFrame:
+        return self.applies(df, revenue=True)
+
 
 def revenue_key_bounds(wh, calendar_start=CALENDAR_START, calendar_end=CALENDAR_END) -> DataFrame:
     """One row: smallest and largest revenue date key inside the calendar."""
@@ -57,11 +69,13 @@ def resolve_range(wh, f: ReportFilter) -> KeyRange:
     """The filter's dates, with missing ends taken from the revenue date bounds."""
     start, end = f.start_key, f.end_key
     if start is not None and end is not None:
-        return KeyRange(F.lit(start), F.lit(end))
+        return KeyRange(F.lit(start), F.lit(end), F.lit(start), F.lit(end))
     bounds = revenue_key_bounds(wh)
     lo = F.lit(start) if start is not None else bounds.select("first_key").scalar()
     hi = F.lit(end) if end is not None else bounds.select("last_key").scalar()
-    return KeyRange(lo, hi)
+    rev_lo = F.lit(start if start is not None else to_key(CALENDAR_START))
+    rev_hi = F.lit(end if end is not None else to_key(CALENDAR_END))
+    return KeyRange(lo, hi, rev_lo, rev_hi)
 
 
 def _named_ids(wh, names: Sequence[str]) -> DataFrame:
@@ -89,7 +103,7 @@ def kpi_revenue(wh, f: ReportFilter = ReportFilter(), whole: bool = False) -> Da
     ``whole`` cuts each line total toward zero to whole dollars before summing.
     """
     r = resolve_range(wh, f)
-    rows = r.applies(wh.fact_revenue)
+    rows = r.revenue(wh.fact_revenue)
     amount = whole_dollars("line_total") if whole else F.col("line_total")
     return rows.agg(total(amount).alias("total_revenue"),
                     F.countDistinct("transaction_id").alias("total_transactions"))
@@ -105,7 +119,7 @@ def kpi_yoy_revenue(wh, f: ReportFilter = ReportFilter()) -> DataFrame:
     """Revenue of the end date's year against the year before, both clipped to the range."""
     r = resolve_range(wh, f)
     current = F.floor(r.end / 10000).cast("int")
-    rows = r.applies(wh.fact_revenue).withColumn("_yr", key_year("date_key"))
+    rows = r.revenue(wh.fact_revenue).withColumn("_yr", key_year("date_key"))
     agg = rows.agg(
         total(F.when(F.col("_yr") == current, F.col("line_total"))).alias("current_revenue"),
         total(F.when(F.col("_yr") == current - 1, F.col("line_total"))).alias("prior_revenue"))
@@ -118,7 +132,7 @@ def kpi_yoy_revenue(wh, f: ReportFilter = ReportFilter()) -> DataFrame:
 def revenue_trend(wh, f: ReportFilter = ReportFilter()) -> DataFrame:
     """Hotel revenue per calendar month in range."""
     r = resolve_range(wh, f)
-    return (r.applies(wh.fact_revenue)
+    return (r.revenue(wh.fact_revenue)
             .groupBy(key_year("date_key").alias("yr"), key_month("date_key").alias("mo"))
             .agg(total("line_total").alias("revenue"))
             .select("yr", "mo", period("yr", "mo").alias("period"), "revenue")
@@ -128,13 +142,13 @@ def revenue_trend(wh, f: ReportFilter = ReportFilter()) -> DataFrame:
 def payment_mix(wh, f: ReportFilter = ReportFilter()) -> DataFrame:
     """Revenue lines and revenue per payment method in range."""
     r = resolve_range(wh, f)
-    return (r.applies(wh.fact_revenue).groupBy("payment_method")
+    return (r.revenue(wh.fact_revenue).groupBy("payment_method")
             .agg(F.count(F.lit(1)).alias("line_count"), total("line_total").alias("revenue"))
             .orderBy(F.col("revenue").desc(), "payment_method"))
 
 
 def _revenue_per_name(wh, r: KeyRange, names: Sequence[str]) -> DataFrame:
-    per_property = r.applies(wh.fact_revenue).groupBy("property_id").agg(
+    per_property = r.revenue(wh.fact_revenue).groupBy("property_id").agg(
         F.sum("line_total").alias("rev"))
     return (per_property.join(_named_ids(wh, names), "property_id")
             .groupBy("property_name").agg(total("rev").alias("revenue")))
@@ -155,7 +169,7 @@ def kpi_payroll(wh, f: ReportFilter = ReportFilter()) -> DataFrame:
     pay = r.applies(wh.fact_payroll).agg(
         F.coalesce(F.sum("gross_pay"), F.lit(0)).alias("_cents"),
         F.countDistinct("employee_id").alias("employee_count"))
-    revenue = r.applies(wh.fact_revenue).agg(total("line_total").alias("revenue")).select("revenue").scalar()
+    revenue = r.revenue(wh.fact_revenue).agg(total("line_total").alias("revenue")).select("revenue").scalar()
     out = pay.select(cents_to_dollars("_cents").alias("total_payroll"), "employee_count",
                      revenue.alias("_revenue"))
     return out.select("total_payroll", "employee_count",
@@ -171,7 +185,7 @@ def labor_cost_by_property(wh, f: ReportFilter = ReportFilter()) -> DataFrame:
     """
     n = check_top_n(f.n)
     r = resolve_range(wh, f)
-    rev = r.applies(wh.fact_revenue).groupBy("property_id").agg(total("line_total").alias("revenue"))
+    rev = r.revenue(wh.fact_revenue).groupBy("property_id").agg(total("line_total").alias("revenue"))
     pay = r.applies(wh.fact_payroll).groupBy("property_id").agg(F.sum("gross_pay").alias("_cents"))
     per_id = (rev.join(pay, "property_id", "left")
               .join(_named_ids(wh, f.names), "property_id")
@@ -213,7 +227,7 @@ def kpi_gift_share(wh, f: ReportFilter = ReportFilter()) -> DataFrame:
     """Gift revenue in range and its percent of hotel revenue."""
     r = resolve_range(wh, f)
     gift = r.applies(wh.fact_gift_shop_sales).agg(total("line_total").alias("gift_revenue"))
-    hotel = r.applies(wh.fact_revenue).agg(total("line_total").alias("h")).select("h").scalar()
+    hotel = r.revenue(wh.fact_revenue).agg(total("line_total").alias("h")).select("h").scalar()
     return (gift.select("gift_revenue", hotel.alias("hotel_revenue"))
             .withColumn("gift_pct", pct("gift_revenue", "hotel_revenue")))
 
@@ -223,7 +237,7 @@ def top_hotel_vs_gift(wh, f: ReportFilter = ReportFilter()) -> DataFrame:
     n = check_top_n(f.n)
     r = resolve_range(wh, f)
     names = _named_ids(wh, f.names)
-    hotel = (r.applies(wh.fact_revenue).groupBy("property_id").agg(F.sum("line_total").alias("h"))
+    hotel = (r.revenue(wh.fact_revenue).groupBy("property_id").agg(F.sum("line_total").alias("h"))
              .join(names, "property_id").groupBy("property_name").agg(total("h").alias("hotel_revenue")))
     gift = (r.applies(wh.fact_gift_shop_sales).groupBy("property_id").agg(F.sum("line_total").alias("g"))
             .join(names, "property_id").groupBy("property_name").agg(total("g").alias("gift_revenue")))
@@ -254,7 +268,7 @@ def gift_category_revenue(wh, f: ReportFilter = ReportFilter()) -> DataFrame:
 def amenities_vs_revenue(wh, f: ReportFilter = ReportFilter()) -> DataFrame:
     """Distinct amenities and hotel revenue per (name, revenue) group with revenue above 0."""
     r = resolve_range(wh, f)
-    rev = r.applies(wh.fact_revenue).groupBy("property_id").agg(total("line_total").alias("revenue"))
+    rev = r.revenue(wh.fact_revenue).groupBy("property_id").agg(total("line_total").alias("revenue"))
     per_id = rev.join(_named_ids(wh, ()), "property_id")
     amen = wh.fact_property_amenity.select("property_id", "amenity_id")
     return (per_id.join(amen, "property_id", "left")
