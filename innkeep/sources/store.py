@@ -91,8 +91,11 @@ class TableStore:
     def _append_locked(self, rows: list[dict]) -> None:
         self._commits()
         log = self._log_cache
-        next_id = max((r["commit_id"] for r in log), default=0) + 1
+        # Ids follow the clock (microseconds) and never repeat within a writer, so
+        # commits made by separate jobs on other tables stay ordered and distinct.
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        clock = int(now.timestamp() * 1_000_000)
+        next_id = max(max((r["commit_id"] for r in log), default=0) + 1, clock)
         records = []
         for i, row in enumerate(rows):
             record = {f.name: None for f in COMMIT_SCHEMA.fields}

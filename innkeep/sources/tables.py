@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from innkeep.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
+from innkeep.sources.schemas import DOCUMENT_TABLES, SOURCE_SCHEMAS, SOURCE_TABLES
 
 
 class Sources:
@@ -31,6 +31,24 @@ class Sources:
 
         return cls(spark, load)
 
+    @classmethod
+    def exports(cls, spark: SparkSession, relational_dir: str, documents_dir: str,
+                documents_format: str = "json") -> "Sources":
+        """Relational extracts as Parquet, gift-shop documents as JSON lines (or another format).
+
+        Documents are read with their declared schema, so fields a document
+        lacks come back null, exactly like fields that are present but null.
+        """
+        rel, docs = relational_dir.rstrip("/"), documents_dir.rstrip("/")
+
+        def load(name: str) -> DataFrame:
+            if name in DOCUMENT_TABLES:
+                return (spark.read.schema(SOURCE_SCHEMAS[name]).format(documents_format)
+                        .load(f"{docs}/{name}"))
+            return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{rel}/{name}.parquet")
+
+        return cls(spark, load)
+
     @classmethod
     def frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> "Sources":
         """Sources given as DataFrames; missing tables are empty."""

@@ -11,6 +11,7 @@ from innkeep.plans import governance, quality
 from innkeep.plans import warehouse as whmod
 from innkeep.sources.schemas import FOLIO_LINE, GIFT_ORDER, STAY_EVENT
 from innkeep.sources.store import TableStore
+from innkeep.sources.tables import Sources
 from innkeep.streaming import facts as streams
 
 from tests.builders import D, TS, folio, guest, hotel, item, line, order, product, shop, stay
@@ -210,3 +211,15 @@ def test_cluster_layout_keeps_rows_and_months(spark, scratch_dir):
     assert (out["fact_revenue"].row_count, out["fact_revenue"].month_partitions) == (6, 1)
     stored = whmod.StoredWarehouse(store).fact_revenue
     assert stored.where(F.col("date_month") == 202401).count() == 6
+
+
+def test_document_exports_read_as_json(spark, scratch_dir, small_dir):
+    """Gift documents written as JSON lines, some fields absent, give the same facts."""
+    parquet = whmod.DerivedWarehouse(Sources.parquet(spark, small_dir))
+    for name in ("gift_shop", "gift_product", "gift_order", "shopper"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.json(f"{scratch_dir}/docs/{name}")
+    mixed = Sources.exports(spark, small_dir, scratch_dir + "/docs")
+    cols = ["transaction_id", "line_no", "line_total", "payment_status"]
+    got = whmod.DerivedWarehouse(mixed).fact_gift_shop_sales.select(*cols)
+    want = parquet.fact_gift_shop_sales.select(*cols)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
