@@ -223,3 +223,32 @@ def test_document_exports_read_as_json(spark, scratch_dir, small_dir):
     got = whmod.DerivedWarehouse(mixed).fact_gift_shop_sales.select(*cols)
     want = parquet.fact_gift_shop_sales.select(*cols)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_mirror_omits_null_fields_and_converts_types(spark, scratch_dir):
+    from innkeep.plans import mirror
+
+    s = _base(spark, *_bills(1), events=[stay(1, 1, "checkin", 1, D(2024, 1, 5))])
+    store = mirror.mirror_store(spark, scratch_dir + "/mirror")
+    counts = {r.table_name: r.documents_written for r in mirror.mirror_to_documents(
+        spark, {"folio": s.folio, "stay_event": s.stay_event}, store).collect()}
+    assert counts == {"folio": 1, "stay_event": 1}
+    text = spark.read.text(scratch_dir + "/mirror/data/folio").collect()[0].value
+    assert "payment_card_stub" not in text and '"amount":100.0' in text
+    event = mirror.read_collection(store, "stay_event").first()
+    assert str(event.event_date) == "2024-01-05 00:00:00"
+    again = mirror.reconcile_counts({"folio": s.folio}, store).first()
+    assert (again.source_count, again.mirror_count, again.match) == (1, 1, True)
+
+
+def test_publish_replaces_the_snapshot_as_a_whole(spark, scratch_dir):
+    from innkeep.plans import open_data
+
+    store = TableStore(spark, scratch_dir + "/open")
+    first = _base(spark, *_bills(1), orders=[order(1, 1, TS(2024, 1, 1, 12), [item("Mug"), item("Mug")])])
+    counts = {r.table_name: r.row_count for r in
+              open_data.publish_open_dataset(whmod.DerivedWarehouse(first), store).collect()}
+    assert counts == {"properties": 1, "products": 1, "transactions": 2}
+    second = _base(spark, *_bills(1), orders=[order(1, 1, TS(2024, 1, 1, 12), [item("Mug")])])
+    open_data.publish_open_dataset(whmod.DerivedWarehouse(second), store)
+    assert TableStore(spark, scratch_dir + "/open").read("transactions").count() == 1
