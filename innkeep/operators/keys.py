@@ -3,7 +3,7 @@
 A global ``row_number()`` moves every row into a single partition, and
 ``monotonically_increasing_id`` is neither dense nor stable across retries.
 Instead the ordering column is cut into range buckets at approximate
-quantiles (a small, bounded list of boundaries), rows are numbered inside
+quantiles (one boundary per bucket of about a million rows), rows are numbered inside
 each bucket in parallel, and each bucket adds the row count of all buckets
 before it. Bucket boundaries and bucket offsets are literals once computed
 (one small value per bucket), so a retried task assigns the same keys.
@@ -49,27 +49,29 @@ def _bucket_of(value: Column, bounds: list) -> Column:
 
 
 def dense_keys(df: DataFrame, order_col: str, key_col: str, offset: int = 0,
-               buckets: int = 64, single_task_rows: int = 1_000_000) -> DataFrame:
+               rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Add ``key_col`` = ``offset`` + rank of ``order_col`` ascending, from 1, without gaps.
 
-    ``order_col`` must be unique in ``df``. ``buckets`` bounds the number of
-    range buckets, so the boundary list and the per-bucket offsets stay
-    small whatever the table size. Inputs of at most ``single_task_rows``
-    rows are numbered in one bucket, which saves the counting pass.
+    ``order_col`` must be unique in ``df``. The number of range buckets grows
+    with the row count so that a bucket holds about ``rows_per_bucket`` rows;
+    a table of at most that size is numbered in one bucket after a single
+    counting pass. The driver only ever holds one boundary and one offset per
+    bucket.
     """
-    proj = _sort_projection(df, order_col)
-    fractions = [i / buckets for i in range(1, buckets)]
-    row = df.agg(F.count(F.lit(1)).alias("n"),
-                 F.percentile_approx(proj, fractions, 10000).alias("q")).first()
-    total = int(row["n"]) if row is not None else 0
-    if total <= single_task_rows:
+    total = df.count()
+    if total <= rows_per_bucket:
         bounds, sizes = [], {0: total}
     else:
+        buckets = -(-total // rows_per_bucket)
+        proj = _sort_projection(df, order_col)
+        fractions = [i / buckets for i in range(1, buckets)]
+        accuracy = max(10_000, 20 * buckets)
+        row = df.agg(F.percentile_approx(proj, fractions, accuracy).alias("q")).first()
         bounds = sorted(set(v for v in (row["q"] or []) if v is not None))
-    bucket = _bucket_of(proj, bounds) if bounds else F.lit(0)
+    bucket = _bucket_of(_sort_projection(df, order_col), bounds) if bounds else F.lit(0)
     with_bucket = df.withColumn("_bucket", bucket)
     if bounds:
-        # One count per bucket: at most ``buckets`` numbers reach the driver.
+        # One count per bucket: the offsets list grows with the bucket count only.
         sizes = dict(with_bucket.groupBy("_bucket").count().collect())
     starts, running = [], 0
     for b in range(len(bounds) + 1):
