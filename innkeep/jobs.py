@@ -304,7 +304,7 @@ def _stream_job(kind: str):
             q = streams.gift_sales_stream(spark, f"{base}/gift_order.parquet*", s, store, checkpoint)
             table, cols = "fact_gift_shop_sales", FACT_GIFT_COLUMNS
         q.awaitTermination()
-        out = store.read(table)
+        out = streams.current_gift_rows(store, table) if kind == "gift" else store.read(table)
         if out is None:
             raise RuntimeError(f"stream wrote no {table}")
         return out.select(*cols)

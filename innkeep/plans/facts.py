@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from innkeep.functions.dates import date_key
 from innkeep.functions.money import to_cents
-from innkeep.operators.dedupe import one_per_key
 
 FACT_REVENUE_COLUMNS = ["line_id", "transaction_id", "date_key", "property_id", "customer_id",
                         "description", "amount_per", "quantity", "line_total", "payment_method"]
@@ -129,15 +128,30 @@ def fact_property_amenity(hotel_amenity: DataFrame, hotel: DataFrame,
 
 # ---------------------------------------------------------------- gift shop
 
+def preferred_copy(df: DataFrame) -> F.Column:
+    """The ordering key of an order document; among copies of one id the smallest wins.
+
+    Payment status and method come first, then timestamp, store, total and
+    line items, each with nulls first, so the choice is total and the same
+    whichever order the copies arrive in.
+    """
+    return F.struct(
+        F.col("payment.status").alias("status"), F.col("payment.method").alias("method"),
+        F.col("timestamp").alias("timestamp"), F.col("store_id").alias("store_id"),
+        F.col("total").alias("total"), F.col("line_items").alias("line_items"),
+        F.col("payment").alias("payment"))
+
+
 def unique_orders(gift_order: DataFrame) -> DataFrame:
-    """One document per order id.
+    """One document per order id: the preferred copy (identical copies collapse).
 
-    Identical copies collapse; for copies that differ in payment fields the
-    copy with the smallest (status, method), nulls first, is kept.
+    An aggregation rather than a window, so copies combine map-side before
+    the shuffle and the same rule can run incrementally in a stream.
     """
-    return one_per_key(gift_order, ["id"], [
-        F.col("payment.status").asc_nulls_first(), F.col("payment.method").asc_nulls_first(),
-        F.col("timestamp").asc_nulls_first(), F.col("store_id").asc_nulls_first()])
+    best = gift_order.groupBy("id").agg(F.min(preferred_copy(gift_order)).alias("_copy"))
+    return best.select("id", F.col("_copy.store_id").alias("store_id"),
+                       F.col("_copy.timestamp").alias("timestamp"), F.col("_copy.total").alias("total"),
+                       F.col("_copy.payment").alias("payment"), F.col("_copy.line_items").alias("line_items"))
 
 
 def product_by_name(gift_product: DataFrame) -> DataFrame:
@@ -262,7 +276,8 @@ orders AS (
   SELECT * EXCLUDE (copy_no) FROM (
     SELECT *, row_number() OVER (
       PARTITION BY id ORDER BY payment.status NULLS FIRST, payment.method NULLS FIRST,
-                              "timestamp" NULLS FIRST, store_id NULLS FIRST) AS copy_no
+                              "timestamp" NULLS FIRST, store_id NULLS FIRST, total NULLS FIRST,
+                              line_items NULLS FIRST) AS copy_no
     FROM gift_order) WHERE copy_no = 1
 ),
 judged AS (

@@ -3,9 +3,10 @@
 Each stream reads new files of one source table with a declared schema,
 resolves rows against the reference tables as they stand (a stream-static
 join), and appends through the idempotent sink, so stopping and restarting
-at any point yields the same final rows. Check-in and gift-order streams
-keep the ids they have seen in the checkpointed state store, so a copy that
-arrives in a later batch is dropped. Progress and state live in the
+at any point yields the same final rows. The check-in stream keeps the ids
+it has seen in the checkpointed state store, so a copy arriving in a later
+batch is dropped; the gift-order stream keeps each id's preferred copy
+there and re-emits an order when a better copy arrives. Progress and state live in the
 checkpoint folder next to the warehouse; state grows with the number of
 distinct ids, which on large clusters suits the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``).
@@ -64,7 +65,7 @@ def revenue_stream(spark: SparkSession, lines_path: str, sources: Sources, store
         date_key("transaction_date").alias("date_key"), "property_id", "customer_id", "description",
         "transaction_id", "line_id", "amount_per", "quantity",
         (F.col("amount_per") * F.col("quantity")).alias("line_total"), "payment_method")
-    sink = idempotent_sink(store, REVENUE_STREAM, lambda b: {"fact_revenue": b})
+    sink = idempotent_sink(store, REVENUE_STREAM, lambda b, _: {"fact_revenue": b})
     return _start(out, sink, checkpoint, REVENUE_STREAM, available_now, max_files)
 
 
@@ -84,27 +85,57 @@ def checkin_stream(spark: SparkSession, events_path: str, sources: Sources, stor
                 .join(sources.guest.select(F.col("id").alias("customer_id")), "customer_id", "left_semi"))
     out = resolved.select(F.col("id").alias("event_id"), date_key("event_date").alias("date_key"),
                           "property_id", "customer_id", "event_code")
-    sink = idempotent_sink(store, CHECKIN_STREAM, lambda b: {"fact_checkin": b})
+    sink = idempotent_sink(store, CHECKIN_STREAM, lambda b, _: {"fact_checkin": b})
     return _start(out, sink, checkpoint, CHECKIN_STREAM, available_now, max_files)
 
 
+ORDER_VERSIONS = "gift_order_versions"
+VERSION = "_version"
+
+
 def gift_sales_stream(spark: SparkSession, orders_path: str, sources: Sources, store: TableStore,
                       checkpoint: str, available_now: bool = True,
                       max_files: int | None = None) -> StreamingQuery:
     """Flatten arriving gift-order documents into sale lines, quarantining rejects.
 
-    The first copy of an order id to arrive is the one loaded; later copies
-    are dropped by the de-duplication state. Each micro-batch is resolved
-    with the same rules as the batch fact and reject builders.
+    Copies of an order id may arrive in any batch and may differ. The state
+    store keeps, per id, the preferred copy (the same rule as the batch
+    fact); whenever an id's preferred copy changes, its lines and rejects are
+    appended again under the batch id as version, together with the id's
+    version marker. Readers keep each order's latest version only
+    (``current_gift_rows``), so the result equals the batch fact however
+    the copies arrive.
     """
-    orders = _reader(spark, GIFT_ORDER, max_files).parquet(orders_path).dropDuplicates(["id"])
+    orders = _reader(spark, GIFT_ORDER, max_files).parquet(orders_path)
+    best = orders.groupBy("id").agg(F.min(facts.preferred_copy(orders)).alias("_copy"))
 
-    def outputs(batch: DataFrame) -> dict[str, DataFrame]:
+    def outputs(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         s = sources
+        docs = batch.select("id", F.col("_copy.store_id").alias("store_id"),
+                            F.col("_copy.timestamp").alias("timestamp"), F.col("_copy.total").alias("total"),
+                            F.col("_copy.payment").alias("payment"),
+                            F.col("_copy.line_items").alias("line_items"))
+        version = F.lit(batch_id).cast("long").alias(VERSION)
         return {
-            "fact_gift_shop_sales": facts.fact_gift_shop_sales(batch, s.gift_shop, s.gift_product, s.hotel),
-            "gift_rejects": facts.gift_rejects(batch, s.gift_shop, s.gift_product, s.hotel),
+            ORDER_VERSIONS: docs.select(F.col("id").alias("transaction_id"), version),
+            "fact_gift_shop_sales": facts.fact_gift_shop_sales(docs, s.gift_shop, s.gift_product, s.hotel)
+            .withColumn(VERSION, version),
+            "gift_rejects": facts.gift_rejects(docs, s.gift_shop, s.gift_product, s.hotel)
+            .withColumn(VERSION, version),
         }
 
     sink = idempotent_sink(store, GIFT_STREAM, outputs)
-    return _start(orders, sink, checkpoint, GIFT_STREAM, available_now, max_files)
+    writer = (best.writeStream.queryName(GIFT_STREAM).outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(sink))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def current_gift_rows(store: TableStore, table: str) -> DataFrame | None:
+    """Rows of ``table`` written by the gift stream, each order at its latest version."""
+    rows = store.read(table)
+    versions = store.read(ORDER_VERSIONS)
+    if rows is None or versions is None:
+        return None
+    latest = versions.groupBy("transaction_id").agg(F.max(VERSION).alias(VERSION))
+    return rows.join(latest, ["transaction_id", VERSION], "left_semi").drop(VERSION)

@@ -25,19 +25,19 @@ def committed_tags(store: TableStore) -> set[str]:
 
 
 def idempotent_sink(store: TableStore, query_name: str,
-                    outputs: Callable[[DataFrame], dict[str, DataFrame]],
+                    outputs: Callable[[DataFrame, int], dict[str, DataFrame]],
                     partition_by: dict[str, list[str]] | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each output table once per batch.
 
-    ``outputs`` turns one micro-batch into named tables; all of them commit
-    together under the batch's tag.
+    ``outputs`` turns one micro-batch (and its batch id) into named tables;
+    all of them commit together under the batch's tag.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         tag = batch_tag(query_name, batch_id)
         if tag in committed_tags(store):
             return
         entries = []
-        for name, df in outputs(batch).items():
+        for name, df in outputs(batch, batch_id).items():
             written = store.write_batch(name, df, partition_by=(partition_by or {}).get(name))
             entries.append({"table_name": name, "action": "append", "status": "Success", "notes": tag,
                             **written,

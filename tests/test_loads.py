@@ -197,10 +197,10 @@ def test_gift_stream_equals_batch_facts_and_rejects(spark, scratch_dir):
     q.awaitTermination()
     wh = whmod.DerivedWarehouse(s)
     cols = ["transaction_id", "line_no", "line_total"]
-    assert sorted(tuple(r) for r in store.read("fact_gift_shop_sales").select(*cols).collect()) == \
+    assert sorted(tuple(r) for r in streams.current_gift_rows(store, "fact_gift_shop_sales").select(*cols).collect()) == \
         sorted(tuple(r) for r in wh.fact_gift_shop_sales.select(*cols).collect())
     rcols = ["transaction_id", "line_no", "reason"]
-    assert sorted(map(str, store.read("gift_rejects").select(*rcols).collect())) == \
+    assert sorted(map(str, streams.current_gift_rows(store, "gift_rejects").select(*rcols).collect())) == \
         sorted(map(str, wh.gift_rejects.select(*rcols).collect()))
 
 
