@@ -252,3 +252,18 @@ def test_publish_replaces_the_snapshot_as_a_whole(spark, scratch_dir):
     second = _base(spark, *_bills(1), orders=[order(1, 1, TS(2024, 1, 1, 12), [item("Mug")])])
     open_data.publish_open_dataset(whmod.DerivedWarehouse(second), store)
     assert TableStore(spark, scratch_dir + "/open").read("transactions").count() == 1
+
+
+def test_relational_sources_over_jdbc(spark, small_dir):
+    """Relational tables read through JDBC (an in-process Derby database) give the same fact."""
+    url = "jdbc:derby:memory:innkeep_sources;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    parquet = Sources.parquet(spark, small_dir)
+    for name in ("hotel", "guest", "folio", "folio_line"):
+        parquet.table(name).write.jdbc(url, name, mode="overwrite", properties=props)
+    over_jdbc = Sources.jdbc(spark, url, props, partitioning={"folio_line": ("id", 0, 10_000, 4)})
+    s = parquet.replace(**{n: over_jdbc.table(n) for n in ("hotel", "guest", "folio", "folio_line")})
+    cols = ["line_id", "line_total", "date_key"]
+    got = whmod.DerivedWarehouse(s).fact_revenue.select(*cols).collect()
+    want = whmod.DerivedWarehouse(parquet).fact_revenue.select(*cols).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
