@@ -224,3 +224,15 @@ def test_open_transactions_numbered_in_column_order(spark):
     rows = open_data.open_transactions(DerivedWarehouse(s)).orderBy("transaction_id").collect()
     assert [(r.transaction_id, str(r.transaction_date), r.product_id, r.quantity) for r in rows] == [
         (1, "2024-01-02", 10, 1), (2, "2024-01-02", 12, 1), (3, "2024-01-03", 10, 2)]
+
+
+def test_property_list_filters_named_hotels_only(spark):
+    hotels = [hotel(1, "Alpha"), hotel(2, "Beta"), hotel(3, "Alpha")]
+    bills = [folio(i, TS(2024, 1, i, 10), 1, i) for i in (1, 2, 3)]
+    lines = [line(i, i, "Room", f"{100 * i}.00") for i in (1, 2, 3)]
+    s = _hotel_sources(spark, bills, lines, hotels=hotels)
+    top = dashboard.top_properties(DerivedWarehouse(s), ReportFilter(names=("Alpha",), n=5)).collect()
+    assert [(r.property_name, r.revenue) for r in top] == [("Alpha", Decimal("400.00"))]
+    ranged = dashboard.top_properties(DerivedWarehouse(s), ReportFilter("2024-01-02", "2024-01-03", n=5)).collect()
+    assert [(r.property_name, r.revenue) for r in ranged] == [("Alpha", Decimal("300.00")),
+                                                            ("Beta", Decimal("200.00"))]
