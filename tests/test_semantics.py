@@ -236,3 +236,16 @@ def test_property_list_filters_named_hotels_only(spark):
     ranged = dashboard.top_properties(DerivedWarehouse(s), ReportFilter("2024-01-02", "2024-01-03", n=5)).collect()
     assert [(r.property_name, r.revenue) for r in ranged] == [("Alpha", Decimal("300.00")),
                                                             ("Beta", Decimal("200.00"))]
+
+
+def test_dashboard_snapshot_holds_every_dataset(spark, small_dir):
+    import json
+
+    from innkeep.sources.tables import Sources
+
+    wh = DerivedWarehouse(Sources.parquet(spark, small_dir))
+    rows = dashboard.dashboard_snapshot(wh).collect()
+    assert {r.dataset for r in rows} == set(dashboard.DATASETS)
+    kpi = [json.loads(r.payload) for r in rows if r.dataset == "kpi_revenue"]
+    direct = dashboard.kpi_revenue(wh).first()
+    assert len(kpi) == 1 and kpi[0]["total_transactions"] == direct.total_transactions
