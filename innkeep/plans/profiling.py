@@ -104,3 +104,34 @@ UNION ALL SELECT 'gift_product', COUNT(*), 4, NULL, NULL, TRUE FROM gift_product
 UNION ALL SELECT 'gift_order', COUNT(*), 6, min("timestamp"), max("timestamp"), TRUE FROM gift_order
 UNION ALL SELECT 'shopper', COUNT(*), 6, NULL, NULL, TRUE FROM shopper
 """
+
+# Reference SQL: every (table, column, keyword) hit over the source tables,
+# stated out, with the column's non-null count.
+PII_AUDIT_HITS = (
+    ("hotel", "street_address", "address"),
+    ("hotel", "email", "email"),
+    ("hotel", "phone", "phone"),
+    ("guest", "first_name", "first_name"),
+    ("guest", "last_name", "last_name"),
+    ("guest", "email", "email"),
+    ("guest", "phone", "phone"),
+    ("guest", "address", "address"),
+    ("stay_event", "customer_id", "customer"),
+    ("folio", "customer_id", "customer"),
+    ("folio", "payment_card_stub", "card_stub"),
+    ("staff", "first_name", "first_name"),
+    ("staff", "last_name", "last_name"),
+    ("staff", "address", "address"),
+    ("staff", "email", "email"),
+    ("staff", "phone", "phone"),
+    ("staff", "ssn", "ssn"),
+    ("paycheck", "social_security", "social"),
+    ("shopper", "first_name", "first_name"),
+    ("shopper", "last_name", "last_name"),
+    ("shopper", "email", "email"),
+)
+
+PII_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{k}' AS keyword, "
+    f"CAST(COUNT({c}) AS BIGINT) AS populated FROM {t}"
+    for t, c, k in PII_AUDIT_HITS)
