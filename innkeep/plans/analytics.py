@@ -266,3 +266,42 @@ SELECT j.amenity_id, a.amenity_name, properties, revenue, room_nights,
          AS revenue_per_room_night
 FROM j LEFT JOIN a ON a.amenity_id = j.amenity_id
 """
+
+DAILY_OCCUPANCY_SQL = "WITH h AS (" + DAILY_IN_HOUSE_SQL + """),
+cap AS (SELECT property_id, max(in_house) AS rooms FROM h GROUP BY 1)
+SELECT h.property_id, h.day, h.in_house, CAST(cap.rooms AS BIGINT) AS capacity,
+       CASE WHEN cap.rooms = 0 THEN NULL ELSE CAST(h.in_house AS DOUBLE) / cap.rooms END AS occupancy,
+       'peak_in_house' AS capacity_basis
+FROM h JOIN cap USING (property_id)
+"""
+
+# All pairs of distinct normalised triples in one state, compared by edit
+# distance: the brute-force statement of the variant join above.
+FUZZY_CUSTOMER_MATCH_SQL = r"""
+WITH g AS (
+  SELECT lower(regexp_replace(first_name, '^\s+|\s+$', '', 'g')) AS f,
+         lower(regexp_replace(last_name, '^\s+|\s+$', '', 'g')) AS l,
+         lower(regexp_replace(state, '^\s+|\s+$', '', 'g')) AS s, COUNT(*) AS n
+  FROM guest GROUP BY 1, 2, 3
+),
+sh AS (
+  SELECT * FROM (
+    SELECT lower(regexp_replace(first_name, '^\s+|\s+$', '', 'g')) AS f,
+           lower(regexp_replace(last_name, '^\s+|\s+$', '', 'g')) AS l,
+           lower(regexp_replace(state, '^\s+|\s+$', '', 'g')) AS s, COUNT(*) AS n
+    FROM shopper WHERE first_name IS NOT NULL AND last_name IS NOT NULL AND state IS NOT NULL
+    GROUP BY 1, 2, 3)
+  WHERE f <> '' AND l <> '' AND s <> ''
+),
+p AS (
+  SELECT g.s AS state, g.f AS guest_first_name, g.l AS guest_last_name, sh.f AS shopper_first_name,
+         sh.l AS shopper_last_name, levenshtein(g.f || ' ' || g.l, sh.f || ' ' || sh.l) AS distance,
+         g.n AS guest_count, sh.n AS shopper_count
+  FROM g JOIN sh ON g.s = sh.s
+)
+SELECT state, guest_first_name, guest_last_name, shopper_first_name, shopper_last_name,
+       CAST(distance AS INTEGER) AS distance,
+       CASE WHEN distance = 0 THEN 'exact' ELSE 'fuzzy' END AS match_type,
+       CAST(guest_count AS BIGINT) AS guest_count, CAST(shopper_count AS BIGINT) AS shopper_count
+FROM p WHERE distance <= 1
+"""

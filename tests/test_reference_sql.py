@@ -74,6 +74,8 @@ CASES = [
     (jobs.revenue_per_room_by_amenity, analytics.REVENUE_PER_ROOM_BY_AMENITY_SQL),
     (jobs.profile_tables, profiling.PROFILE_TABLES_SQL),
     (jobs.pii_audit, profiling.PII_AUDIT_SQL),
+    (jobs.daily_occupancy, analytics.DAILY_OCCUPANCY_SQL),
+    (jobs.fuzzy_customer_match, analytics.FUZZY_CUSTOMER_MATCH_SQL),
     (jobs.table_counts, warehouse.TABLE_COUNTS_SQL),
     (jobs.mirror_to_documents, mirror.MIRROR_TO_DOCUMENTS_SQL),
     (jobs.reconcile_mirror_counts, mirror.RECONCILE_MIRROR_COUNTS_SQL),
