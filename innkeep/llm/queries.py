@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from innkeep.llm import bpe, packing, token_counts
+from innkeep.llm import bpe, near_duplicates, packing, personal_data, token_counts
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -34,3 +34,13 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents into full training sequences of at most 4,096 tokens."""
     return packing.packed_pieces(table(spark, sf_dir, "documents"),
                                  vocabulary("word_bpe_49k.json"))
+
+
+def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where the documents hold e-mail and IP addresses, card and phone numbers."""
+    return personal_data.personal_data_report(table(spark, sf_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Class of near copies and number of near copies of every document."""
+    return near_duplicates.similar_documents(table(spark, sf_dir, "documents"))
