@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from innkeep.llm import bpe, near_duplicates, packing, personal_data, token_counts
+from innkeep.llm import (
+    bpe, near_duplicates, packing, personal_data, repeats, token_counts,
+)
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -44,3 +46,8 @@ def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Class of near copies and number of near copies of every document."""
     return near_duplicates.similar_documents(table(spark, sf_dir, "documents"))
+
+
+def repeat_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document are passages of 35 words or more that occur elsewhere too."""
+    return repeats.repeat_report(table(spark, sf_dir, "documents"))

@@ -7,7 +7,9 @@ import xxhash
 
 from innkeep.llm.batches import BoundedCache
 
-_ODD = np.uint64(0x9E3779B97F4A7C15)
+_ODD = 0x9E3779B97F4A7C15
+_INVERSE = pow(_ODD, -1, 2**64)
+_POWERS: dict[int, np.ndarray] = {}
 _HASHES = BoundedCache(xxhash.xxh64_intdigest)
 
 
@@ -27,14 +29,24 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def powers(base: int, n: int) -> np.ndarray:
+    """The first n powers of an odd number modulo 2**64, kept for the next call."""
+    known = _POWERS.get(base, np.ones(1, np.uint64))
+    if len(known) < n:
+        factors = np.full(2 * n, base, np.uint64)
+        factors[0] = 1
+        known = _POWERS[base] = np.cumprod(factors)
+    return known[:n]
+
+
 def runs(hashes: np.ndarray, size: int) -> np.ndarray:
-    """A hash of every run of so many consecutive words."""
+    """A hash of every run of so many consecutive words, by differences of one running sum."""
     n = len(hashes) - size + 1
-    out = np.zeros(max(n, 0), np.uint64)
-    for i in range(size if n > 0 else 0):
-        out *= _ODD
-        out += hashes[i:i + n]
-    return mixed(out)
+    if n < 1:
+        return np.zeros(0, np.uint64)
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * powers(_ODD, len(hashes)), out=total[1:])
+    return mixed((total[size:] - total[:-size]) * powers(_INVERSE, n))
 
 
 def shingle_set(text: str, size: int = 5) -> np.ndarray:
