@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from innkeep.llm import (
-    bpe, near_duplicates, packing, personal_data, repeats, token_counts,
+    bpe, fingerprints, near_duplicates, packing, personal_data, repeats, token_counts,
 )
 
 
@@ -51,3 +51,8 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeat_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of every document are passages of 35 words or more that occur elsewhere too."""
     return repeats.repeat_report(table(spark, sf_dir, "documents"))
+
+
+def edit_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprint of every document, before and after half of its text is replaced."""
+    return fingerprints.edit_report(table(spark, sf_dir, "documents"))
