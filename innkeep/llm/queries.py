@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from innkeep.llm import (
-    bpe, fingerprints, near_duplicates, packing, personal_data, repeats, token_counts,
+    bpe, fingerprints, near_duplicates, packing, personal_data, quality, repeats, token_counts,
 )
 
 
@@ -56,3 +56,9 @@ def repeat_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def edit_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprint of every document, before and after half of its text is replaced."""
     return fingerprints.edit_report(table(spark, sf_dir, "documents"))
+
+
+def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every document, learnt from the labelled ones."""
+    return quality.quality_report(table(spark, sf_dir, "documents"),
+                                  table(spark, sf_dir, "labels"))
