@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from innkeep.llm import (
-    bpe, fingerprints, near_duplicates, packing, personal_data, quality, repeats, token_counts,
+    bpe, fingerprints, near_duplicates, neighbours, packing, personal_data, quality, repeats,
+    token_counts,
 )
 
 
@@ -62,3 +64,8 @@ def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality of every document, learnt from the labelled ones."""
     return quality.quality_report(table(spark, sf_dir, "documents"),
                                   table(spark, sf_dir, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 vectors nearest to every twentieth one."""
+    return neighbours.nearest(table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)
