@@ -7,6 +7,11 @@ windows have the same anchor, and neighbouring windows mostly share one, so a do
 anchor for a dozen words. Occurrences are joined on their anchors, each with the windows around it,
 which extends a match to the left and right up to where the texts differ. Overlapping repeated
 windows then form the maximal repeats.
+
+A very common passage would bring all its occurrences to one task. Frequent anchors are therefore
+found on a sample first; their windows are compared where the documents are read, and only one
+occurrence of each is sent on, to a place of its own. The sample decides how rows travel, not what
+is found.
 """
 
 from __future__ import annotations
@@ -15,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +32,8 @@ ANCHOR_WORDS = 8
 #: Occurrences of one anchor that a task compares at once; what is left open between such parts
 #: is settled by a join on the windows themselves.
 PART_ROWS = 100_000
+#: Share of documents in the sample, and how many of its anchors count as frequent at most.
+SAMPLE, FREQUENT = 0.02, 2000
 
 
 def anchors(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -45,6 +53,33 @@ def binary(values: np.ndarray, counts: np.ndarray) -> pa.Array:
         None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(values))])
 
 
+def spread(anchor: np.ndarray, key: np.ndarray, start: np.ndarray, counts: np.ndarray,
+           seen: np.ndarray, frequent: np.ndarray, window: int) -> pa.RecordBatch:
+    """Rows to send for some documents' anchors.
+
+    Rows of frequent anchors are cut into windows. One occurrence of each goes on under its own
+    hash; those that repeat here already are also listed as settled, without ``windows``.
+    """
+    row = np.repeat(np.arange(len(anchor)), counts)
+    often = np.isin(anchor, frequent)
+    cut = np.flatnonzero(often[row])
+    place = start[row[cut]] + cut - (np.cumsum(counts) - counts)[row[cut]]
+    full = mixed(anchor[row[cut]].view(np.uint64) + seen[cut])
+    _, first, which, times = np.unique(full, return_index=True, return_inverse=True,
+                                       return_counts=True)
+    again = np.flatnonzero(times[which] > 1)
+    apart = mixed(key[row[cut[again]]].view(np.uint64) + place[again].astype(np.uint64))
+    sizes = np.r_[counts[~often], np.ones(len(first), int), np.zeros(len(again), int)]
+    windows = binary(np.r_[seen[~often[row]], seen[cut[first]]], sizes)
+    none = pa.array(np.arange(len(sizes)) >= len(sizes) - len(again))
+    begin = np.r_[start[~often], place[first], place[again]].astype(np.int32)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.r_[anchor[~often], full[first].view(np.int64), apart.view(np.int64)]),
+         pa.array(np.r_[key[~often], key[row[cut[first]]], key[row[cut[again]]]]),
+         pa.array(begin), pc.if_else(none, pa.scalar(None, pa.binary()), windows)],
+        ["anchor", "key", "start", "windows"])
+
+
 def settle(batch: pa.RecordBatch, window: int, parted: set[int]) -> list[np.ndarray]:
     """Spans of repeated windows among the occurrences given, sorted by anchor.
 
@@ -92,10 +127,7 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
                     found.append((seeds.view(np.int64), np.full(len(first), key), first,
                                   np.diff(np.r_[first, len(seen)]), seen))
             if found:
-                seeds, keys, first, counts, seen = map(np.concatenate, zip(*found))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(seeds), pa.array(keys), pa.array(first.astype(np.int32)),
-                     binary(seen, counts)], ["anchor", "key", "start", "windows"])
+                yield spread(*map(np.concatenate, zip(*found)), frequent, window)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -108,6 +140,13 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
                 ["key", "start", "stop", "seen"])
 
         for batch in batches:
+            known = pc.is_null(batch.column(3))
+            if len(done := batch.filter(known)):
+                start = done.column(2)
+                yield pa.RecordBatch.from_arrays(
+                    [done.column(1), start, pc.add(start, pa.scalar(window, pa.int32())),
+                     pa.array(np.zeros(len(done), np.int64))], ["key", "start", "stop", "seen"])
+            batch = batch.filter(pc.invert(known))
             if not len(batch):
                 continue
             seeds = batch.column(0).to_numpy()
@@ -123,8 +162,12 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
         if held:
             yield ready(pa.concat_batches(held))
 
-    seeds = texts.select("key", "text").mapInArrow(
-        seek, "anchor bigint, key bigint, start int, windows binary")
+    columns = "anchor bigint, key bigint, start int, windows binary"
+    frequent = np.zeros(0, np.int64)
+    sample = texts.select("key", "text").sample(SAMPLE, 1).mapInArrow(seek, columns)
+    counted = sample.groupBy("anchor").count().where("count > 9").orderBy(F.desc("count"))
+    frequent = np.array([r[0] for r in counted.limit(FREQUENT).collect()], np.int64)
+    seeds = texts.select("key", "text").mapInArrow(seek, columns)
     found = seeds.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         extend, "key bigint, start int, stop int, seen bigint").checkpoint()
     open_ones = found.where("seen != 0")
