@@ -3,7 +3,7 @@
 ``source_dir`` holds the source tables as ``<table>.parquet``. Reports are
 lazy plans over the warehouse derived from those tables. Jobs that write
 (dimensions, facts, loads, streams, the mirror, the open dataset) use a
-warehouse folder under ``innkeep.warehouse.root`` (default: Spark's
+warehouse folder under ``spark.innkeep.warehouse.root`` (default: Spark's
 ``spark.sql.warehouse.dir``), one per source folder, and return what they
 wrote as it now stands.
 
@@ -20,7 +20,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from innkeep.operators.filters import ReportFilter
-from innkeep.plans import analytics, dashboard, governance, mirror, open_data, profiling, quality
+from innkeep.plans import (
+    analytics, dashboard, dimensions, governance, mirror, open_data, profiling, quality,
+)
 from innkeep.plans import source_reports as src_reports
 from innkeep.plans import warehouse as whmod
 from innkeep.plans import warehouse_reports as wh_reports
@@ -42,15 +44,23 @@ def derived(spark: SparkSession, source_dir: str) -> whmod.DerivedWarehouse:
     return whmod.DerivedWarehouse(sources(spark, source_dir))
 
 
-def _slug(source_dir: str) -> str:
+def _slug(spark: SparkSession, source_dir: str) -> str:
+    """A name for the tables of a folder as they are now; it changes when one of them does."""
     path = os.path.abspath(source_dir) if "://" not in source_dir else source_dir
-    digest = hashlib.sha1(path.encode()).hexdigest()[:10]
+    context, parts = spark.sparkContext, [path]
+    for name in SOURCE_TABLES:
+        target = context._jvm.org.apache.hadoop.fs.Path(f"{path}/{name}.parquet")
+        files = target.getFileSystem(context._jsc.hadoopConfiguration())
+        if files.exists(target):
+            parts.append(f"{name}:{files.getContentSummary(target).getLength()}:"
+                         f"{files.getFileStatus(target).getModificationTime()}")
+    digest = hashlib.sha1("|".join(parts).encode()).hexdigest()[:10]
     return f"{os.path.basename(path.rstrip('/')) or 'source'}-{digest}"
 
 
 def store_for(spark: SparkSession, source_dir: str, area: str = "warehouse") -> TableStore:
     """The persistent store of one area (warehouse, mirror, open data) for a source folder."""
-    root = f"{warehouse_root(spark)}/{_slug(source_dir)}/{area}"
+    root = f"{warehouse_root(spark)}/{_slug(spark, source_dir)}/{area}"
     if area == "mirror":
         return mirror.mirror_store(spark, root)
     return TableStore(spark, root)
@@ -58,7 +68,7 @@ def store_for(spark: SparkSession, source_dir: str, area: str = "warehouse") ->
 
 def fresh_store(spark: SparkSession, source_dir: str, area: str) -> TableStore:
     """A new, empty store for a job that must start from nothing."""
-    root = f"{warehouse_root(spark)}/{_slug(source_dir)}/{area}-{uuid.uuid4().hex[:12]}"
+    root = f"{warehouse_root(spark)}/{_slug(spark, source_dir)}/{area}-{uuid.uuid4().hex[:12]}"
     return TableStore(spark, root)
 
 
@@ -93,7 +103,7 @@ def customer_spend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def avg_room_price(spark: SparkSession, source_dir: str) -> DataFrame:
     s = sources(spark, source_dir)
-    return src_reports.avg_room_price(s.folio, s.folio_line)
+    return src_reports.avg_room_price(s.table("room_type"), s.table("property_rooms"))
 
 
 def payment_method_usage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -155,6 +165,10 @@ def top_property_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh_reports.top_property_trend(derived(spark, source_dir), n=10)
 
 
+def monthly_revenue_by_room_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    return wh_reports.monthly_revenue_by_room_type(derived(spark, source_dir))
+
+
 def revenue_mix_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh_reports.revenue_mix_totals(derived(spark, source_dir))
 
@@ -342,13 +356,12 @@ def run_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fk_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
     s = sources(spark, source_dir)
-    wh = whmod.DerivedWarehouse(s)
-    return quality.fk_integrity(s.folio, s.folio_line, s.hotel, s.guest, wh.dim_product)
+    return quality.fk_integrity(s.folio, s.folio_line, s.hotel, s.guest, dimensions.product_rows(s.folio_line))
 
 
 def null_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = derived(spark, source_dir)
-    return quality.null_completeness(wh.dim_customer, wh.fact_revenue, wh.fact_payroll)
+    return quality.null_completeness(dimensions.customer_rows(wh.sources.guest), wh.fact_revenue, wh.fact_payroll)
 
 
 def date_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -361,14 +374,17 @@ def customer_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.customer_overlap(s.guest, s.shopper)
 
 
+def _as_stored(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The source tables with all columns that their files hold, expected or not."""
+    return {t: spark.read.parquet(f"{source_dir}/{t}.parquet") for t in SOURCE_TABLES}
+
+
 def profile_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = sources(spark, source_dir)
-    return profiling.profile_tables({t: s.table(t) for t in SOURCE_TABLES})
+    return profiling.profile_tables(_as_stored(spark, source_dir))
 
 
 def pii_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = sources(spark, source_dir)
-    return profiling.pii_audit(spark, {t: s.table(t) for t in SOURCE_TABLES})
+    return profiling.pii_audit(spark, _as_stored(spark, source_dir))
 
 
 # ------------------------------------------------------------- open dataset

@@ -1,121 +1,47 @@
 """Dense surrogate keys without funnelling a table through one task.
 
 A global ``row_number()`` moves every row into a single partition, and
-``monotonically_increasing_id`` is neither dense nor stable across retries.
-Instead the ordering column is cut into range buckets at approximate
-quantiles (one boundary per bucket of about a million rows), rows are numbered inside
-each bucket in parallel, and each bucket adds the row count of all buckets
-before it. Bucket boundaries and bucket offsets are literals once computed
-(one small value per bucket), so a retried task assigns the same keys.
+``monotonically_increasing_id`` alone leaves gaps. Instead rows are sorted in
+range partitions, each keeps its position there, and a checkpoint fixes both.
+Adding the row counts of the partitions before it makes the position global.
+The driver holds one number per partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Bytes of a string that feed its numeric sort projection; seven bytes fit a
-# positive long.
-_PREFIX_BYTES = 7
+from innkeep.session import checkpoint_dir
 
-
-def _sort_projection(df: DataFrame, order_col: str) -> Column:
-    """A numeric column whose order never contradicts ``order_col``'s order.
-
-    Numbers and dates project to themselves; strings to the big-endian value
-    of their first UTF-8 bytes, which preserves code-point order.
-    """
-    dtype = df.schema[order_col].dataType
-    c = F.col(order_col)
-    if isinstance(dtype, (T.IntegralType, T.DecimalType, T.FloatType, T.DoubleType)):
-        return c.cast("double") if isinstance(dtype, T.DecimalType) else c
-    if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
-        return c.cast("long") if not isinstance(dtype, T.DateType) else F.unix_date(c).cast("long")
-    prefix = F.substring(F.encode(c, "UTF-8"), 1, _PREFIX_BYTES)
-    hex_digits = F.rpad(F.hex(prefix), 2 * _PREFIX_BYTES, "0")
-    return F.conv(hex_digits, 16, 10).cast("long")
-
-
-def _bucket_of(value: Column, bounds: list) -> Column:
-    """Index of the first bound >= value, as a balanced tree of comparisons."""
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(value <= F.lit(bounds[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    return build(0, len(bounds))
-
-
-def dense_keys(df: DataFrame, order_col: str, key_col: str, offset: int = 0,
-               rows_per_bucket: int = 1_000_000) -> DataFrame:
-    """Add ``key_col`` = ``offset`` + rank of ``order_col`` ascending, from 1, without gaps.
-
-    ``order_col`` must be unique in ``df``. The number of range buckets grows
-    with the row count so that a bucket holds about ``rows_per_bucket`` rows;
-    a table of at most that size is numbered in one bucket after a single
-    counting pass. The driver only ever holds one boundary and one offset per
-    bucket.
-    """
-    total = df.count()
-    if total <= rows_per_bucket:
-        bounds, sizes = [], {0: total}
-    else:
-        buckets = -(-total // rows_per_bucket)
-        proj = _sort_projection(df, order_col)
-        fractions = [i / buckets for i in range(1, buckets)]
-        accuracy = max(10_000, 20 * buckets)
-        row = df.agg(F.percentile_approx(proj, fractions, accuracy).alias("q")).first()
-        bounds = sorted(set(v for v in (row["q"] or []) if v is not None))
-    bucket = _bucket_of(_sort_projection(df, order_col), bounds) if bounds else F.lit(0)
-    with_bucket = df.withColumn("_bucket", bucket)
-    if bounds:
-        # One count per bucket: the offsets list grows with the bucket count only.
-        sizes = dict(with_bucket.groupBy("_bucket").count().collect())
-    starts, running = [], 0
-    for b in range(len(bounds) + 1):
-        starts.append(running)
-        running += int(sizes.get(b, 0))
-    before = F.element_at(F.array(*[F.lit(v) for v in starts]), F.col("_bucket") + 1)
-    within = Window.partitionBy("_bucket").orderBy(F.col(order_col).asc())
-    return (
-        with_bucket
-        .withColumn(key_col, (F.lit(offset) + before + F.row_number().over(within)).cast("long"))
-        .drop("_bucket")
-    )
+# monotonically_increasing_id() holds the partition above these bits, the position below.
+_POSITION_BITS = 33
 
 
 def dense_row_numbers(df: DataFrame, order_cols: list[str], key_col: str, offset: int = 0,
                       partitions: int | None = None) -> DataFrame:
     """Add ``key_col`` = ``offset`` + position 1..n in the order of ``order_cols``.
 
-    For any orderable columns, ties allowed (tied rows are interchangeable).
-    Rows are range-partitioned on the full ordering, which balances buckets
-    even when one value of the leading column holds most rows, and the
-    partitioned frame is checkpointed to the cluster's checkpoint folder:
-    from then on every row's bucket is fixed, so counting the buckets and
-    numbering inside them always agree, even after a lost executor.
+    For any orderable columns, nulls first, ties allowed (tied rows are interchangeable).
     """
-    from innkeep.session import checkpoint_dir
-
     spark = df.sparkSession
     checkpoint_dir(spark)
     count = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordering = [F.col(c).asc_nulls_first() for c in order_cols]
-    ranged = (df.repartitionByRange(count, *ordering)
-              .withColumn("_bucket", F.spark_partition_id())
-              .checkpoint(eager=True))
-    # One count per bucket: at most ``count`` numbers reach the driver.
-    sizes = dict(ranged.groupBy("_bucket").count().collect())
-    starts, running = [], 0
-    for b in range(max(sizes.keys(), default=-1) + 1):
+    placed = (df.repartitionByRange(count, *ordering).sortWithinPartitions(*ordering)
+              .withColumn("_place", F.monotonically_increasing_id()).checkpoint())
+    part = F.shiftright("_place", _POSITION_BITS).cast("int")
+    sizes = dict(placed.groupBy(part).count().collect())
+    starts, running = [], offset
+    for i in range(max(sizes, default=0) + 1):
         starts.append(running)
-        running += int(sizes.get(b, 0))
-    if not starts:
-        starts = [0]
-    before = F.element_at(F.array(*[F.lit(v) for v in starts]), F.col("_bucket") + 1)
-    within = Window.partitionBy("_bucket").orderBy(*ordering)
-    return (ranged
-            .withColumn(key_col, (F.lit(offset) + before + F.row_number().over(within)).cast("long"))
-            .drop("_bucket"))
+        running += sizes.get(i, 0)
+    position = F.col("_place").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    before = F.element_at(F.array(*map(F.lit, starts)), part + 1)
+    return placed.withColumn(key_col, (before + position + 1).cast("long")).drop("_place")
+
+
+def dense_keys(df: DataFrame, order_col: str, key_col: str, offset: int = 0,
+               partitions: int | None = None) -> DataFrame:
+    """Number a table by one unique column."""
+    return dense_row_numbers(df, [order_col], key_col, offset, partitions)

@@ -38,7 +38,7 @@ def top_groups(df: DataFrame, group_cols: Sequence[str], totals: DataFrame, orde
     """Keep every row of ``df`` whose group is among the ``n`` best of ``totals``.
 
     ``totals`` holds one row per group. The chosen keys are at most ``n`` rows,
-    so they are broadcast back into a semi-join.
+    so Spark joins them back as it sees fit.
     """
     chosen = top_n(totals, order, n).select(*group_cols)
-    return df.join(F.broadcast(chosen), list(group_cols), "left_semi")
+    return df.join(chosen, list(group_cols), "left_semi")

@@ -176,6 +176,9 @@ def fuzzy_customer_match(guest: DataFrame, shopper: DataFrame, max_distance: int
     only near-identical names ever meet: there is no all-pairs comparison
     inside a state.
     """
+    if max_distance not in (0, 1):
+        raise ValueError("names further apart than one edit share no variant; use 0 or 1")
+
     def people(df: DataFrame, who: str) -> DataFrame:
         return (df.select(normalise("first_name").alias("first_name"), normalise("last_name").alias("last_name"),
                           normalise("state").alias("state"))

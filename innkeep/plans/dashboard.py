@@ -61,7 +61,7 @@ class KeyRange:
 def revenue_key_bounds(wh, calendar_start=CALENDAR_START, calendar_end=CALENDAR_END) -> DataFrame:
     """One row: smallest and largest revenue date key inside the calendar."""
     lo, hi = to_key(calendar_start), to_key(calendar_end)
-    facts = wh.fact_revenue.where(F.col("date_key").between(lo, hi))
+    facts = wh.revenue_dates().where(F.col("date_key").between(lo, hi))
     return facts.agg(F.min("date_key").alias("first_key"), F.max("date_key").alias("last_key"))
 
 
@@ -116,15 +116,24 @@ def kpi_checkins(wh, f: ReportFilter = ReportFilter()) -> DataFrame:
 
 
 def kpi_yoy_revenue(wh, f: ReportFilter = ReportFilter()) -> DataFrame:
-    """Revenue of the end date's year against the year before, both clipped to the range."""
-    r = resolve_range(wh, f)
-    current = F.floor(r.end / 10000).cast("int")
-    rows = r.revenue(wh.fact_revenue).withColumn("_yr", key_year("date_key"))
-    agg = rows.agg(
-        total(F.when(F.col("_yr") == current, F.col("line_total"))).alias("current_revenue"),
-        total(F.when(F.col("_yr") == current - 1, F.col("line_total"))).alias("prior_revenue"))
+    """Revenue of the end date's year against the year before, both clipped to the range.
+
+    Revenue is summed once per year; without an end date the last of these years counts.
+    """
+    start = f.start_key if f.start_key is not None else to_key(CALENDAR_START)
+    end = f.end_key if f.end_key is not None else to_key(CALENDAR_END)
+    years = (wh.fact_revenue.where(F.col("date_key").between(start, end))
+             .groupBy(key_year("date_key").alias("_yr")).agg(total("line_total").alias("revenue")))
+    current = F.lit(f.end_key // 10000) if f.end_key is not None else F.max("_yr")
+    # One entry for each year of the calendar.
+    found = years.agg(current.cast("int").alias("current_year"), F.map_from_entries(
+        F.collect_list(F.struct("_yr", "revenue"))).alias("_of"))
+    none = F.lit(0).cast(TOTAL)
+    agg = found.select(
+        "current_year", F.coalesce(F.col("_of")[F.col("current_year")], none).alias("current_revenue"),
+        F.coalesce(F.col("_of")[F.col("current_year") - 1], none).alias("prior_revenue"))
     return agg.select(
-        current.alias("current_year"), "current_revenue", "prior_revenue",
+        "current_year", "current_revenue", "prior_revenue",
         (F.col("current_revenue") - F.col("prior_revenue")).cast(TOTAL).alias("difference"),
         pct(F.col("current_revenue") - F.col("prior_revenue"), "prior_revenue").alias("pct_change"))
 

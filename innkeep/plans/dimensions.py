@@ -57,14 +57,6 @@ def dim_date(spark: SparkSession, start: dt.date | str = CALENDAR_START,
     )
 
 
-def dim_date_extend(spark: SparkSession, existing: DataFrame, end: dt.date | str) -> DataFrame:
-    """Calendar days after the current last day, up to ``end``."""
-    last = existing.agg(F.max("full_date")).first()[0]
-    if last is None:
-        return dim_date(spark, CALENDAR_START, end)
-    return dim_date(spark, last + dt.timedelta(days=1), end)
-
-
 def _key_offset(existing: DataFrame | None, key_col: str, known: int | None = None) -> int:
     """The largest surrogate key so far: given by the caller when known, else scanned."""
     if known is not None:
@@ -94,21 +86,31 @@ def dim_property(hotel: DataFrame, existing: DataFrame | None = None,
     return keyed.select(*DIM_PROPERTY_COLUMNS)
 
 
+def customer_rows(guest: DataFrame) -> DataFrame:
+    """Guests as the dimension holds them, not numbered."""
+    return guest.select(F.col("id").alias("customer_id"), "first_name", "last_name", "email", "city",
+                        "state", "zip")
+
+
 def dim_customer(guest: DataFrame, existing: DataFrame | None = None,
                  since_id: int | None = None, key_offset: int | None = None) -> DataFrame:
     """Guests keyed by id order, without phone or street address."""
-    rows = guest.select(F.col("id").alias("customer_id"), "first_name", "last_name", "email", "city",
-                        "state", "zip")
+    rows = customer_rows(guest)
     rows = _new_only(rows, "customer_id", existing, "customer_id", since_id)
     offset = _key_offset(existing, "customer_key", key_offset)
     keyed = dense_keys(rows, "customer_id", "customer_key", offset)
     return keyed.select(*DIM_CUSTOMER_COLUMNS)
 
 
+def product_rows(folio_line: DataFrame) -> DataFrame:
+    """Distinct bill-line descriptions, not numbered."""
+    return folio_line.select("description").where(F.col("description").isNotNull()).distinct()
+
+
 def dim_product(folio_line: DataFrame, existing: DataFrame | None = None,
                 key_offset: int | None = None) -> DataFrame:
     """Distinct bill-line descriptions, compared exactly, keyed in code-point order."""
-    rows = folio_line.select("description").where(F.col("description").isNotNull()).distinct()
+    rows = product_rows(folio_line)
     rows = _new_only(rows, "description", existing, "description", None)
     offset = _key_offset(existing, "product_key", key_offset)
     keyed = dense_keys(rows, "description", "product_key", offset)

@@ -49,6 +49,16 @@ def _since(df: DataFrame, col: str, since: dt.datetime | dt.date | None,
     return df
 
 
+def revenue_bills(folio: DataFrame, hotel: DataFrame, guest: DataFrame) -> DataFrame:
+    """Bills that name a known hotel and a known guest."""
+    bills = folio.select(
+        F.col("id").alias("transaction_id"), "transaction_date",
+        F.col("hotel_id").alias("property_id"), "customer_id", "payment_method")
+    return (bills
+            .join(_ids(hotel, "id", "property_id"), "property_id", "left_semi")
+            .join(_ids(guest, "id", "customer_id"), "customer_id", "left_semi"))
+
+
 def fact_revenue(folio: DataFrame, folio_line: DataFrame, hotel: DataFrame, guest: DataFrame,
                  since: dt.datetime | None = None, until: dt.datetime | None = None,
                  with_source_ts: bool = False) -> DataFrame:
@@ -59,12 +69,7 @@ def fact_revenue(folio: DataFrame, folio_line: DataFrame, hotel: DataFrame, gues
     line shuffle carries no row that would be dropped afterwards.
     ``with_source_ts`` keeps the bill timestamp as ``transaction_ts``.
     """
-    bills = _since(folio, "transaction_date", since, until).select(
-        F.col("id").alias("transaction_id"), "transaction_date",
-        F.col("hotel_id").alias("property_id"), "customer_id", "payment_method")
-    bills = (bills
-             .join(_ids(hotel, "id", "property_id"), "property_id", "left_semi")
-             .join(_ids(guest, "id", "customer_id"), "customer_id", "left_semi"))
+    bills = revenue_bills(_since(folio, "transaction_date", since, until), hotel, guest)
     lines = folio_line.select(F.col("id").alias("line_id"), "transaction_id", "description",
                               "amount_per", "quantity")
     extra = [F.col("transaction_date").alias("transaction_ts")] if with_source_ts else []
@@ -161,14 +166,35 @@ def product_by_name(gift_product: DataFrame) -> DataFrame:
             .agg(F.max("id").alias("product_id")))
 
 
+def new_orders(gift_order: DataFrame, since: dt.datetime | None, until: dt.datetime | None,
+               loaded: DataFrame | None) -> DataFrame:
+    """Unique orders dated in (since, until] whose id is not among the ``loaded`` ones.
+
+    All copies of an order are weighed before its date counts. Without an upper bound, orders that
+    have no timestamp are new until they are loaded.
+    """
+    def dated(df: DataFrame) -> DataFrame:
+        if until is None and since is not None:
+            return df.where((F.col("timestamp") > F.lit(since)) | F.col("timestamp").isNull())
+        return _since(df, "timestamp", since, until)
+
+    if since is not None or until is not None or loaded is not None:
+        ids = dated(gift_order).select("id")
+        if loaded is not None:
+            ids = ids.join(loaded, "id", "left_anti")
+        gift_order = gift_order.join(ids, "id", "left_semi")
+    return dated(unique_orders(gift_order))
+
+
 def placed_orders(gift_order: DataFrame, gift_shop: DataFrame, hotel: DataFrame,
-                  since: dt.datetime | None = None, until: dt.datetime | None = None) -> DataFrame:
+                  since: dt.datetime | None = None, until: dt.datetime | None = None,
+                  loaded: DataFrame | None = None) -> DataFrame:
     """Unique orders with their shop and property resolved and an order-level reason.
 
     ``reason`` is null for an order that can be loaded, else ``no_timestamp``,
     ``unknown_shop`` or ``unplaced_shop``, tested in that order.
     """
-    orders = unique_orders(_since(gift_order, "timestamp", since, until))
+    orders = new_orders(gift_order, since, until, loaded)
     shops = gift_shop.select(F.col("id").alias("store_id"), F.col("located_at").alias("_located_at"),
                              F.lit(True).alias("_shop_found"))
     hotels = _ids(hotel, "id", "_located_at").withColumn("_hotel_found", F.lit(True))
@@ -187,12 +213,13 @@ def _order_lines(orders: DataFrame) -> DataFrame:
 
 def fact_gift_shop_sales(gift_order: DataFrame, gift_shop: DataFrame, gift_product: DataFrame,
                          hotel: DataFrame, since: dt.datetime | None = None,
-                         until: dt.datetime | None = None, with_source_ts: bool = False) -> DataFrame:
+                         until: dt.datetime | None = None, with_source_ts: bool = False,
+                         loaded: DataFrame | None = None) -> DataFrame:
     """One row per line item of a placed order whose description names a product exactly.
 
     ``with_source_ts`` keeps the order timestamp as ``order_ts``.
     """
-    orders = placed_orders(gift_order, gift_shop, hotel, since, until).where(F.col("reason").isNull())
+    orders = placed_orders(gift_order, gift_shop, hotel, since, until, loaded).where(F.col("reason").isNull())
     lines = _order_lines(orders).withColumn("description", F.col("item.description"))
     sold = lines.join(product_by_name(gift_product), "description")
     sale_amount = to_cents("item.amount_per", default=0)
@@ -215,12 +242,13 @@ def fact_gift_shop_sales(gift_order: DataFrame, gift_shop: DataFrame, gift_produ
 
 def gift_rejects(gift_order: DataFrame, gift_shop: DataFrame, gift_product: DataFrame,
                  hotel: DataFrame, since: dt.datetime | None = None,
-                 until: dt.datetime | None = None, with_source_ts: bool = False) -> DataFrame:
+                 until: dt.datetime | None = None, with_source_ts: bool = False,
+                 loaded: DataFrame | None = None) -> DataFrame:
     """Orders that cannot load (once each, no line number) and lines naming no product.
 
     ``with_source_ts`` keeps the order timestamp as ``order_ts``.
     """
-    orders = placed_orders(gift_order, gift_shop, hotel, since, until)
+    orders = placed_orders(gift_order, gift_shop, hotel, since, until, loaded)
     ts = [F.col("timestamp").alias("order_ts")] if with_source_ts else []
     order_rejects = orders.where(F.col("reason").isNotNull()).select(
         F.col("id").alias("transaction_id"), F.lit(None).cast("int").alias("line_no"), "reason", *ts)

@@ -77,7 +77,7 @@ def governed_run(sources: Sources, store: TableStore, mode: str = "full") -> Dat
         else:
             whmod.incremental_load(sources, store, run_id=run_id)
     except Exception as exc:
-        status, notes, error = "Failure", f"{type(exc).__name__}: {exc}"[:2000], exc
+        status, notes, error = "Failure", f"{type(exc).__name__}: {exc}", exc
     end = _now()
     duration = time.monotonic() - clock
     processed, rejected = _written_by(store, run_id)

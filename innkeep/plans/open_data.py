@@ -28,7 +28,7 @@ class PublishRefused(RuntimeError):
 
 def open_properties(wh) -> DataFrame:
     """Hotels whose id is the location of at least one shop, without contact details."""
-    locations = wh.dim_shop.select(F.col("located_at").alias("property_id")).where(
+    locations = wh.shop_locations().select(F.col("located_at").alias("property_id")).where(
         F.col("property_id").isNotNull())
     return (wh.properties().join(locations, "property_id", "left_semi")
             .select("property_id", "name", "city", "state", "zip"))
@@ -36,7 +36,7 @@ def open_properties(wh) -> DataFrame:
 
 def open_products(wh) -> DataFrame:
     """Every gift product as the dimension holds it."""
-    return wh.dim_gift_product.select("product_id", "name", "price", "category")
+    return wh.gift_products().select("product_id", "name", "price", "category")
 
 
 def _open_lines(wh) -> DataFrame:

@@ -125,39 +125,20 @@ FROM folio GROUP BY payment_method
 """
 
 
-def room_listings(folio: DataFrame, folio_line: DataFrame) -> DataFrame:
-    """Room prices each property lists, recovered from room-night bill lines.
+def avg_room_price(room_type: DataFrame, property_rooms: DataFrame) -> DataFrame:
+    """Mean listed price per room type, each listing counted once whatever its number of rooms.
 
-    A listing is one (property, room type, nightly price); how many nights
-    were sold at it does not matter.
+    Types with the same description are one.
     """
-    rooms = (folio_line.where(F.col("description").startswith(ROOM_NIGHT_PREFIX))
-             .select("transaction_id",
-                     F.substring("description", len(ROOM_NIGHT_PREFIX) + 1, 1000).alias("room_type"),
-                     F.col("amount_per").alias("price")))
-    bills = folio.select(F.col("id").alias("transaction_id"), F.col("hotel_id").alias("property_id"))
-    return rooms.join(bills, "transaction_id").select("property_id", "room_type", "price").distinct()
-
-
-def avg_room_price(folio: DataFrame, folio_line: DataFrame) -> DataFrame:
-    """Mean listed nightly price per room type, not weighted by rooms or nights sold."""
-    return (room_listings(folio, folio_line)
+    return (property_rooms.join(room_type.select(F.col("id").alias("room_type_id"), F.col(
+                "description").alias("room_type")), "room_type_id")
             .groupBy("room_type")
-            .agg(F.count(F.lit(1)).alias("listings"),
-                 F.countDistinct("property_id").alias("properties"),
-                 (F.sum("price").cast("double") / F.count(F.lit(1))).alias("average_price"))
+            .agg((F.sum("price").cast("double") / F.count(F.lit(1))).alias("average_price"))
             .orderBy(F.col("average_price").desc(), "room_type"))
 
 
 AVG_ROOM_PRICE_SQL = """
-WITH listings AS (
-  SELECT DISTINCT f.hotel_id AS property_id, substr(l.description, 14) AS room_type,
-         l.amount_per AS price
-  FROM folio_line l JOIN folio f ON f.id = l.transaction_id
-  WHERE starts_with(l.description, 'Room Night - ')
-)
-SELECT room_type, CAST(COUNT(*) AS BIGINT) AS listings,
-       CAST(COUNT(DISTINCT property_id) AS BIGINT) AS properties,
-       CAST(SUM(price) AS DOUBLE) / COUNT(*) AS average_price
-FROM listings GROUP BY room_type
+SELECT t.description AS room_type, CAST(SUM(p.price) AS DOUBLE) / COUNT(*) AS average_price
+FROM property_rooms p JOIN room_type t ON t.id = p.room_type_id
+GROUP BY t.description
 """

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from innkeep.functions.dates import CALENDAR_END, CALENDAR_START, key_to_date
+from innkeep.functions.dates import CALENDAR_END, CALENDAR_START, date_key, key_to_date
 from innkeep.plans import dimensions as dims
 from innkeep.plans import facts
 from innkeep.sources.store import TableStore
@@ -37,7 +37,8 @@ GIFT_REJECTS = "gift_rejects"
 # keys inside each file, so date and property filters skip most files.
 MONTH_PARTITIONED = ("fact_revenue", "fact_checkin", "fact_gift_shop_sales", "fact_payroll")
 MONTH_COLUMN = "date_month"
-FACT_SORT = ["date_key", "property_id"]
+# The month comes first: a partitioned write keeps an order that starts with its partition.
+FACT_SORT = ["date_month", "date_key", "property_id"]
 
 # (source table, warehouse table) pairs tracked by the load state.
 LOAD_PAIRS = (
@@ -71,7 +72,6 @@ DIMENSION_IDS = {
 MARK_COLUMNS = {
     "fact_revenue": "transaction_ts",
     "fact_gift_shop_sales": "order_ts",
-    GIFT_REJECTS: "order_ts",
 }
 
 
@@ -116,8 +116,19 @@ class DerivedWarehouse:
         return self.sources.hotel.select(F.col("id").alias("property_id"), "name", "city", "state", "zip")
 
     def gift_products(self) -> DataFrame:
-        """Gift product id with its category as the dimension holds it."""
-        return dims.gift_product_rows(self.sources.gift_product).select("product_id", "category")
+        """Gift products as the dimension holds them, not numbered."""
+        return dims.gift_product_rows(self.sources.gift_product)
+
+    def shop_locations(self) -> DataFrame:
+        """The hotel that each shop names as its place."""
+        return self.sources.gift_shop.select("located_at")
+
+    def revenue_dates(self) -> DataFrame:
+        """Date keys of all bills with revenue lines; bills are not multiplied by their lines."""
+        s = self.sources
+        return facts.revenue_bills(s.folio, s.hotel, s.guest).join(
+            s.folio_line.select("transaction_id"), "transaction_id", "left_semi").select(
+            date_key("transaction_date").alias("date_key"))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in WAREHOUSE_TABLES or name == GIFT_REJECTS:
@@ -142,7 +153,13 @@ class StoredWarehouse:
         return self.table("dim_property").select("property_id", "name", "city", "state", "zip")
 
     def gift_products(self) -> DataFrame:
-        return self.table("dim_gift_product").select("product_id", "category")
+        return self.table("dim_gift_product").select("product_id", "name", "price", "category")
+
+    def shop_locations(self) -> DataFrame:
+        return self.table("dim_shop").select("located_at")
+
+    def revenue_dates(self) -> DataFrame:
+        return self.table("fact_revenue").select("date_key")
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in WAREHOUSE_TABLES or name == GIFT_REJECTS:
@@ -155,46 +172,33 @@ def month_partitioned(df: DataFrame) -> DataFrame:
     return df.withColumn(MONTH_COLUMN, F.floor(F.col("date_key") / 100).cast("int"))
 
 
-# Identity columns of each dated fact; their hash spreads one month over
-# several writer tasks.
-FACT_IDENTITY = {
-    "fact_revenue": ["line_id"],
-    "fact_checkin": ["event_id"],
-    "fact_gift_shop_sales": ["transaction_id", "line_no"],
-    "fact_payroll": ["payroll_id"],
-}
-
-
-def clustered(df: DataFrame, identity: list[str], files_per_month: int | None = None) -> DataFrame:
-    """Shuffle a dated fact by (month, hash of its identity) before a partitioned write.
+def clustered(df: DataFrame) -> DataFrame:
+    """Bring the rows of a month together before a partitioned write.
 
-    Each writer task then holds a slice of one or a few months, so a month
-    becomes a handful of large files instead of one small file per input
-    task, and even a month holding a third of all rows is spread over
-    ``files_per_month`` tasks. Hash partitioning needs no sampling pass over
-    the input, unlike range partitioning.
+    Spark sizes the writer tasks from the measured data: a large month is split over several,
+    small months share one.
     """
-    spark = df.sparkSession
-    if files_per_month is None:
-        files_per_month = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 8)
-    salt = F.pmod(F.xxhash64(*identity), F.lit(files_per_month))
-    return df.repartition(F.col(MONTH_COLUMN), salt)
+    return df.hint("rebalance", F.col(MONTH_COLUMN))
 
 
 # ---------------------------------------------------------------- full refresh
 
-def _stored_fact(name: str, sources: Sources, since=None, until=None) -> DataFrame:
-    """A fact as stored: its columns plus the source timestamp used for marks."""
+def _stored_fact(name: str, sources: Sources, since=None, until=None,
+                 loaded: DataFrame | None = None) -> DataFrame:
+    """A fact as stored: its columns plus the source timestamp used for marks.
+
+    ``loaded`` holds the ids of gift orders that are dealt with already.
+    """
     s = sources
     if name == "fact_revenue":
         return facts.fact_revenue(s.folio, s.folio_line, s.hotel, s.guest, since, until,
                                   with_source_ts=True)
     if name == "fact_gift_shop_sales":
         return facts.fact_gift_shop_sales(s.gift_order, s.gift_shop, s.gift_product, s.hotel,
-                                          since, until, with_source_ts=True)
+                                          since, until, with_source_ts=True, loaded=loaded)
     if name == GIFT_REJECTS:
         return facts.gift_rejects(s.gift_order, s.gift_shop, s.gift_product, s.hotel, since, until,
-                                  with_source_ts=True)
+                                  with_source_ts=True, loaded=loaded)
     if name == "fact_checkin":
         return facts.fact_checkin(s.stay_event, s.hotel, s.guest, since, until)
     if name == "fact_payroll":
@@ -220,7 +224,7 @@ def _write(store: TableStore, name: str, df: DataFrame, action: str, run_id: int
     marks = _mark_spec(name)
     prepared = df
     if name in MONTH_PARTITIONED:
-        prepared = clustered(month_partitioned(prepared), FACT_IDENTITY[name])
+        prepared = clustered(month_partitioned(prepared))
         # Months are few, so the set of months written is a small observed value.
         batch = store.write_batch(name, prepared, partition_by=[MONTH_COLUMN], sort_by=FACT_SORT,
                                   marks=marks, metrics={"months": F.size(F.collect_set(MONTH_COLUMN))})
@@ -256,7 +260,6 @@ def full_refresh(sources: Sources, store: TableStore, calendar_start=CALENDAR_ST
     for e in entries:
         if e["table_name"] == GIFT_REJECTS:
             e["source_table"] = None
-    _merge_gift_marks(entries)
     store.commit(entries)
     return counts_frame(spark, [(e["table_name"], e["rows"]) for e in entries
                                 if e["table_name"] in WAREHOUSE_TABLES])
@@ -272,17 +275,6 @@ def run_concurrently(tasks: list, workers: int = 8) -> list:
         return list(pool.map(lambda task: task(), tasks))
 
 
-def _merge_gift_marks(entries: list[dict]) -> None:
-    """The gift mark covers rejected lines too, so a rerun never re-rejects them."""
-    gift = next((e for e in entries if e["table_name"] == "fact_gift_shop_sales"), None)
-    rej = next((e for e in entries if e["table_name"] == GIFT_REJECTS), None)
-    if gift is None or rej is None:
-        return
-    values = [v for v in (gift.get("max_date"), rej.get("max_date")) if v is not None]
-    gift["max_date"] = max(values) if values else None
-    rej["max_date"] = None
-
-
 COUNT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("row_count", T.LongType()),
@@ -363,6 +355,14 @@ def load_state(store: TableStore) -> DataFrame:
     return store.spark.createDataFrame(rows, LOAD_STATE_SCHEMA)
 
 
+def gift_order_ids(store: TableStore, *tables: str) -> DataFrame | None:
+    """Ids of the gift orders that stored tables hold; None before the first load."""
+    parts = [store.read(t).select(F.col("transaction_id").alias("id")) for t in tables if store.has(t)]
+    if not parts:
+        return None
+    return parts[0] if len(parts) == 1 else parts[0].union(parts[1])
+
+
 def incremental_load(sources: Sources, store: TableStore, run_id: int | None = None,
                      calendar_end=CALENDAR_END) -> DataFrame:
     """Append only source rows past the stored marks; dimensions first, then facts.
@@ -434,11 +434,13 @@ def incremental_load(sources: Sources, store: TableStore, run_id: int | None = N
 
     def load_gift() -> list[dict]:
         gift_mark = since_date("fact_gift_shop_sales")
+        loaded = gift_order_ids(store, "fact_gift_shop_sales", GIFT_REJECTS)
         gift = _write(store, "fact_gift_shop_sales",
-                      _stored_fact("fact_gift_shop_sales", s, since=gift_mark), "append", run_id)
-        rej = _write(store, GIFT_REJECTS, _stored_fact(GIFT_REJECTS, s, since=gift_mark), "append", run_id)
+                      _stored_fact("fact_gift_shop_sales", s, since=gift_mark, loaded=loaded),
+                      "append", run_id)
+        rej = _write(store, GIFT_REJECTS, _stored_fact(GIFT_REJECTS, s, since=gift_mark, loaded=loaded),
+                     "append", run_id)
         rej["source_table"] = None
-        _merge_gift_marks([gift, rej])
         return [gift, rej]
 
     def load_pairs() -> dict:
@@ -484,7 +486,6 @@ def rebuild_table(sources: Sources, store: TableStore, name: str, run_id: int |
                       "replace", run_id)
         rej = _write(store, GIFT_REJECTS, _stored_fact(GIFT_REJECTS, sources), "replace", run_id)
         rej["source_table"] = None
-        _merge_gift_marks([gift, rej])
         store.commit([gift, rej])
     elif name in MONTH_PARTITIONED:
         store.commit([_write(store, name, _stored_fact(name, sources), "replace", run_id)])
@@ -505,7 +506,6 @@ def cluster_fact_tables(sources: Sources, store: TableStore, run_id: int | None
     for e in entries:
         if e["table_name"] == GIFT_REJECTS:
             e["source_table"] = None
-    _merge_gift_marks(entries)
     store.commit(entries)
     parts = [(e["table_name"], int(e["rows"]), int(e.get("months") or 0)) for e in entries
              if e["table_name"] in MONTH_PARTITIONED]
@@ -540,7 +540,9 @@ def late_row_catchup(sources: Sources, store: TableStore, lookback_days: int = 7
             since, until = low.date() - dt.timedelta(days=1), mark.date()
         else:
             since, until = low - dt.timedelta(microseconds=1), mark
-        late = _stored_fact(name, sources, since=since, until=until)
+        # Copies of an order may carry other dates, so orders are compared with all loaded ones.
+        loaded = gift_order_ids(store, name) if name == "fact_gift_shop_sales" else None
+        late = _stored_fact(name, sources, since=since, until=until, loaded=loaded)
         lo_key = low.year * 10000 + low.month * 100 + low.day
         existing = (stored.table(name)
                     .where((F.col(MONTH_COLUMN) >= lo_key // 100) & (F.col("date_key") >= lo_key))

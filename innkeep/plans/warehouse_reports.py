@@ -19,6 +19,7 @@ from innkeep.plans.facts import (
     FACT_CHECKIN_SQL, FACT_GIFT_SHOP_SALES_SQL, FACT_PAYROLL_SQL, FACT_PROPERTY_AMENITY_SQL,
     FACT_REVENUE_SQL,
 )
+from innkeep.plans.source_reports import ROOM_NIGHT_PREFIX
 
 # The warehouse facts as DuckDB common table expressions, for reference SQL.
 WAREHOUSE_FACTS_SQL = (
@@ -194,3 +195,22 @@ SELECT hotel_revenue, gift_revenue,
             ELSE CAST(gift_revenue AS DOUBLE) / CAST(hotel_revenue AS DOUBLE) * 100 END AS gift_pct
 FROM t
 """
+
+
+def monthly_revenue_by_room_type(wh) -> DataFrame:
+    """Room nights sold and their revenue per room type and month."""
+    rooms = wh.fact_revenue.where(F.col("description").startswith(ROOM_NIGHT_PREFIX))
+    return (rooms.groupBy(F.expr(f"substring(description, {len(ROOM_NIGHT_PREFIX) + 1})").alias("room_type"),
+                          F.floor(F.col("date_key") / 10000).cast("int").alias("yr"),
+                          (F.floor(F.col("date_key") / 100) % 100).cast("int").alias("mo"))
+            .agg(F.sum("quantity").alias("nights"), F.sum("line_total").cast("decimal(38,2)").alias("revenue"))
+            .orderBy("room_type", "yr", "mo"))
+
+
+MONTHLY_REVENUE_BY_ROOM_TYPE_SQL = "WITH f AS (" + FACT_REVENUE_SQL + """)
+SELECT substr(description, 14) AS room_type, CAST(date_key // 10000 AS INT) AS yr,
+       CAST(date_key // 100 % 100 AS INT) AS mo, CAST(SUM(quantity) AS BIGINT) AS nights,
+       CAST(SUM(line_total) AS DECIMAL(38,2)) AS revenue
+FROM f WHERE starts_with(description, 'Room Night - ') GROUP BY ALL
+"""
+

@@ -69,13 +69,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def warehouse_root(spark: SparkSession) -> str:
     """Root folder for warehouse tables written by the job entry points.
 
-    ``innkeep.warehouse.root`` wins; otherwise Spark's own
+    ``spark.innkeep.warehouse.root`` wins; otherwise Spark's own
     ``spark.sql.warehouse.dir`` is used.
     """
-    root = spark.conf.get("innkeep.warehouse.root", None)
+    root = spark.conf.get("spark.innkeep.warehouse.root", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
         root = root.rstrip("/") + "/innkeep"
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return root

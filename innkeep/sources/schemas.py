@@ -73,6 +73,12 @@ SHOPPER = _struct(
     ("signup_ts", TS),
 )
 
+ROOM_TYPE = _struct(("id", LONG), ("code", STR), ("description", STR))
+PROPERTY_ROOMS = _struct(
+    ("id", LONG), ("property_id", LONG), ("room_type_id", LONG), ("count", INT), ("price", MONEY),
+    ("resort_fee", MONEY),
+)
+
 # The relational hotel-system extracts, in load order.
 RELATIONAL_TABLES = (
     "hotel", "guest", "stay_event", "folio", "folio_line", "staff", "paycheck", "hotel_amenity",
@@ -80,6 +86,8 @@ RELATIONAL_TABLES = (
 # The gift-shop document exports.
 DOCUMENT_TABLES = ("gift_shop", "gift_product", "gift_order", "shopper")
 SOURCE_TABLES = RELATIONAL_TABLES + DOCUMENT_TABLES
+# The room inventory, which no load moves.
+INVENTORY_TABLES = ("room_type", "property_rooms")
 
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "hotel": HOTEL,
@@ -94,6 +102,8 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "gift_product": GIFT_PRODUCT,
     "gift_order": GIFT_ORDER,
     "shopper": SHOPPER,
+    "room_type": ROOM_TYPE,
+    "property_rooms": PROPERTY_ROOMS,
 }
 
 # Column holding each table's activity date, used by profiling and by the

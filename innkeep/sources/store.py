@@ -20,7 +20,6 @@ import json
 import threading
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +41,18 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
+# JSON writers cut timestamps to milliseconds unless told otherwise.
+JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+                "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on whatever file system it names."""
+    context = spark.sparkContext
+    target = context._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(context._jsc.hadoopConfiguration()).exists(target)
+
+
 # Partition column naming the batch folder of each row.
 BATCH_COLUMN = "_batch"
 
@@ -64,13 +75,10 @@ class TableStore:
 
     def log(self) -> DataFrame:
         """Every commit row, as a DataFrame (empty when nothing was committed)."""
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
-            # A new store: create its (empty) log once, so later reads find it.
-            empty = self.spark.createDataFrame([], COMMIT_SCHEMA)
-            empty.coalesce(1).write.mode("append").parquet(self.log_path)
-            return empty
+        if not path_exists(self.spark, self.log_path):
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return (self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
+                .parquet(self.log_path))
 
     def _commits(self) -> list[dict]:
         """The commit log in commit order; read once, then kept current by this writer."""
@@ -105,7 +113,9 @@ class TableStore:
             records.append(record)
         frame = self.spark.createDataFrame(
             [tuple(r[f.name] for f in COMMIT_SCHEMA.fields) for r in records], COMMIT_SCHEMA)
-        frame.coalesce(1).write.mode("append").parquet(self.log_path)
+        # A folder of its own for each commit: writers that share one would share, and at their
+        # end delete, its temporary files.
+        frame.coalesce(1).write.parquet(f"{self.log_path}/{next_id}-{uuid.uuid4().hex[:12]}")
         log.extend(records)
 
     # ---------------------------------------------------------------- reads
@@ -159,6 +169,8 @@ class TableStore:
         reader = self.spark.read.format(self.file_format)
         if schema is not None:
             reader = reader.schema(schema)
+        if self.file_format == "json":
+            reader = reader.options(**JSON_OPTIONS)
         df = reader.load(f"{self.root}/data/{table}")
         return df.where(F.col(BATCH_COLUMN).isin(live)).drop(BATCH_COLUMN)
 
@@ -190,7 +202,7 @@ class TableStore:
             observed = observed.sortWithinPartitions(*sort_by)
         writer = observed.write.mode("errorifexists").format(self.file_format)
         if self.file_format == "json":
-            writer = writer.option("ignoreNullFields", "true")
+            writer = writer.options(ignoreNullFields="true", **JSON_OPTIONS)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)

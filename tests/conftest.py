@@ -42,7 +42,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="innkeep-test-")
     session = build_session(
         "local[4]", app_name="innkeep-tests", shuffle_partitions=4,
-        conf={"innkeep.warehouse.root": os.path.join(scratch, "warehouse"),
+        conf={"spark.innkeep.warehouse.root": os.path.join(scratch, "warehouse"),
               "spark.ui.showConsoleProgress": "false",
               "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")

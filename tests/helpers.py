@@ -8,13 +8,13 @@ import math
 
 import duckdb
 
-from innkeep.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
+from innkeep.sources.schemas import INVENTORY_TABLES, SOURCE_SCHEMAS, SOURCE_TABLES
 from innkeep.sources.tables import Sources
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in SOURCE_TABLES:
+    for t in SOURCE_TABLES + INVENTORY_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
     return con
 

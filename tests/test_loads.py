@@ -98,12 +98,12 @@ def test_late_rows_load_once_inside_the_window(spark, scratch_dir):
     assert after["fact_revenue"].last_load_max_date == state["fact_revenue"].last_load_max_date
 
 
-def test_gift_mark_advances_past_rejected_header(spark, scratch_dir):
+def test_gift_mark_is_that_of_the_last_loaded_order(spark, scratch_dir):
     s = _base(spark, *_bills(1), orders=[order(1, 1, TS(2024, 1, 1, 12), [item("Mug")]),
                                          order(2, 1, TS(2024, 1, 2, 12), [item("Nope")])])
     store = TableStore(spark, scratch_dir + "/wh")
     state = {r.target_table: r for r in whmod.incremental_load(s, store).collect()}
-    assert str(state["fact_gift_shop_sales"].last_load_max_date) == "2024-01-02 12:00:00"
+    assert str(state["fact_gift_shop_sales"].last_load_max_date) == "2024-01-01 12:00:00"
     whmod.incremental_load(s, store)
     assert whmod.StoredWarehouse(store).gift_rejects.count() == 1
 

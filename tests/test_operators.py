@@ -21,7 +21,7 @@ from tests.helpers import sources_of
 def test_dense_keys_match_rank_on_numbers(spark):
     ids = random.Random(7).sample(range(-1000, 10**9), 500)
     df = spark.createDataFrame([(i,) for i in ids], "id long")
-    got = {r.id: r.k for r in dense_keys(df, "id", "k", offset=10, rows_per_bucket=60).collect()}
+    got = {r.id: r.k for r in dense_keys(df, "id", "k", offset=10, partitions=5).collect()}
     want = {v: 10 + i + 1 for i, v in enumerate(sorted(ids))}
     assert got == want
 
@@ -31,12 +31,12 @@ def test_dense_keys_match_code_point_order_on_strings(spark):
     alphabet = ["a", "B", " ", "é", "z", "Room Night - ", "~", "0"]
     words = sorted({"".join(rng.choice(alphabet) for _ in range(rng.randint(0, 5))) for _ in range(400)})
     df = spark.createDataFrame([(w,) for w in words], "d string")
-    got = {r.d: r.k for r in dense_keys(df, "d", "k", rows_per_bucket=70).collect()}
+    got = {r.d: r.k for r in dense_keys(df, "d", "k", partitions=6).collect()}
     want = {w: i + 1 for i, w in enumerate(sorted(words, key=lambda w: w.encode("utf-8")))}
     assert got == want
 
 
-def test_dense_keys_single_task_path(spark):
+def test_dense_keys_few_or_no_rows(spark):
     df = spark.createDataFrame([(5,), (1,), (3,)], "id long")
     assert sorted((r.id, r.k) for r in dense_keys(df, "id", "k").collect()) == [(1, 1), (3, 2), (5, 3)]
     empty = spark.createDataFrame([], "id long")

@@ -26,6 +26,7 @@ CASES = [
     (jobs.doc_monthly_card_revenue, mirror.DOC_MONTHLY_CARD_REVENUE_SQL),
     (jobs.doc_revenue_by_product, mirror.DOC_REVENUE_BY_PRODUCT_SQL),
     (jobs.doc_monthly_checkins, mirror.DOC_MONTHLY_CHECKINS_SQL),
+    (jobs.monthly_revenue_by_room_type, warehouse_reports.MONTHLY_REVENUE_BY_ROOM_TYPE_SQL),
     (jobs.fact_revenue, facts.FACT_REVENUE_SQL),
     (jobs.fact_checkin, facts.FACT_CHECKIN_SQL),
     (jobs.fact_gift_shop_sales, facts.FACT_GIFT_SHOP_SALES_SQL),
