@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innkeep.llm.batches import id_and_text, slices
+from innkeep.llm.batches import slices
 from innkeep.llm.components import prepare_checkpoints
 from innkeep.llm.shingles import mixed, runs, word_hashes, words
 
