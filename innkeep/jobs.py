@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from innkeep.operators.filters import ReportFilter
 from innkeep.plans import (
-    analytics, dashboard, dimensions, governance, mirror, open_data, profiling, quality,
+    analytics, dashboard, dimensions, governance, mirror, open_data, profiling, quality, revenue_reports,
+    stays,
 )
 from innkeep.plans import source_reports as src_reports
 from innkeep.plans import warehouse as whmod
@@ -433,3 +434,30 @@ def fuzzy_customer_match(spark: SparkSession, source_dir: str) -> DataFrame:
     s = sources(spark, source_dir)
     return analytics.fuzzy_customer_match(s.guest, s.shopper)
 
+
+def gift_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue_reports.gift_pairs(derived(spark, source_dir))
+
+
+def room_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = derived(spark, source_dir)
+    return revenue_reports.room_performance(wh, wh.sources.table("property_rooms"))
+
+
+def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = derived(spark, source_dir)
+    s = wh.sources
+    return revenue_reports.revenue_reconciliation(s.folio, s.folio_line, s.hotel, s.guest, wh.fact_revenue)
+
+
+def guest_stays(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = sources(spark, source_dir)
+    return stays.guest_stays(s.stay_event, s.hotel, s.guest)
+
+
+def guest_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stays.guest_retention(derived(spark, source_dir))
+
+
+def checkin_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stays.checkin_forecast(derived(spark, source_dir))

@@ -10,8 +10,8 @@ import pytest
 
 from innkeep import jobs
 from innkeep.plans import (
-    analytics, dashboard, dimensions, facts, mirror, open_data, profiling, quality, source_reports,
-    warehouse, warehouse_reports,
+    analytics, dashboard, dimensions, facts, mirror, open_data, profiling, quality, revenue_reports,
+    source_reports, stays, warehouse, warehouse_reports,
 )
 
 from tests.helpers import assert_matches_sql, duck
@@ -77,6 +77,10 @@ CASES = [
     (jobs.pii_audit, profiling.PII_AUDIT_SQL),
     (jobs.daily_occupancy, analytics.DAILY_OCCUPANCY_SQL),
     (jobs.fuzzy_customer_match, analytics.FUZZY_CUSTOMER_MATCH_SQL),
+    (jobs.gift_pairs, revenue_reports.GIFT_PAIRS_SQL),
+    (jobs.room_performance, revenue_reports.ROOM_PERFORMANCE_SQL),
+    (jobs.revenue_reconciliation, revenue_reports.REVENUE_RECONCILIATION_SQL),
+    (jobs.guest_retention, stays.GUEST_RETENTION_SQL),
     (jobs.table_counts, warehouse.TABLE_COUNTS_SQL),
     (jobs.mirror_to_documents, mirror.MIRROR_TO_DOCUMENTS_SQL),
     (jobs.reconcile_mirror_counts, mirror.RECONCILE_MIRROR_COUNTS_SQL),
