@@ -7,8 +7,8 @@ warehouse folder under ``spark.innkeep.warehouse.root`` (default: Spark's
 ``spark.sql.warehouse.dir``), one per source folder, and return what they
 wrote as it now stands.
 
-Default parameters follow the dashboard: the date range is the revenue date
-bounds, every property, top 10.
+Dashboard jobs take a ``ReportFilter`` too; without one they cover the revenue
+date bounds, every property and the top 10.
 """
 
 from __future__ import annotations
@@ -184,65 +184,64 @@ def property_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboard.property_names(derived(spark, source_dir))
 
 
-def kpi_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.kpi_revenue(derived(spark, source_dir), ReportFilter())
+def kpi_revenue(spark: SparkSession, source_dir: str, chosen: ReportFilter = ReportFilter()) -> DataFrame:
+    return dashboard.kpi_revenue(derived(spark, source_dir), chosen)
 
 
-def kpi_checkins(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.kpi_checkins(derived(spark, source_dir), ReportFilter())
+def kpi_checkins(spark: SparkSession, source_dir: str, chosen: ReportFilter = ReportFilter()) -> DataFrame:
+    return dashboard.kpi_checkins(derived(spark, source_dir), chosen)
 
 
-def kpi_yoy_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.kpi_yoy_revenue(derived(spark, source_dir), ReportFilter())
+def kpi_yoy_revenue(spark: SparkSession, source_dir: str, chosen: ReportFilter = ReportFilter()) -> DataFrame:
+    return dashboard.kpi_yoy_revenue(derived(spark, source_dir), chosen)
 
 
-def revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.revenue_trend(derived(spark, source_dir), ReportFilter())
+def revenue_trend(spark: SparkSession, source_dir: str, chosen: ReportFilter = ReportFilter()) -> DataFrame:
+    return dashboard.revenue_trend(derived(spark, source_dir), chosen)
 
 
-def payment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.payment_mix(derived(spark, source_dir), ReportFilter())
+def payment_mix(spark: SparkSession, source_dir: str, chosen: ReportFilter = ReportFilter()) -> DataFrame:
+    return dashboard.payment_mix(derived(spark, source_dir), chosen)
 
 
-def top_properties(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.top_properties(derived(spark, source_dir), ReportFilter())
+def top_properties(spark: SparkSession, source_dir: str, chosen: ReportFilter = ReportFilter()) -> DataFrame:
+    return dashboard.top_properties(derived(spark, source_dir), chosen)
 
 
-def kpi_payroll(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.kpi_payroll(derived(spark, source_dir), ReportFilter())
+def kpi_payroll(spark: SparkSession, source_dir: str, chosen: ReportFilter = ReportFilter()) -> DataFrame:
+    return dashboard.kpi_payroll(derived(spark, source_dir), chosen)
 
 
-def labor_cost_by_property(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.labor_cost_by_property(derived(spark, source_dir), ReportFilter())
+def labor_cost_by_property(spark: SparkSession, source_dir: str, chosen: ReportFilter = ReportFilter()) -> DataFrame:
+    return dashboard.labor_cost_by_property(derived(spark, source_dir), chosen)
 
 
-def top_checkins_by_day_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.top_checkins_by_day_type(derived(spark, source_dir), ReportFilter())
+def top_checkins_by_day_type(spark: SparkSession, source_dir: str, chosen: ReportFilter = ReportFilter()) -> DataFrame:
+    return dashboard.top_checkins_by_day_type(derived(spark, source_dir), chosen)
 
 
-def kpi_gift_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.kpi_gift_share(derived(spark, source_dir), ReportFilter())
+def kpi_gift_share(spark: SparkSession, source_dir: str, chosen: ReportFilter = ReportFilter()) -> DataFrame:
+    return dashboard.kpi_gift_share(derived(spark, source_dir), chosen)
 
 
-def top_hotel_vs_gift(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.top_hotel_vs_gift(derived(spark, source_dir), ReportFilter())
+def top_hotel_vs_gift(spark: SparkSession, source_dir: str, chosen: ReportFilter = ReportFilter()) -> DataFrame:
+    return dashboard.top_hotel_vs_gift(derived(spark, source_dir), chosen)
 
 
-def gift_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.gift_category_revenue(derived(spark, source_dir), ReportFilter())
+def gift_category_revenue(spark: SparkSession, source_dir: str, chosen: ReportFilter = ReportFilter()) -> DataFrame:
+    return dashboard.gift_category_revenue(derived(spark, source_dir), chosen)
 
 
-def amenities_vs_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.amenities_vs_revenue(derived(spark, source_dir), ReportFilter())
+def amenities_vs_revenue(spark: SparkSession, source_dir: str, chosen: ReportFilter = ReportFilter()) -> DataFrame:
+    return dashboard.amenities_vs_revenue(derived(spark, source_dir), chosen)
 
 
-def checkin_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.checkin_heatmap(derived(spark, source_dir), ReportFilter())
+def checkin_heatmap(spark: SparkSession, source_dir: str, chosen: ReportFilter = ReportFilter()) -> DataFrame:
+    return dashboard.checkin_heatmap(derived(spark, source_dir), chosen)
 
 
-def dashboard_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.dashboard_snapshot(whmod.StoredWarehouse(loaded_warehouse(spark, source_dir)),
-                                        ReportFilter())
+def dashboard_snapshot(spark: SparkSession, source_dir: str, chosen: ReportFilter = ReportFilter()) -> DataFrame:
+    return dashboard.dashboard_snapshot(whmod.StoredWarehouse(loaded_warehouse(spark, source_dir)), chosen)
 
 
 # ---------------------------------------------------- dimensions and facts
@@ -334,8 +333,8 @@ gift_sales_stream = _stream_job("gift")
 
 # --------------------------------------------------------------- governance
 
-def governed_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    return governance.governed_run(sources(spark, source_dir), store_for(spark, source_dir), mode="full")
+def governed_run(spark: SparkSession, source_dir: str, mode: str = "full") -> DataFrame:
+    return governance.governed_run(sources(spark, source_dir), store_for(spark, source_dir), mode)
 
 
 def validation_suite(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -399,7 +398,9 @@ def open_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def open_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return open_data.open_transactions(derived(spark, source_dir))
+    wh = derived(spark, source_dir)
+    open_data.count_drops(wh)
+    return open_data.open_transactions(wh)
 
 
 def publish_open_dataset(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ snapshot replaces the earlier one with a single commit.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ OPEN_TRANSACTION_ORDER = ["transaction_date", "property_id", "product_id", "quan
                           "payment_method", "payment_status"]
 
 
+log = logging.getLogger(__name__)
+
+
 class PublishRefused(RuntimeError):
     """Raised when an export column looks like personal data."""
 
@@ -63,6 +68,14 @@ def open_transaction_drops(wh) -> DataFrame:
         F.count(F.when(F.col("_p").isNotNull() & F.col("_q").isNull(), 1)).alias("dropped_no_product"))
 
 
+def count_drops(wh) -> str:
+    """Count the gift lines left out of the open dataset, log the counts and return them as a note."""
+    counts = open_transaction_drops(wh).first().asDict()
+    note = ", ".join(f"{name}={n}" for name, n in counts.items())
+    log.info("open transactions: %s", note)
+    return note
+
+
 def audit_columns(frames: dict[str, DataFrame]) -> list[tuple[str, str, str]]:
     """(table, column, keyword) hits over the export schemas; no data is read."""
     return [(name, col, kw) for name, df in frames.items() for col, kw in flagged_columns(df.schema, PII_KEYWORDS)]
@@ -79,7 +92,8 @@ def publish_open_dataset(wh, store: TableStore) -> DataFrame:
     entries = []
     for name, df in frames.items():
         batch = store.write_batch(name, df)
-        entries.append({"table_name": name, "action": "replace", "status": "Success", **batch})
+        entries.append({"table_name": name, "action": "replace", "status": "Success", **batch,
+                        "notes": count_drops(wh) if name == "transactions" else None})
     store.commit(entries)
     return store.spark.createDataFrame([(e["table_name"], e["rows"]) for e in entries],
                                        "table_name string, row_count bigint")

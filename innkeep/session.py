@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock for timestamps, adaptive query
 # execution (runtime broadcast of small sides, partition coalescing and skew
-# splitting of hot join keys) and no web UI.
+# splitting of hot join keys), stream state outside the heap, and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -19,6 +19,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

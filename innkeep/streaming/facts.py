@@ -8,8 +8,7 @@ it has seen in the checkpointed state store, so a copy arriving in a later
 batch is dropped; the gift-order stream keeps each id's preferred copy
 there and re-emits an order when a better copy arrives. Progress and state live in the
 checkpoint folder next to the warehouse; state grows with the number of
-distinct ids, which on large clusters suits the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``).
+distinct ids, so sessions of this package keep it in RocksDB, off the heap.
 """
 
 from __future__ import annotations
