@@ -241,6 +241,16 @@ def _write(store: TableStore, name: str, df: DataFrame, action: str, run_id: int
     return entry
 
 
+def _write_gifts(sources: Sources, store: TableStore, action: str, run_id: int | None,
+                 **new_only) -> list[dict]:
+    """Write gift sales and gift rejects at the same time; they come from the same orders."""
+    sales, rejects = run_concurrently([
+        lambda n=name: _write(store, n, _stored_fact(n, sources, **new_only), action, run_id)
+        for name in ("fact_gift_shop_sales", GIFT_REJECTS)])
+    rejects["source_table"] = None
+    return [sales, rejects]
+
+
 def full_refresh(sources: Sources, store: TableStore, calendar_start=CALENDAR_START,
                  calendar_end=CALENDAR_END, run_id: int | None = None) -> DataFrame:
     """Rebuild all thirteen tables and the gift rejects; reset the load marks.
@@ -435,13 +445,7 @@ def incremental_load(sources: Sources, store: TableStore, run_id: int | None = N
     def load_gift() -> list[dict]:
         gift_mark = since_date("fact_gift_shop_sales")
         loaded = gift_order_ids(store, "fact_gift_shop_sales", GIFT_REJECTS)
-        gift = _write(store, "fact_gift_shop_sales",
-                      _stored_fact("fact_gift_shop_sales", s, since=gift_mark, loaded=loaded),
-                      "append", run_id)
-        rej = _write(store, GIFT_REJECTS, _stored_fact(GIFT_REJECTS, s, since=gift_mark, loaded=loaded),
-                     "append", run_id)
-        rej["source_table"] = None
-        return [gift, rej]
+        return _write_gifts(s, store, "append", run_id, since=gift_mark, loaded=loaded)
 
     def load_pairs() -> dict:
         pairs = facts.fact_property_amenity(s.hotel_amenity, s.hotel, existing("fact_property_amenity"))
@@ -482,11 +486,7 @@ def rebuild_table(sources: Sources, store: TableStore, name: str, run_id: int |
     """
     derived = DerivedWarehouse(sources, calendar_start, calendar_end)
     if name in ("fact_gift_shop_sales", GIFT_REJECTS):
-        gift = _write(store, "fact_gift_shop_sales", _stored_fact("fact_gift_shop_sales", sources),
-                      "replace", run_id)
-        rej = _write(store, GIFT_REJECTS, _stored_fact(GIFT_REJECTS, sources), "replace", run_id)
-        rej["source_table"] = None
-        store.commit([gift, rej])
+        store.commit(_write_gifts(sources, store, "replace", run_id))
     elif name in MONTH_PARTITIONED:
         store.commit([_write(store, name, _stored_fact(name, sources), "replace", run_id)])
     else:
