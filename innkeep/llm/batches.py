@@ -24,7 +24,10 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each piece holds few rows and little text."""
+    """Cut record batches so that each piece holds few rows and little text.
+
+    Python processes serve many tasks, so at the end unused memory goes back to the machine.
+    """
     for batch in batches:
         start = size = 0
         lengths = pc.binary_length(batch.column(column)).to_pylist()
@@ -35,6 +38,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             size += n or 0
         if len(lengths) > start:
             yield batch.slice(start)
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(frame: DataFrame, function: Callable[[list[str]], dict[str, pa.Array]],

@@ -5,12 +5,9 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-from innkeep.llm.batches import BoundedCache
-
 _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 2**64)
 _POWERS: dict[int, np.ndarray] = {}
-_HASHES = BoundedCache(xxhash.xxh64_intdigest)
 
 
 def words(text: str) -> list[bytes]:
@@ -19,7 +16,7 @@ def words(text: str) -> list[bytes]:
 
 
 def word_hashes(found: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(_HASHES.__getitem__, found), np.uint64, len(found))
+    return np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64, len(found))
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
