@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.llm.near_duplicates import drop_near_duplicates
-from innkeep.llm.packing import packed_pieces
+from innkeep.llm.packing import pack_documents
 from innkeep.llm.personal_data import redact
 from innkeep.llm.quality import keep_good
 from innkeep.llm.queries import vocabulary
@@ -43,8 +43,8 @@ def redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the texts into sequences; a row for each piece."""
-    return packed_pieces(docs, vocabulary("word_bpe_49k.json"))
+    """Pack the texts into sequences; a row for each piece, with its token ids."""
+    return pack_documents(docs, vocabulary("word_bpe_49k.json"))
 
 
 def with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:

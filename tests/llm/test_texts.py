@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from innkeep.llm import (
     bpe, fingerprints, near_duplicates, packing, personal_data, quality, repeats, shingles,
     token_counts,
@@ -94,6 +95,15 @@ def test_packing_is_gapless_and_full(spark, prose):
         assert end == context <= 256 and end & (end - 1) == 0
 
 
+def test_packed_corpus_holds_every_token(spark, prose):
+    library = Tokenizer.from_file(WORD_BPE)
+    ids = {}
+    for r in corpus_pipeline.packed(spark, table(spark, prose), "").orderBy("start").collect():
+        ids.setdefault(r.doc_id, []).extend(np.frombuffer(r.ids, "<i4").tolist())
+    assert ids == {i: library.encode(t or "", add_special_tokens=False).ids + [2]
+                   for i, t in enumerate(prose)}
+
+
 @pytest.mark.parametrize("part_rows, sample", [(100_000, 0.0), (5, 0.0), (5, 1.0)])
 def test_repeats_against_all_windows(spark, prose, monkeypatch, part_rows, sample):
     monkeypatch.setattr(repeats, "PART_ROWS", part_rows)
