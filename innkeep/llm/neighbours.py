@@ -4,6 +4,7 @@ A table turns all vectors by a pseudo-rotation, three rounds of random signs and
 transform, and assigns each to the signed axis nearest to it. A query looks into the cells of its
 own nearest axes, several in every table. Each cell is searched exactly on the original vectors,
 and the best finds of all cells are merged. Large cells are split, and the queries go to each part.
+A query whose cells may hold too few vectors looks into all cells of one table, which has them all.
 """
 
 from __future__ import annotations
@@ -95,7 +96,16 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
     held = inside.join(parts, "cell").select(
         "cell", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"),
         F.lit(False).alias("query"), "id", "vector")
-    asked = placed.where("query").select(F.explode("probes").alias("cell"), "id", "vector").join(
+    # Ids by cell of the first table, each counted once even if its rows lie in several cells.
+    counts = placed.groupBy("id").agg(F.min(F.col("cells")[0]).alias("cell")).groupBy("cell").count()
+    counts = counts.agg(F.map_from_entries(F.collect_list(F.struct("cell", "count"))).alias("counts"))
+    reached = F.aggregate("probes", F.lit(0).cast("bigint"), lambda n, cell: n + F.coalesce(
+        F.try_element_at("counts", cell), F.lit(0).cast("bigint")))
+    every = F.sequence(F.lit(0).cast("bigint"), F.lit(4 * (length or 1) - 1).cast("bigint"))
+    # The query itself is among those reached.
+    probes = F.when(reached > k, F.col("probes")).otherwise(every)
+    asked = placed.where("query").crossJoin(F.broadcast(counts)).select(
+        F.explode(probes).alias("cell"), "id", "vector").join(
         parts, "cell").select(
         "cell", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
         F.lit(True).alias("query"), "id", "vector")
@@ -104,7 +114,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
         for rows in grouped(batches, 2):
             x = rows.column(4).flatten().to_numpy().reshape(len(rows), -1)
             ids, asks = rows.column(3).to_numpy(), rows.column(2).to_numpy(zero_copy_only=False)
-            points, numbers = x[~asks], ids[~asks]
+            numbers, first = np.unique(ids[~asks], return_index=True)
+            points = x[~asks][first]
             for start in range(0, int(asks.sum()), 1000):
                 queries = x[asks][start:start + 1000]
                 owners = ids[asks][start:start + 1000]

@@ -31,6 +31,23 @@ def test_nearest_against_brute_force(spark, monkeypatch):
     assert neighbours.nearest(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_far_vectors_are_found_when_near_ones_are_few(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=64)
+    schema = "vec_id bigint, embedding array<double>"
+    pair = spark.createDataFrame([(0, x.tolist()), (1, (-x).tolist())], schema)
+    found = neighbours.nearest(pair, F.lit(True)).collect()
+    assert {(r.query_id, r.vec_id) for r in found} == {(0, 1), (1, 0)}
+
+    # One tight cluster opposite to the query, and a near vector whose row is repeated.
+    cluster = -x + rng.normal(size=(60, 64)) / 100
+    rows = [(0, x.tolist()), *[(1, (x / 2).tolist())] * 30]
+    rows += [(i + 2, v.tolist()) for i, v in enumerate(cluster)]
+    found = neighbours.nearest(spark.createDataFrame(rows, schema), F.col("vec_id") == 0).collect()
+    best = [1, *(np.argsort(-(cluster @ x))[:19] + 2).tolist()]
+    assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"])] == best
+
+
 SCHEMAS = {"add": {"type": "object", "required": ["a"], "additionalProperties": False,
                    "properties": {"a": {"type": "integer"}, "b": {"type": "integer"}}}}
 
