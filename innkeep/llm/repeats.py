@@ -156,7 +156,7 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
                 held, parted = [], set()
             held.append(batch.slice(cut))
             if sum(map(len, held)) >= PART_ROWS:
-                parted = {int(seeds[-1])}
+                parted = parted | {int(seeds[-1])}
                 yield ready(pa.concat_batches(held))
                 held = []
         if held:

@@ -119,6 +119,27 @@ def test_repeats_against_all_windows(spark, prose, monkeypatch, part_rows, sampl
         assert row.kept == " ".join(w for i, w in enumerate(words) if i not in gone)
 
 
+def test_repeats_when_batches_end_between_anchors(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "PART_ROWS", 3)
+    monkeypatch.setattr(repeats, "SAMPLE", 0.0)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1")
+    try:
+        rng = random.Random(8)
+        # In each group four texts share most of a window, and two of them all of it.
+        texts = []
+        for group in range(40):
+            shared = [f"g{group}w{rng.randrange(10**6)}" for _ in range(34)]
+            texts += [" ".join([*shared, f"end{i}"]) for i in (0, 1, 2, 0)]
+            texts[-1] += " more"
+        rows = repeats.remove_repeats(table(spark, texts)).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert {r.doc_id: r.n_removed for r in rows} == {
+        i: 35 * (i % 4 in (0, 3)) for i in range(len(texts))}
+
+
 @pytest.mark.parametrize("block", [400, 2])
 def test_similar_documents_against_all_pairs(spark, prose, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
