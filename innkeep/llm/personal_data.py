@@ -201,8 +201,9 @@ def personal_data_report(docs: DataFrame) -> DataFrame:
         return F.array_join(F.transform(spans, lambda x: F.concat_ws(
             ":", F.element_at(F.array(*map(F.lit, KINDS)), x.kind + 1), x.start, x.stop)), ",")
 
-    counts = [F.size(F.filter("base_spans", lambda x, i=i: x.kind == i)).cast("long")
-              .alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
+    def number(kind: int) -> Column:
+        return F.size(F.filter("base_spans", lambda x: x.kind == kind)).cast("long")
+
     return find_personal_data(docs).select(
-        "doc_id", *counts, F.sha2(listed("base_spans"), 256).alias("base_sha256"),
+        "doc_id", *(number(i).alias(f"n_{kind}") for i, kind in enumerate(KINDS)), F.sha2(listed("base_spans"), 256).alias("base_sha256"),
         listed("spans").alias("spans"))

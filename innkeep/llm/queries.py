@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.llm import (
-    bpe, fingerprints, near_duplicates, neighbours, packing, personal_data, quality, repeats,
-    token_counts,
+    bpe, divergence, fingerprints, languages, near_duplicates, neighbours, packing, personal_data,
+    quality, repeats, token_counts, vector_codes,
 )
 
 
@@ -69,3 +69,19 @@ def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 vectors nearest to every twentieth one."""
     return neighbours.nearest(table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def language_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document, learnt from those that name theirs."""
+    return languages.language_report(table(spark, sf_dir, "documents"),
+                                     vocabulary("piece_bpe_32k.model"))
+
+
+def vector_code_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Four-byte code of every vector, and how far the code is from the vector."""
+    return vector_codes.vector_codes(table(spark, sf_dir, "embeddings"))
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and by which terms they stand out."""
+    return divergence.source_divergence(table(spark, sf_dir, "documents"))
