@@ -47,7 +47,7 @@ def substring_hashes(words: list[str], longest: int) -> Iterator[np.ndarray]:
     made = letters
     for size in range(1, min(longest, letters.shape[1]) + 1):
         yield made
-        made = mixed(made[:, :-1] + letters[:, size:])
+        made = mixed(made[:, :-1] * np.uint64(3) + letters[:, size:])
 
 
 class Vocabulary:
