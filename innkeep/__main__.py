@@ -20,7 +20,7 @@ from innkeep import jobs
 from innkeep.operators.filters import ReportFilter
 from innkeep.session import build_session
 
-_HELPERS = {"sources", "derived", "store_for", "fresh_store", "loaded_warehouse"}
+_HELPERS = {"sources", "derived", "store_for", "fresh_store", "stream_store", "loaded_warehouse"}
 
 
 def job_names() -> list[str]:

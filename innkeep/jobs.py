@@ -21,18 +21,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from innkeep.operators.filters import ReportFilter
 from innkeep.plans import (
-    analytics, dashboard, dimensions, governance, mirror, open_data, profiling, quality, revenue_reports,
-    stays,
+    analytics, arrivals, dashboard, dimensions, governance, mirror, new_files, open_data, profiling, quality,
+    revenue_reports, stays,
 )
+from innkeep.plans import document_fields as fields
 from innkeep.plans import source_reports as src_reports
 from innkeep.plans import warehouse as whmod
 from innkeep.plans import warehouse_reports as wh_reports
 from innkeep.plans.facts import FACT_CHECKIN_COLUMNS, FACT_GIFT_COLUMNS
 from innkeep.session import warehouse_root
-from innkeep.sources.schemas import RELATIONAL_TABLES, SOURCE_TABLES
+from innkeep.sources.schemas import DOCUMENT_TABLES, RELATIONAL_TABLES, SOURCE_TABLES
 from innkeep.sources.store import TableStore
 from innkeep.sources.tables import Sources
 from innkeep.streaming import facts as streams
+from innkeep.streaming import warehouse as streaming_warehouse
 
 
 # ----------------------------------------------------------------- context
@@ -45,39 +47,66 @@ def derived(spark: SparkSession, source_dir: str) -> whmod.DerivedWarehouse:
     return whmod.DerivedWarehouse(sources(spark, source_dir))
 
 
-def _slug(spark: SparkSession, source_dir: str) -> str:
-    """A name for the tables of a folder as they are now; it changes when one of them does."""
-    path = os.path.abspath(source_dir) if "://" not in source_dir else source_dir
-    context, parts = spark.sparkContext, [path]
+def _path(source_dir: str) -> str:
+    return os.path.abspath(source_dir) if "://" not in source_dir else source_dir.rstrip("/")
+
+
+def _name(source_dir: str, *state: str) -> str:
+    digest = hashlib.sha1("|".join((_path(source_dir), *state)).encode()).hexdigest()[:10]
+    return f"{os.path.basename(_path(source_dir)) or 'source'}-{digest}"
+
+
+def _state(spark: SparkSession, source_dir: str) -> str:
+    """The source files of a folder as they are now; it changes when one of them does."""
+    context, parts = spark.sparkContext, []
     for name in SOURCE_TABLES:
-        target = context._jvm.org.apache.hadoop.fs.Path(f"{path}/{name}.parquet")
+        target = context._jvm.org.apache.hadoop.fs.Path(f"{_path(source_dir)}/{name}.parquet")
         files = target.getFileSystem(context._jsc.hadoopConfiguration())
         if files.exists(target):
             parts.append(f"{name}:{files.getContentSummary(target).getLength()}:"
                          f"{files.getFileStatus(target).getModificationTime()}")
-    digest = hashlib.sha1("|".join(parts).encode()).hexdigest()[:10]
-    return f"{os.path.basename(path.rstrip('/')) or 'source'}-{digest}"
+    return "files:" + hashlib.sha1("|".join(parts).encode()).hexdigest()
+
+
+def _first_file(spark: SparkSession, source_dir: str, table: str) -> str:
+    """The oldest file of a table. New files leave it as it is; a table that was replaced has another."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(f"{_path(source_dir)}/{table}.parquet"))
+    oldest = files.select("modificationTime", "path", "length").orderBy("modificationTime", "path").first()
+    return "|".join(map(str, oldest or ()))
 
 
 def store_for(spark: SparkSession, source_dir: str, area: str = "warehouse") -> TableStore:
-    """The persistent store of one area (warehouse, mirror, open data) for a source folder."""
-    root = f"{warehouse_root(spark)}/{_slug(spark, source_dir)}/{area}"
+    """The persistent store of one area for a source folder.
+
+    The warehouse stays in place when source files change, so that it can be kept current by
+    incremental loads. Copies of the sources (mirror, open data) start anew when a file changes.
+    """
+    state = () if area == "warehouse" else (_state(spark, source_dir),)
+    root = f"{warehouse_root(spark)}/{_name(source_dir, *state)}/{area}"
     if area == "mirror":
         return mirror.mirror_store(spark, root)
     return TableStore(spark, root)
 
 
+def stream_store(spark: SparkSession, source_dir: str, area: str, table: str) -> TableStore:
+    """The store and checkpoint folder of a stream, which it resumes while files are only added."""
+    place = _name(source_dir, _first_file(spark, source_dir, table))
+    return TableStore(spark, f"{warehouse_root(spark)}/{place}/{area}")
+
+
 def fresh_store(spark: SparkSession, source_dir: str, area: str) -> TableStore:
     """A new, empty store for a job that must start from nothing."""
-    root = f"{warehouse_root(spark)}/{_slug(spark, source_dir)}/{area}-{uuid.uuid4().hex[:12]}"
+    root = f"{warehouse_root(spark)}/{_name(source_dir)}/{area}-{uuid.uuid4().hex[:12]}"
     return TableStore(spark, root)
 
 
 def loaded_warehouse(spark: SparkSession, source_dir: str) -> TableStore:
-    """The persistent warehouse, fully loaded first if it has never been loaded."""
-    store = store_for(spark, source_dir)
-    if not all(store.has(t) for t in whmod.WAREHOUSE_TABLES):
-        whmod.full_refresh(sources(spark, source_dir), store)
+    """The persistent warehouse; loaded in full first unless its last load saw the files as they are."""
+    store, state = store_for(spark, source_dir), _state(spark, source_dir)
+    seen = [r["notes"] for r in store._commits() if (r["notes"] or "").startswith("files:")]
+    if seen[-1:] != [state] or not all(store.has(t) for t in whmod.WAREHOUSE_TABLES):
+        governance.governed_run(sources(spark, source_dir), store, "full", state)
     return store
 
 
@@ -278,18 +307,32 @@ def cluster_fact_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 def full_refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     s = sources(spark, source_dir)
     store = store_for(spark, source_dir)
-    run = governance.governed_run(s, store, mode="full").first()
+    run = governance.governed_run(s, store, "full", _state(spark, source_dir)).first()
     return whmod.run_counts(store, run["run_id"])
 
 
 def incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    state = whmod.incremental_load(sources(spark, source_dir), store_for(spark, source_dir))
+    state = whmod.incremental_load(sources(spark, source_dir), store_for(spark, source_dir),
+                                   notes=_state(spark, source_dir))
     return state.select("source_table", "target_table", "last_load_max_id", "last_load_max_date",
                         "last_load_rows", "total_rows_loaded", "status")
 
 
+def load_new_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append the rows of files added to the folder since the last such run; rows added per fact."""
+    return new_files.load_new_files(spark, source_dir, store_for(spark, source_dir),
+                                    notes=_state(spark, source_dir))
+
+
+def replay_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = sources(spark, source_dir)
+    return arrivals.replay_arrivals(s, s.table("arrival"), fresh_store(spark, source_dir, "replay"))
+
+
 def late_row_catchup(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = loaded_warehouse(spark, source_dir)
+    store = store_for(spark, source_dir)
+    if not store.has("fact_revenue"):
+        store = loaded_warehouse(spark, source_dir)
     return whmod.late_row_catchup(sources(spark, source_dir), store, lookback_days=7)
 
 
@@ -302,7 +345,8 @@ def table_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def _stream_job(kind: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         s = sources(spark, source_dir)
-        store = store_for(spark, source_dir, f"streams/{kind}")
+        streamed = {"revenue": "folio_line", "checkin": "stay_event", "gift": "gift_order"}[kind]
+        store = stream_store(spark, source_dir, f"streams/{kind}", streamed)
         checkpoint = f"{store.root}/_checkpoint"
         # A glob, so a table stored as one file or as a folder both stream.
         base = source_dir.rstrip("/")
@@ -331,16 +375,29 @@ checkin_stream = _stream_job("checkin")
 gift_sales_stream = _stream_job("gift")
 
 
+def warehouse_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Let all arrivals reach the warehouse's facts, then report its monthly totals."""
+    store = stream_store(spark, source_dir, "streams/warehouse", "arrival")
+    streaming_warehouse.warehouse_stream(
+        sources(spark, source_dir), f"{source_dir.rstrip('/')}/arrival.parquet*", store,
+        f"{store.root}/_checkpoint").awaitTermination()
+    return wh_reports.monthly_totals(whmod.StoredWarehouse(store))
+
+
 # --------------------------------------------------------------- governance
 
 def governed_run(spark: SparkSession, source_dir: str, mode: str = "full") -> DataFrame:
-    return governance.governed_run(sources(spark, source_dir), store_for(spark, source_dir), mode)
+    return governance.governed_run(sources(spark, source_dir), store_for(spark, source_dir), mode,
+                                   _state(spark, source_dir))
 
 
-def validation_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+def validation_suite(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+    """Apply the quality rules to the warehouse, under the id of its last run unless another is given."""
     s = sources(spark, source_dir)
     store = loaded_warehouse(spark, source_dir)
-    run_id = governance.next_run_id(store) - 1
+    if governance.next_run_id(store) == 1:  # loaded without a run
+        governance.governed_run(s, store, "incremental", _state(spark, source_dir))
+    run_id = run_id or governance.next_run_id(store) - 1
     return quality.validation_suite(s, whmod.StoredWarehouse(store), store, run_id=run_id)
 
 
@@ -383,6 +440,12 @@ def profile_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.profile_tables(_as_stored(spark, source_dir))
 
 
+def document_fields(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fields that the gift-shop documents hold, and how many documents hold each."""
+    stored = _as_stored(spark, source_dir)
+    return fields.document_fields({t: fields.as_documents(stored[t]) for t in DOCUMENT_TABLES})
+
+
 def pii_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.pii_audit(spark, _as_stored(spark, source_dir))
 
@@ -436,6 +499,10 @@ def fuzzy_customer_match(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.fuzzy_customer_match(s.guest, s.shopper)
 
 
+def revenue_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue_reports.revenue_cube(derived(spark, source_dir))
+
+
 def gift_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue_reports.gift_pairs(derived(spark, source_dir))
 

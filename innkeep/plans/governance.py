@@ -61,8 +61,12 @@ def _written_by(store: TableStore, run_id: int) -> tuple[int, int]:
     return processed, rejected
 
 
-def governed_run(sources: Sources, store: TableStore, mode: str = "full") -> DataFrame:
-    """Run a full or incremental load under a run row; return the closed run row."""
+def governed_run(sources: Sources, store: TableStore, mode: str = "full",
+                 load_notes: str | None = None) -> DataFrame:
+    """Run a full or incremental load under a run row; return the closed run row.
+
+    ``load_notes`` are kept with the commits of the load.
+    """
     if mode not in ("full", "incremental"):
         raise ValueError("mode must be 'full' or 'incremental'")
     run_id = next_run_id(store)
@@ -73,9 +77,9 @@ def governed_run(sources: Sources, store: TableStore, mode: str = "full") -> Dat
     status, notes, error = "Success", None, None
     try:
         if mode == "full":
-            whmod.full_refresh(sources, store, run_id=run_id)
+            whmod.full_refresh(sources, store, run_id=run_id, notes=load_notes)
         else:
-            whmod.incremental_load(sources, store, run_id=run_id)
+            whmod.incremental_load(sources, store, run_id=run_id, notes=load_notes)
     except Exception as exc:
         status, notes, error = "Failure", f"{type(exc).__name__}: {exc}", exc
     end = _now()

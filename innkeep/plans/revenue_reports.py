@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from innkeep.functions.dates import key_month, key_year
 from innkeep.plans.facts import FACT_GIFT_SHOP_SALES_SQL, FACT_REVENUE_SQL
 from innkeep.plans.source_reports import ROOM_NIGHT_PREFIX
 
@@ -150,3 +151,42 @@ SELECT product_a, product_b, pair_orders, oa.n AS orders_a, ob.n AS orders_b,
        pair_orders * (SELECT COUNT(DISTINCT transaction_id) FROM b) / (oa.n * ob.n) AS lift
 FROM p JOIN o oa ON oa.product_id = product_a JOIN o ob ON ob.product_id = product_b
 """
+
+
+# ------------------------------------------------------------------- cube
+
+CUBE_TIMES, CUBE_PLACES, CUBE_PAYMENTS = (
+    ([], ["yr"], ["yr", "mo"]), ([], ["state"], ["state", "property_id"]), ([], ["payment_method"]))
+CUBE_LEVELS = ["yr", "mo", "state", "property_id", "payment_method"]
+
+
+def revenue_cube(wh) -> DataFrame:
+    """Bills, distinct guests and revenue at every level of time, place and payment method.
+
+    A column is null where the row covers all its values. Bills and revenue add up, since a bill
+    has one month, hotel and payment method, so lines are first reduced to a row for each guest
+    and finest group. Guests do not add up; from those few rows each level counts them anew.
+    """
+    bills = wh.fact_revenue.groupBy("transaction_id", "date_key", "property_id", "customer_id",
+                                    "payment_method").agg(F.sum("line_total").alias("revenue"))
+    finest = bills.groupBy(key_year("date_key").alias("yr"), key_month("date_key").alias("mo"), "property_id",
+                           "payment_method", "customer_id").agg(F.count("*").alias("bills"),
+                                                                F.sum("revenue").alias("revenue"))
+    finest = finest.join(wh.properties().select("property_id", "state"), "property_id")
+    sets = [[F.col(c) for c in (*t, *p, *m, "customer_id")]
+            for t in CUBE_TIMES for p in CUBE_PLACES for m in CUBE_PAYMENTS]
+    columns = [*CUBE_LEVELS, "customer_id"]
+    guests = finest.groupingSets(sets, *columns).agg(
+        F.grouping_id(*columns).alias("level"), F.sum("bills").alias("bills"), F.sum("revenue").alias("revenue"))
+    return guests.groupBy("level", *CUBE_LEVELS).agg(
+        F.sum("bills").alias("bills"), F.count("*").alias("guests"), _sum("revenue").alias("revenue")).drop("level")
+
+
+REVENUE_CUBE_SQL = f"""
+WITH r AS ({FACT_REVENUE_SQL})
+SELECT CAST(r.date_key // 10000 AS INTEGER) AS yr, CAST(r.date_key // 100 % 100 AS INTEGER) AS mo, h.state,
+       r.property_id, r.payment_method, COUNT(DISTINCT r.transaction_id) AS bills,
+       COUNT(DISTINCT r.customer_id) AS guests, CAST(SUM(r.line_total) AS DECIMAL(38,2)) AS revenue
+FROM r JOIN hotel h ON h.id = r.property_id
+GROUP BY ROLLUP (yr, mo), ROLLUP (h.state, r.property_id), ROLLUP (r.payment_method)
+"""

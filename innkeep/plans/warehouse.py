@@ -183,7 +183,7 @@ def clustered(df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- full refresh
 
-def _stored_fact(name: str, sources: Sources, since=None, until=None,
+def stored_fact(name: str, sources: Sources, since=None, until=None,
                  loaded: DataFrame | None = None) -> DataFrame:
     """A fact as stored: its columns plus the source timestamp used for marks.
 
@@ -203,6 +203,8 @@ def _stored_fact(name: str, sources: Sources, since=None, until=None,
         return facts.fact_checkin(s.stay_event, s.hotel, s.guest, since, until)
     if name == "fact_payroll":
         return facts.fact_payroll(s.paycheck, s.staff, s.hotel, since, until)
+    if name == "fact_property_amenity":
+        return facts.fact_property_amenity(s.hotel_amenity, s.hotel)
     raise KeyError(name)
 
 
@@ -218,7 +220,7 @@ def _mark_spec(name: str) -> dict:
     return {}
 
 
-def _write(store: TableStore, name: str, df: DataFrame, action: str, run_id: int | None,
+def write_table(store: TableStore, name: str, df: DataFrame, action: str, run_id: int | None,
            extra_marks: dict | None = None) -> dict:
     """Write one table batch; the commit is left to the caller."""
     marks = _mark_spec(name)
@@ -245,14 +247,15 @@ def _write_gifts(sources: Sources, store: TableStore, action: str, run_id: int |
                  **new_only) -> list[dict]:
     """Write gift sales and gift rejects at the same time; they come from the same orders."""
     sales, rejects = run_concurrently([
-        lambda n=name: _write(store, n, _stored_fact(n, sources, **new_only), action, run_id)
+        lambda n=name: write_table(store, n, stored_fact(n, sources, **new_only), action, run_id)
         for name in ("fact_gift_shop_sales", GIFT_REJECTS)])
     rejects["source_table"] = None
     return [sales, rejects]
 
 
 def full_refresh(sources: Sources, store: TableStore, calendar_start=CALENDAR_START,
-                 calendar_end=CALENDAR_END, run_id: int | None = None) -> DataFrame:
+                 calendar_end=CALENDAR_END, run_id: int | None = None,
+                 notes: str | None = None) -> DataFrame:
     """Rebuild all thirteen tables and the gift rejects; reset the load marks.
 
     Each table is written to a new batch and all of them are committed by a
@@ -262,15 +265,15 @@ def full_refresh(sources: Sources, store: TableStore, calendar_start=CALENDAR_ST
     """
     spark = sources.spark
     derived = DerivedWarehouse(sources, calendar_start, calendar_end)
-    tasks = [lambda n=name: _write(store, n, derived.table(n), "replace", run_id)
+    tasks = [lambda n=name: write_table(store, n, derived.table(n), "replace", run_id)
              for name in DIMENSION_TABLES + ("fact_property_amenity",)]
-    tasks += [lambda n=name: _write(store, n, _stored_fact(n, sources), "replace", run_id)
+    tasks += [lambda n=name: write_table(store, n, stored_fact(n, sources), "replace", run_id)
               for name in MONTH_PARTITIONED + (GIFT_REJECTS,)]
     entries = run_concurrently(tasks)
     for e in entries:
         if e["table_name"] == GIFT_REJECTS:
             e["source_table"] = None
-    store.commit(entries)
+    store.commit([{**e, "notes": notes} for e in entries])
     return counts_frame(spark, [(e["table_name"], e["rows"]) for e in entries
                                 if e["table_name"] in WAREHOUSE_TABLES])
 
@@ -373,74 +376,67 @@ def gift_order_ids(store: TableStore, *tables: str) -> DataFrame | None:
     return parts[0] if len(parts) == 1 else parts[0].union(parts[1])
 
 
+def load_dimensions(sources: Sources, store: TableStore, run_id: int | None = None,
+                    calendar_end=CALENDAR_END, notes: str | None = None) -> None:
+    """Append rows that the dimensions lack, and extend the calendar to its requested end."""
+    marks = current_marks(store)
+    s = sources
+
+    def mark(name: str, kind: str):
+        return marks[name][kind] if name in marks else None
+
+    def new_rows(name: str, build, source: DataFrame, by_id: bool) -> dict:
+        stored = store.read(name) if store.has(name) else None
+        # Keys are dense from 1 and insert-only, so the largest key is the row count.
+        offset = int(mark(name, "total") or 0)
+        since = (mark(name, "max_id"),) if by_id else ()
+        return write_table(store, name, build(source, stored, *since, offset), "append", run_id)
+
+    # Calendar: extend past its last day when the requested end is later.
+    end = dt.date.fromisoformat(calendar_end) if isinstance(calendar_end, str) else calendar_end
+    last = mark("dim_date", "max_date")
+    entries = []
+    if not store.has("dim_date"):
+        entries.append(write_table(store, "dim_date", dims.dim_date(sources.spark, CALENDAR_START, end),
+                              "replace", run_id))
+    elif last is None or last.date() < end:
+        start = last.date() + dt.timedelta(days=1) if last else dt.date.fromisoformat(CALENDAR_START)
+        entries.append(write_table(store, "dim_date", dims.dim_date(sources.spark, start, end), "append", run_id))
+
+    entries += run_concurrently([
+        lambda: new_rows("dim_property", dims.dim_property, s.hotel, True),
+        lambda: new_rows("dim_customer", dims.dim_customer, s.guest, True),
+        lambda: new_rows("dim_product", dims.dim_product, s.folio_line, False),
+        lambda: new_rows("dim_employee", dims.dim_employee, s.staff, True),
+        lambda: new_rows("dim_amenity", dims.dim_amenity, s.hotel_amenity, False),
+        lambda: new_rows("dim_shop", dims.dim_shop, s.gift_shop, False),
+        lambda: new_rows("dim_gift_product", dims.dim_gift_product, s.gift_product, False),
+    ])
+    store.commit([{**e, "notes": notes} for e in entries])
+
+
 def incremental_load(sources: Sources, store: TableStore, run_id: int | None = None,
-                     calendar_end=CALENDAR_END) -> DataFrame:
+                     calendar_end=CALENDAR_END, notes: str | None = None) -> DataFrame:
     """Append only source rows past the stored marks; dimensions first, then facts.
 
     A warehouse with no marks is loaded in full. Each table's batch commits
     with its new mark in one log row, so a crash between tables leaves every
     committed table consistent with its mark and a retry adds no duplicates.
-    Returns the load state after the run.
+    Returns the load state after the run. ``notes`` are kept with its commits.
     """
-    spark = sources.spark
     marks = current_marks(store)
     s = sources
 
-    def existing(name: str) -> DataFrame | None:
-        return store.read(name) if store.has(name) else None
-
-    def since_id(name: str):
-        st = marks.get(name)
-        return None if st is None else st["max_id"]
-
     def since_date(name: str):
-        st = marks.get(name)
-        return None if st is None else st["max_date"]
-
-    def as_date(value):
-        return value.date() if isinstance(value, dt.datetime) else value
+        return marks[name]["max_date"] if name in marks else None
 
-    def key_offset(name: str) -> int:
-        # Keys are dense from 1 and insert-only, so the largest key is the row count.
-        st = marks.get(name)
-        return 0 if st is None else int(st["total"])
-
-    phase: list[dict] = []
-    # Calendar: extend past its last day when the requested end is later.
-    end = dt.date.fromisoformat(calendar_end) if isinstance(calendar_end, str) else calendar_end
-    cal_mark = since_date("dim_date")
-    if not store.has("dim_date"):
-        phase.append(_write(store, "dim_date", dims.dim_date(spark, CALENDAR_START, end), "replace", run_id))
-    elif cal_mark is None or cal_mark.date() < end:
-        start = (cal_mark.date() + dt.timedelta(days=1)) if cal_mark else dt.date.fromisoformat(CALENDAR_START)
-        phase.append(_write(store, "dim_date", dims.dim_date(spark, start, end), "append", run_id))
-
-    dim_builders = {
-        "dim_property": lambda ex: dims.dim_property(s.hotel, ex, since_id("dim_property"),
-                                                     key_offset("dim_property")),
-        "dim_customer": lambda ex: dims.dim_customer(s.guest, ex, since_id("dim_customer"),
-                                                     key_offset("dim_customer")),
-        "dim_product": lambda ex: dims.dim_product(s.folio_line, ex, key_offset("dim_product")),
-        "dim_employee": lambda ex: dims.dim_employee(s.staff, ex, since_id("dim_employee"),
-                                                     key_offset("dim_employee")),
-        "dim_amenity": lambda ex: dims.dim_amenity(s.hotel_amenity, ex, key_offset("dim_amenity")),
-        "dim_shop": lambda ex: dims.dim_shop(s.gift_shop, ex, key_offset("dim_shop")),
-        "dim_gift_product": lambda ex: dims.dim_gift_product(s.gift_product, ex, key_offset("dim_gift_product")),
-    }
-
-    def load_dimension(name: str, build) -> dict:
-        return _write(store, name, build(existing(name)), "append", run_id)
-
-    # Dimensions first, committed together; then the facts, committed together.
-    phase += run_concurrently([lambda n=name, b=build: load_dimension(n, b)
-                               for name, build in dim_builders.items()])
-    store.commit(phase)
+    load_dimensions(sources, store, run_id, calendar_end, notes)
 
     def load_dated(name: str) -> dict:
         mark = since_date(name)
-        if name != "fact_revenue":
-            mark = as_date(mark)
-        return _write(store, name, _stored_fact(name, s, since=mark), "append", run_id)
+        if name != "fact_revenue" and isinstance(mark, dt.datetime):
+            mark = mark.date()
+        return write_table(store, name, stored_fact(name, s, since=mark), "append", run_id)
 
     def load_gift() -> list[dict]:
         gift_mark = since_date("fact_gift_shop_sales")
@@ -448,12 +444,14 @@ def incremental_load(sources: Sources, store: TableStore, run_id: int | None = N
         return _write_gifts(s, store, "append", run_id, since=gift_mark, loaded=loaded)
 
     def load_pairs() -> dict:
-        pairs = facts.fact_property_amenity(s.hotel_amenity, s.hotel, existing("fact_property_amenity"))
-        return _write(store, "fact_property_amenity", pairs, "append", run_id)
+        stored = store.read("fact_property_amenity") if store.has("fact_property_amenity") else None
+        pairs = facts.fact_property_amenity(s.hotel_amenity, s.hotel, stored)
+        return write_table(store, "fact_property_amenity", pairs, "append", run_id)
 
     done = run_concurrently([lambda: load_dated("fact_revenue"), lambda: load_dated("fact_checkin"),
                              lambda: load_dated("fact_payroll"), load_gift, load_pairs])
-    store.commit([e for item in done for e in (item if isinstance(item, list) else [item])])
+    entries = [e for item in done for e in (item if isinstance(item, list) else [item])]
+    store.commit([{**e, "notes": notes} for e in entries])
     return load_state(store)
 
 
@@ -488,9 +486,9 @@ def rebuild_table(sources: Sources, store: TableStore, name: str, run_id: int |
     if name in ("fact_gift_shop_sales", GIFT_REJECTS):
         store.commit(_write_gifts(sources, store, "replace", run_id))
     elif name in MONTH_PARTITIONED:
-        store.commit([_write(store, name, _stored_fact(name, sources), "replace", run_id)])
+        store.commit([write_table(store, name, stored_fact(name, sources), "replace", run_id)])
     else:
-        store.commit([_write(store, name, derived.table(name), "replace", run_id)])
+        store.commit([write_table(store, name, derived.table(name), "replace", run_id)])
     return StoredWarehouse(store).table(name).select(*TABLE_COLUMNS[name])
 
 
@@ -501,7 +499,7 @@ def cluster_fact_tables(sources: Sources, store: TableStore, run_id: int | None
     observed while the rewrite runs.
     """
     spark = sources.spark
-    entries = run_concurrently([lambda n=name: _write(store, n, _stored_fact(n, sources), "replace", run_id)
+    entries = run_concurrently([lambda n=name: write_table(store, n, stored_fact(n, sources), "replace", run_id)
                                 for name in MONTH_PARTITIONED + (GIFT_REJECTS,)])
     for e in entries:
         if e["table_name"] == GIFT_REJECTS:
@@ -519,9 +517,9 @@ def late_row_catchup(sources: Sources, store: TableStore, lookback_days: int = 7
     Candidate rows fall in ``(mark - lookback, mark]`` and are built exactly
     as the fact defines them; rows whose source identity (bill line, stay
     event, gift order line) is already in the fact are dropped by an
-    anti-join against the fact restricted to the same window's dates, so
-    the anti-join reads a few days of the fact rather than all of it. Marks
-    do not move.
+    anti-join. For bill lines and stay events it reads only the window's
+    days of the fact. A line of a gift order that could not load before,
+    because its product was unknown, loads too. Marks do not move.
     """
     spark = sources.spark
     marks = current_marks(store)
@@ -540,15 +538,15 @@ def late_row_catchup(sources: Sources, store: TableStore, lookback_days: int = 7
             since, until = low.date() - dt.timedelta(days=1), mark.date()
         else:
             since, until = low - dt.timedelta(microseconds=1), mark
-        # Copies of an order may carry other dates, so orders are compared with all loaded ones.
-        loaded = gift_order_ids(store, name) if name == "fact_gift_shop_sales" else None
-        late = _stored_fact(name, sources, since=since, until=until, loaded=loaded)
+        late = stored_fact(name, sources, since=since, until=until)
         lo_key = low.year * 10000 + low.month * 100 + low.day
-        existing = (stored.table(name)
-                    .where((F.col(MONTH_COLUMN) >= lo_key // 100) & (F.col("date_key") >= lo_key))
-                    .select(*identity))
+        existing = stored.table(name)
+        # Copies of a gift order may carry other dates, so its lines are compared with all loaded ones.
+        if name != "fact_gift_shop_sales":
+            existing = existing.where((F.col(MONTH_COLUMN) >= lo_key // 100) & (F.col("date_key") >= lo_key))
+        existing = existing.select(*identity)
         new_rows = late.join(existing, identity, "left_anti")
-        entry = _write(store, name, new_rows, "append", run_id)
+        entry = write_table(store, name, new_rows, "append", run_id)
         entry["max_date"] = None
         entry["max_id"] = None
         store.commit([entry])

@@ -54,6 +54,36 @@ def monthly_property_revenue(wh) -> DataFrame:
             .orderBy("property_name", "yr", "mo"))
 
 
+def monthly_totals(wh) -> DataFrame:
+    """Hotel revenue, check-ins, payroll in dollars and gift revenue of every month with a fact row."""
+    measures = {
+        "revenue": ("fact_revenue", F.sum("line_total")),
+        "checkins": ("fact_checkin", F.count("*")),
+        "payroll": ("fact_payroll", F.sum("gross_pay").cast("decimal(38,2)") / 100),
+        "gift_revenue": ("fact_gift_shop_sales", F.sum("line_total")),
+    }
+    months = [key_year("date_key").alias("yr"), key_month("date_key").alias("mo")]
+    out = None
+    for name, (fact, value) in measures.items():
+        part = wh.table(fact).groupBy(*months).agg(value.alias(name))
+        out = part if out is None else out.join(part, ["yr", "mo"], "full")
+    return out.select("yr", "mo", *(
+        F.coalesce(c, F.lit(0)).cast("bigint" if c == "checkins" else "decimal(38,2)").alias(c) for c in measures))
+
+
+MONTHLY_TOTALS_SQL = "WITH " + WAREHOUSE_FACTS_SQL + """,
+m AS (
+  SELECT date_key // 100 AS ym, line_total AS r, 0 AS c, 0 AS p, 0 AS g FROM fact_revenue
+  UNION ALL SELECT date_key // 100, 0, 1, 0, 0 FROM fact_checkin
+  UNION ALL SELECT date_key // 100, 0, 0, gross_pay, 0 FROM fact_payroll
+  UNION ALL SELECT date_key // 100, 0, 0, 0, line_total FROM fact_gift_shop_sales
+)
+SELECT CAST(ym // 100 AS INTEGER) AS yr, CAST(ym % 100 AS INTEGER) AS mo, SUM(r) AS revenue,
+       CAST(SUM(c) AS BIGINT) AS checkins, SUM(p) / 100.0 AS payroll, SUM(g) AS gift_revenue
+FROM m GROUP BY ym
+"""
+
+
 MONTHLY_PROPERTY_REVENUE_SQL = "WITH " + WAREHOUSE_FACTS_SQL + """
 SELECT h.name AS property_name, CAST(r.date_key // 10000 AS INTEGER) AS yr,
        CAST(r.date_key // 100 % 100 AS INTEGER) AS mo, CAST(COUNT(*) AS BIGINT) AS line_count,

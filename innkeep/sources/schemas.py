@@ -79,6 +79,12 @@ PROPERTY_ROOMS = _struct(
     ("resort_fee", MONEY),
 )
 
+# What arrived when: each row names one received bill, stay event, paycheck or gift order.
+ARRIVAL = _struct(
+    ("id", LONG), ("arrived_at", TS), ("folio_id", LONG), ("stay_event_id", LONG), ("paycheck_id", LONG),
+    ("gift_order_id", LONG),
+)
+
 # The relational hotel-system extracts, in load order.
 RELATIONAL_TABLES = (
     "hotel", "guest", "stay_event", "folio", "folio_line", "staff", "paycheck", "hotel_amenity",
@@ -104,6 +110,7 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "shopper": SHOPPER,
     "room_type": ROOM_TYPE,
     "property_rooms": PROPERTY_ROOMS,
+    "arrival": ARRIVAL,
 }
 
 # Column holding each table's activity date, used by profiling and by the
