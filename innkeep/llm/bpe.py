@@ -24,6 +24,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from innkeep.llm.batches import BoundedCache, id_and_text, map_texts
 
@@ -60,6 +61,7 @@ class WordBpe:
         self.merged = [vocab[a + b] for a, b in model["merges"]]
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.words = regex.compile(pattern)
+        self.path = path
         self.specials = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self.of_word = BoundedCache(self._word)
         self.of_chunk = BoundedCache(self._chunk)
@@ -161,8 +163,23 @@ class WordBpe:
         ids = self._merge(ids)
         return pack(f"<{len(ids)}i", *ids)
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        return Tokenizer.from_file(self.path)
+
+    def _new_characters(self, chunk: str) -> bytes:
+        """Ids of a stretch with characters that Python's Unicode tables don't know.
+
+        Whether they are letters, and their lower case, is for the tokenizer library to say.
+        """
+        plain = self.library.normalizer.normalize_str(chunk)
+        found = self.library.pre_tokenizer.pre_tokenize_str(plain)
+        return b"".join(self.of_word[plain[a:b]] for _, (a, b) in found)
+
     def _chunk(self, chunk: str) -> bytes:
         """Ids of a stretch of text without white space, as little-endian 32-bit integers."""
+        if not chunk.isascii() and "Cn" in map(unicodedata.category, chunk):
+            return self._new_characters(chunk)
         plain = chunk if chunk.isascii() else unicodedata.normalize("NFC", chunk)
         plain = plain.replace("Σ", "σ").lower()
         if plain.isalpha():

@@ -18,7 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -27,7 +27,7 @@ from innkeep.llm.components import prepare_checkpoints
 from innkeep.llm.divergence import terms
 from innkeep.llm.shingles import mixed
 
-#: Most documents of a language that its model is fitted on; they are the first by a hash of their id.
+#: Documents of a language that its model is fitted on, roughly; a hash of their ids chooses them.
 TRAINING_DOCUMENTS = 3000
 #: Longest piece looked for, longest word used for fitting, and passes over the words.
 PIECE, TRAINING_WORD, PASSES = 12, 30, 3
@@ -251,7 +251,7 @@ def expected_counts(words: DataFrame, model: PieceModel, path: str) -> np.ndarra
 
 def fit_languages(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text",
                   lang_col: str = "lang") -> PieceModel:
-    """Fit a model to at most TRAINING_DOCUMENTS documents of each language, whole texts.
+    """Fit a model to about TRAINING_DOCUMENTS documents of each language, whole texts.
 
     Rows without an id, a text or a language and those held out take no part. The driver gets one
     row for each language and for each of its pieces in the vocabulary.
@@ -261,14 +261,14 @@ def fit_languages(docs: DataFrame, path: str, id_col: str = "doc_id", text_col:
                         & F.col(lang_col).isNotNull())
     usable = usable.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"),
                            F.xxhash64(id_col).alias("place"))
-    first = Window.partitionBy("lang").orderBy("place")
-    last = usable.select("lang", "place").withColumn("n", F.row_number().over(first)).where(
-        F.col("n") <= TRAINING_DOCUMENTS).groupBy("lang").agg(F.max("place").alias("last"))
     sizes = dict(sorted(usable.groupBy("lang").count().collect()))
     model = PieceModel(list(sizes), np.array(list(sizes.values()), float), len(vocabulary(path).lengths))
     if sizes:
-        # One row for each language, so that the documents need no shuffle.
-        chosen = usable.join(F.broadcast(last), "lang").where("place <= last").select("lang", "text")
+        # Hashes are spread evenly, so a language's share of them holds that share of its rows.
+        part = {x: min(1.0, TRAINING_DOCUMENTS / n) for x, n in sizes.items()}
+        last = docs.sparkSession.createDataFrame(list(part.items()), "lang string, part double")
+        place = F.pmod("place", F.lit(2**31)) / 2**31
+        chosen = usable.join(F.broadcast(last), "lang").where(place < F.col("part")).select("lang", "text")
         words = word_counts(chosen).checkpoint()
         for _ in range(PASSES):
             model.update(expected_counts(words, model, path))

@@ -29,6 +29,7 @@ from innkeep.llm.components import prepare_checkpoints
 from innkeep.llm.shingles import mixed, runs, word_hashes, words
 
 ANCHOR_WORDS = 8
+KEPT_BYTES = 6
 #: Occurrences of one anchor that a task compares at once; what is left open between such parts
 #: is settled by a join on the windows themselves.
 PART_ROWS = 100_000
@@ -43,14 +44,27 @@ def anchors(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np
     at = np.lib.stride_tricks.sliding_window_view(seeds, width).argmin(axis=1)
     at += np.arange(len(at))
     first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
-    return seeds[at[first]], first, (runs(hashes, window) >> np.uint64(32)).astype(np.uint32)
+    return seeds[at[first]], first, runs(hashes, window)
 
 
-def binary(values: np.ndarray, counts: np.ndarray) -> pa.Array:
-    """Cut one array into binary cells of so many values."""
-    ends = np.r_[0, np.cumsum(counts * values.itemsize)].astype(np.int32)
+def binary(hashes: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Cut an array of window hashes into binary cells of so many; six bytes of each are kept.
+
+    They only tell the windows of one anchor apart.
+    """
+    ends = np.r_[0, np.cumsum(counts * KEPT_BYTES)].astype(np.int32)
+    kept = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - KEPT_BYTES:]
     return pa.Array.from_buffers(pa.binary(), len(counts), [
-        None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(values))])
+        None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(kept))])
+
+
+def window_hashes(cells: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in binary cells, without the bytes left out, and their number in each cell."""
+    ends = np.frombuffer(cells.buffers()[1], np.int32)[cells.offset:cells.offset + len(cells) + 1]
+    kept = np.frombuffer(cells.buffers()[2], np.uint8)[ends[0]:ends[-1]].reshape(-1, KEPT_BYTES)
+    hashes = np.zeros((len(kept), 8), np.uint8)
+    hashes[:, 8 - KEPT_BYTES:] = kept
+    return hashes.view("<u8").ravel(), np.diff(ends) // KEPT_BYTES
 
 
 def spread(anchor: np.ndarray, key: np.ndarray, start: np.ndarray, counts: np.ndarray,
@@ -87,10 +101,7 @@ def settle(batch: pa.RecordBatch, window: int, parted: set[int]) -> list[np.ndar
     occurrences come in parts, one occurrence of each window is listed too, with its hash there.
     """
     anchor, key, start = (batch.column(i).to_numpy() for i in range(3))
-    cells = batch.column(3)
-    ends = np.frombuffer(cells.buffers()[1], np.int32)[cells.offset:cells.offset + len(cells) + 1]
-    seen = np.frombuffer(cells.buffers()[2], np.uint32)[ends[0] // 4:ends[-1] // 4]
-    counts = np.diff(ends) // 4
+    seen, counts = window_hashes(batch.column(3))
     row = np.repeat(np.arange(len(counts)), counts)
     place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts) + start[row]
     full = mixed(anchor.view(np.uint64)[row] + seen)

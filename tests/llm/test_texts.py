@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -244,3 +245,33 @@ def test_empty_tables_and_null_ids(spark):
                 lambda d: quality.quality_report(d, labels)):
         assert run(empty).count() == 0
         assert run(some).where(F.col("doc_id").isNull()).count() == 2
+
+
+def test_every_known_character_is_encoded_as_by_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, own = Tokenizer.from_file(path), bpe.load(path)
+    known = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}\x00]", "".join(map(chr, range(0x110000))))
+    texts = [f"A{c}+ {c}1b" for c in known]
+    assert len(texts) > 150_000
+    for text, want in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(own.encode(text), "<i4").tolist() == want.ids, ascii(text)
+
+
+def test_a_common_phrase_alone_removes_nothing(spark):
+    rng = random.Random(3)
+    phrase = "all of these texts share only eight words"
+    rows = [(i, " ".join([*(f"w{rng.random()}" for _ in range(30)), phrase, *(f"w{rng.random()}" for _ in range(30))]))
+            for i in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert repeats.repeat_report(docs).where("n_removed > 0 OR n_words != 68").count() == 0
+
+
+def test_personal_data_is_counted_by_kind(spark):
+    rng = random.Random(8)
+    parts = {"email": "jo@example.test", "ip": "10.0.0.7", "card": "4111 1111 1111 1111", "phone": "+1 (555) 010-9999"}
+    texts = [[rng.choice([*parts, "word"]) for _ in range(rng.randint(0, 6))] for _ in range(60)]
+    docs = spark.createDataFrame([(i, " word ".join(parts.get(k, k) for k in t)) for i, t in enumerate(texts)],
+                                 "doc_id bigint, text string")
+    got = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in
+           personal_data.personal_data_report(docs).collect()}
+    assert got == {i: tuple(t.count(k) for k in parts) for i, t in enumerate(texts)}
