@@ -71,12 +71,17 @@ def monthly_totals(wh) -> DataFrame:
         F.coalesce(c, F.lit(0)).cast("bigint" if c == "checkins" else "decimal(38,2)").alias(c) for c in measures))
 
 
-MONTHLY_TOTALS_SQL = "WITH " + WAREHOUSE_FACTS_SQL + """,
+# Over the source rows that have arrived.
+ARRIVED_TOTALS_SQL = "WITH " + WAREHOUSE_FACTS_SQL + """,
 m AS (
   SELECT date_key // 100 AS ym, line_total AS r, 0 AS c, 0 AS p, 0 AS g FROM fact_revenue
+  WHERE transaction_id IN (SELECT folio_id FROM arrival)
   UNION ALL SELECT date_key // 100, 0, 1, 0, 0 FROM fact_checkin
+  WHERE event_id IN (SELECT stay_event_id FROM arrival)
   UNION ALL SELECT date_key // 100, 0, 0, gross_pay, 0 FROM fact_payroll
+  WHERE payroll_id IN (SELECT paycheck_id FROM arrival)
   UNION ALL SELECT date_key // 100, 0, 0, 0, line_total FROM fact_gift_shop_sales
+  WHERE transaction_id IN (SELECT gift_order_id FROM arrival)
 )
 SELECT CAST(ym // 100 AS INTEGER) AS yr, CAST(ym % 100 AS INTEGER) AS mo, SUM(r) AS revenue,
        CAST(SUM(c) AS BIGINT) AS checkins, SUM(p) / 100.0 AS payroll, SUM(g) AS gift_revenue

@@ -14,7 +14,7 @@ from innkeep.sources.tables import Sources
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in SOURCE_TABLES + INVENTORY_TABLES:
+    for t in (*SOURCE_TABLES, *INVENTORY_TABLES, "arrival"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
     return con
 

@@ -146,7 +146,7 @@ def test_streamed_arrivals_are_in_the_reports_once(spark, small_dir, scratch_dir
         for _ in range(2):  # starting again without new files adds nothing
             warehouse_stream(src, f"{scratch_dir}/arrival", store, f"{scratch_dir}/checkpoint").awaitTermination()
     wh = whmod.StoredWarehouse(store)
-    assert_matches_sql(warehouse_reports.monthly_totals(wh), duck(small_dir), warehouse_reports.MONTHLY_TOTALS_SQL)
+    assert_matches_sql(warehouse_reports.monthly_totals(wh), duck(small_dir), warehouse_reports.ARRIVED_TOTALS_SQL)
     for name in (*KEYS, whmod.GIFT_REJECTS):
         assert wh.table(name).count() == whmod.stored_fact(name, src).count()
 

@@ -56,6 +56,8 @@ CASES = [
     (jobs.amenities_vs_revenue, dashboard.AMENITIES_VS_REVENUE_SQL),
     (jobs.checkin_heatmap, dashboard.CHECKIN_HEATMAP_SQL),
     (jobs.daily_in_house, analytics.DAILY_IN_HOUSE_SQL),
+    (jobs.revenue_cube, revenue_reports.REVENUE_CUBE_SQL),
+    (jobs.warehouse_stream, warehouse_reports.ARRIVED_TOTALS_SQL),
     (jobs.fk_integrity, quality.FK_INTEGRITY_SQL),
     (jobs.customer_overlap, quality.CUSTOMER_OVERLAP_SQL),
     (jobs.null_completeness, quality.NULL_COMPLETENESS_SQL),
