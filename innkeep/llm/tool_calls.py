@@ -10,6 +10,7 @@ texts.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,6 +23,7 @@ from innkeep.llm.components import prepare_checkpoints
 TYPES = {"object": dict, "array": list, "string": str, "integer": int, "number": (int, float),
          "boolean": bool, "null": type(None)}
 REFERENCE = "$result"
+DEPTH = 100
 
 
 def references(value: object) -> Iterator[str]:
@@ -68,8 +70,30 @@ def fault(value: object, schema: dict, at: str = "arguments") -> str | None:
     return None
 
 
+def escaped(text: str) -> str:
+    """A text whose halves of characters, which UTF-8 cannot hold, are written as JSON escapes."""
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
 def canonical(value: object) -> str:
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return escaped(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False,
+                              allow_nan=False))
+
+
+def read_arguments(text: str | None) -> object:
+    """The value that a text holds, or None: for no JSON, infinite numbers and very deep nesting."""
+    try:
+        value = json.loads(text or "null")
+        canonical(value)
+    except (ValueError, RecursionError):
+        return None
+    level, depth = [value], 0
+    while level := [x for v in level if isinstance(v, (dict, list))
+                    for x in (v.values() if isinstance(v, dict) else v)]:
+        depth += 1
+        if depth > DEPTH:
+            return None
+    return value
 
 
 def levels(calls: DataFrame) -> DataFrame:
@@ -110,8 +134,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     JSON. Within a conversation, (level, turn, call_id) is an order in which calls can run. Status
     is the first that applies of: ``no call`` (a result alone), ``not JSON``, ``unknown tool``,
     ``invalid`` (see fault), ``circular``, ``no result``, ``linked``. Of rows that repeat an id in a
-    conversation, the call with the least turn and the least result count. Null arguments are not
-    JSON; rows without conversation or call id are left out, and so are other columns.
+    conversation, the call with the least turn and the least result count. Null arguments,
+    infinite numbers and more than 100 levels of nesting are not JSON; rows without conversation or call id are left out, and so are other columns.
     """
     prepare_checkpoints(calls)
     key = ["conv_id", "call_id"]
@@ -124,14 +148,12 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
         plain, needs, faults = [], [], []
         for text in texts:
             name, arguments = json.loads(text)
-            try:
-                value = json.loads(arguments) if arguments is not None else None
-            except ValueError:
-                value = None
+            value = read_arguments(arguments)
             broken = "not JSON" if value is None else "unknown tool" if name not in schemas else None
             plain.append(None if value is None else canonical(value))
-            needs.append(sorted(set(references(value))))
-            faults.append(broken or fault(value, schemas[name]))
+            needs.append(sorted({x for x in references(value) if escaped(x) == x}))
+            found = broken or fault(value, schemas[name])
+            faults.append(found and escaped(found))
         return {"arguments": pa.array(plain, pa.string()),
                 "needs": pa.array(needs, pa.list_(pa.string())),
                 "fault": pa.array(faults, pa.string())}

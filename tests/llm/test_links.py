@@ -78,3 +78,19 @@ def test_tool_calls_are_linked_in_order(spark):
     assert json.loads(rows[1, "two"].record)["arguments"]["a"] == {"$result": "one"}
     assert rows[1, "bad"].fault == "arguments.a: not of type integer"
     assert tool_calls.link_tool_calls(calls.limit(0), results.limit(0), SCHEMAS).count() == 0
+
+
+def test_hostile_arguments_get_a_status(spark):
+    arguments = {"half": ('{"a":"\\ud800"}', "linked"), "name": ('{"\\udfff":1}', "invalid"),
+                 "need": ('{"a":{"$result":"\\ud800"}}', "linked"), "nan": ('{"a":NaN}', "not JSON"),
+                 "huge": ('{"a":1e999}', "not JSON"), "digits": ("9" * 9000, "not JSON"),
+                 "deep": ("[" * 101 + "]" * 101, "invalid"), "deeper": ("[" * 102 + "]" * 102, "not JSON"),
+                 "deepest": ("[" * 200_000, "not JSON"), "closed": ("[" * 200_000 + "]" * 200_000, "not JSON")}
+    calls = spark.createDataFrame([(1, 0, c, "tool", text) for c, (text, _) in arguments.items()],
+                                  "conv_id bigint, turn int, call_id string, name string, arguments string")
+    results = spark.createDataFrame([(1, c, "done") for c in arguments], "conv_id bigint, call_id string, result string")
+    schema = {"type": "object", "additionalProperties": False, "properties": {"a": {}}}
+    rows = tool_calls.link_tool_calls(calls, results, {"tool": schema}).collect()
+    assert {r.call_id: r.status for r in rows} == {c: status for c, (_, status) in arguments.items()}
+    half = next(r.record for r in rows if r.call_id == "half")
+    assert json.loads(half)["arguments"] == {"a": "\ud800"} and "NaN" not in "".join(r.record for r in rows)
