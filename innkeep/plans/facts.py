@@ -205,60 +205,69 @@ def placed_orders(gift_order: DataFrame, gift_shop: DataFrame, hotel: DataFrame,
     return resolved.withColumn("reason", reason)
 
 
-def _order_lines(orders: DataFrame) -> DataFrame:
-    return orders.select(
-        "id", "timestamp", "store_id", "_located_at", "payment",
-        F.posexplode("line_items").alias("_pos", "item"))
+def gift_lines(gift_order: DataFrame, gift_shop: DataFrame, gift_product: DataFrame, hotel: DataFrame,
+               since: dt.datetime | None = None, until: dt.datetime | None = None,
+               loaded: DataFrame | None = None) -> DataFrame:
+    """Every line of the unique orders, with its product or the ``reason`` why it can't load.
 
-
-def fact_gift_shop_sales(gift_order: DataFrame, gift_shop: DataFrame, gift_product: DataFrame,
-                         hotel: DataFrame, since: dt.datetime | None = None,
-                         until: dt.datetime | None = None, with_source_ts: bool = False,
-                         loaded: DataFrame | None = None) -> DataFrame:
-    """One row per line item of a placed order whose description names a product exactly.
-
-    ``with_source_ts`` keeps the order timestamp as ``order_ts``.
+    An order that can't load as a whole has one row, without a line number. Sales and rejects are
+    both cut from this frame, so a load resolves its orders once.
     """
-    orders = placed_orders(gift_order, gift_shop, hotel, since, until, loaded).where(F.col("reason").isNull())
-    lines = _order_lines(orders).withColumn("description", F.col("item.description"))
-    sold = lines.join(product_by_name(gift_product), "description")
+    orders = placed_orders(gift_order, gift_shop, hotel, since, until, loaded)
+    whole = F.array(F.lit(None))
+    lines = orders.select(
+        "id", "timestamp", "store_id", "_located_at", "payment", "reason",
+        F.posexplode(F.when(F.col("reason").isNull(), F.col("line_items")).otherwise(whole)).alias("_pos", "item"))
+    named = lines.withColumn("description", F.col("item.description"))
+    unknown = F.when(F.col("product_id").isNull(), F.lit("unknown_product"))
+    return named.join(product_by_name(gift_product), "description", "left").select(
+        "id", "timestamp", "store_id", "_located_at", "payment", "item", "product_id",
+        F.when(F.col("reason").isNull(), F.col("_pos") + 1).cast("int").alias("line_no"),
+        F.coalesce("reason", unknown).alias("reason"))
+
+
+def sold_lines(lines: DataFrame, with_source_ts: bool = False) -> DataFrame:
+    """The sales among ``gift_lines``; ``with_source_ts`` keeps the order timestamp as ``order_ts``."""
     sale_amount = to_cents("item.amount_per", default=0)
-    quantity = F.coalesce(F.col("item.quantity"), F.lit(1))
-    return sold.select(
-        F.col("id").alias("transaction_id"),
-        (F.col("_pos") + 1).cast("int").alias("line_no"),
+    quantity = F.coalesce(F.col("item.quantity"), F.lit(1)).cast("int")
+    return lines.where(F.col("reason").isNull()).select(
+        F.col("id").alias("transaction_id"), "line_no",
         date_key("timestamp").alias("date_key"),
         F.col("_located_at").alias("property_id"),
         F.col("store_id").alias("shop_id"),
         "product_id",
         sale_amount.alias("sale_amount"),
-        quantity.cast("int").alias("quantity"),
-        (sale_amount * quantity.cast("int")).alias("line_total"),
+        quantity.alias("quantity"),
+        (sale_amount * quantity).alias("line_total"),
         F.coalesce(F.col("payment.method"), F.lit("Unknown")).alias("payment_method"),
         F.coalesce(F.col("payment.status"), F.lit("Unknown")).alias("payment_status"),
         *([F.col("timestamp").alias("order_ts")] if with_source_ts else []),
     )
 
 
+def rejected_lines(lines: DataFrame, with_source_ts: bool = False) -> DataFrame:
+    """The rejects among ``gift_lines``; ``with_source_ts`` keeps the order timestamp as ``order_ts``."""
+    return lines.where(F.col("reason").isNotNull()).select(
+        F.col("id").alias("transaction_id"), "line_no", "reason",
+        *([F.col("timestamp").alias("order_ts")] if with_source_ts else []))
+
+
+def fact_gift_shop_sales(gift_order: DataFrame, gift_shop: DataFrame, gift_product: DataFrame,
+                         hotel: DataFrame, since: dt.datetime | None = None,
+                         until: dt.datetime | None = None, with_source_ts: bool = False,
+                         loaded: DataFrame | None = None) -> DataFrame:
+    """One row per line item of a placed order whose description names a product exactly."""
+    return sold_lines(gift_lines(gift_order, gift_shop, gift_product, hotel, since, until, loaded),
+                      with_source_ts)
+
+
 def gift_rejects(gift_order: DataFrame, gift_shop: DataFrame, gift_product: DataFrame,
                  hotel: DataFrame, since: dt.datetime | None = None,
                  until: dt.datetime | None = None, with_source_ts: bool = False,
                  loaded: DataFrame | None = None) -> DataFrame:
-    """Orders that cannot load (once each, no line number) and lines naming no product.
-
-    ``with_source_ts`` keeps the order timestamp as ``order_ts``.
-    """
-    orders = placed_orders(gift_order, gift_shop, hotel, since, until, loaded)
-    ts = [F.col("timestamp").alias("order_ts")] if with_source_ts else []
-    order_rejects = orders.where(F.col("reason").isNotNull()).select(
-        F.col("id").alias("transaction_id"), F.lit(None).cast("int").alias("line_no"), "reason", *ts)
-    lines = _order_lines(orders.where(F.col("reason").isNull())).withColumn(
-        "description", F.col("item.description"))
-    unknown = lines.join(product_by_name(gift_product), "description", "left_anti")
-    line_rejects = unknown.select(
-        F.col("id").alias("transaction_id"), (F.col("_pos") + 1).cast("int").alias("line_no"),
-        F.lit("unknown_product").alias("reason"), *ts)
-    return order_rejects.unionByName(line_rejects)
+    """Orders that cannot load (once each, no line number) and lines naming no product."""
+    return rejected_lines(gift_lines(gift_order, gift_shop, gift_product, hotel, since, until, loaded),
+                          with_source_ts)
 
 
 # ----------------------------------------------------------- reference SQL

@@ -245,14 +245,24 @@ def write_table(store: TableStore, name: str, df: DataFrame, action: str, run_id
 
 def _write_gifts(sources: Sources, store: TableStore, action: str, run_id: int | None,
                  **new_only) -> list[dict]:
-    """Write gift sales and gift rejects at the same time; they come from the same orders."""
-    sales, rejects = run_concurrently([
-        lambda n=name: write_table(store, n, stored_fact(n, sources, **new_only), action, run_id)
-        for name in ("fact_gift_shop_sales", GIFT_REJECTS)])
-    rejects["source_table"] = None
+    """Write gift sales, then gift rejects, from order lines that are resolved once for both."""
+    s = sources
+    lines = facts.gift_lines(s.gift_order, s.gift_shop, s.gift_product, s.hotel, **new_only).persist()
+    try:
+        sales = write_table(store, "fact_gift_shop_sales", facts.sold_lines(lines, True), action, run_id)
+        rejects = write_table(store, GIFT_REJECTS, facts.rejected_lines(lines, True), action, run_id)
+    finally:
+        lines.unpersist()
     return [sales, rejects]
 
 
+def _write_dated(sources: Sources, store: TableStore, run_id: int | None) -> list:
+    """Tasks that write the dated facts and the gift rejects anew; each returns its commit entries."""
+    return [lambda: _write_gifts(sources, store, "replace", run_id)] + [
+        lambda n=name: [write_table(store, n, stored_fact(n, sources), "replace", run_id)]
+        for name in MONTH_PARTITIONED if name != "fact_gift_shop_sales"]
+
+
 def full_refresh(sources: Sources, store: TableStore, calendar_start=CALENDAR_START,
                  calendar_end=CALENDAR_END, run_id: int | None = None,
                  notes: str | None = None) -> DataFrame:
@@ -265,14 +275,10 @@ def full_refresh(sources: Sources, store: TableStore, calendar_start=CALENDAR_ST
     """
     spark = sources.spark
     derived = DerivedWarehouse(sources, calendar_start, calendar_end)
-    tasks = [lambda n=name: write_table(store, n, derived.table(n), "replace", run_id)
-             for name in DIMENSION_TABLES + ("fact_property_amenity",)]
-    tasks += [lambda n=name: write_table(store, n, stored_fact(n, sources), "replace", run_id)
-              for name in MONTH_PARTITIONED + (GIFT_REJECTS,)]
-    entries = run_concurrently(tasks)
-    for e in entries:
-        if e["table_name"] == GIFT_REJECTS:
-            e["source_table"] = None
+    tasks = _write_dated(sources, store, run_id) + [
+        lambda n=name: [write_table(store, n, derived.table(n), "replace", run_id)]
+        for name in DIMENSION_TABLES + ("fact_property_amenity",)]
+    entries = [e for written in run_concurrently(tasks) for e in written]
     store.commit([{**e, "notes": notes} for e in entries])
     return counts_frame(spark, [(e["table_name"], e["rows"]) for e in entries
                                 if e["table_name"] in WAREHOUSE_TABLES])
@@ -499,11 +505,7 @@ def cluster_fact_tables(sources: Sources, store: TableStore, run_id: int | None
     observed while the rewrite runs.
     """
     spark = sources.spark
-    entries = run_concurrently([lambda n=name: write_table(store, n, stored_fact(n, sources), "replace", run_id)
-                                for name in MONTH_PARTITIONED + (GIFT_REJECTS,)])
-    for e in entries:
-        if e["table_name"] == GIFT_REJECTS:
-            e["source_table"] = None
+    entries = [e for written in run_concurrently(_write_dated(sources, store, run_id)) for e in written]
     store.commit(entries)
     parts = [(e["table_name"], int(e["rows"]), int(e.get("months") or 0)) for e in entries
              if e["table_name"] in MONTH_PARTITIONED]
