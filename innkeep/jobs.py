@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from innkeep.operators.filters import ReportFilter
 from innkeep.plans import (
     analytics, arrivals, dashboard, dimensions, governance, mirror, new_files, open_data, profiling, quality,
-    revenue_reports, stays,
+    repairs, revenue_reports, statements, stays,
 )
 from innkeep.plans import document_fields as fields
 from innkeep.plans import source_reports as src_reports
@@ -336,6 +336,11 @@ def late_row_catchup(spark: SparkSession, source_dir: str) -> DataFrame:
     return whmod.late_row_catchup(sources(spark, source_dir), store, lookback_days=7)
 
 
+def rebuild_stale_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repair the months of the warehouse's facts that differ from the sources."""
+    return repairs.rebuild_stale_months(sources(spark, source_dir), store_for(spark, source_dir))
+
+
 def table_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return whmod.table_counts(whmod.StoredWarehouse(loaded_warehouse(spark, source_dir)))
 
@@ -523,6 +528,19 @@ def guest_stays(spark: SparkSession, source_dir: str) -> DataFrame:
     return stays.guest_stays(s.stay_event, s.hotel, s.guest)
 
 
+def stay_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stays.stay_revenue(guest_stays(spark, source_dir), derived(spark, source_dir).fact_revenue)
+
+
+def property_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+    return statements.property_statement(derived(spark, source_dir))
+
+
+def revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = derived(spark, source_dir)
+    return statements.revenue_restatements(wh.fact_revenue, wh.sources.table("arrival"))
+
+
 def guest_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return stays.guest_retention(derived(spark, source_dir))
 

@@ -1,4 +1,4 @@
-"""Stays built from front-desk events, guest retention, and a forecast of check-ins."""
+"""Stays built from front-desk events, what they brought in, guest retention, and a forecast of check-ins."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innkeep.functions.dates import key_to_date
+from innkeep.functions.money import as_total, ratio, total
 from innkeep.plans.facts import CHECKIN_CODE, FACT_CHECKIN_SQL
 
 CHECKOUT_CODE = "checkout"
@@ -50,6 +51,30 @@ def guest_stays(stay_event: DataFrame, hotel: DataFrame, guest: DataFrame) -> Da
                          F.date_diff("checkout_date", "checkin_date").alias("nights"))
 
 
+def stay_revenue(stays: DataFrame, fact_revenue: DataFrame) -> DataFrame:
+    """Bills and revenue of every finished stay, and one more row for bills outside of all stays.
+
+    A bill belongs to a stay of its guest and hotel that covers its day, both ends included; to the
+    one that began last if there are several. Stays are spread over their days and each day keeps
+    its latest stay, so that bills find theirs by equality. Matching by date range would pair all
+    bills of the house account at a large hotel with all of its stays.
+    """
+    guest_day = ["customer_id", "property_id", "day"]
+    finished = stays.where("checkin_id IS NOT NULL AND checkout_id IS NOT NULL").select(
+        "checkin_id", "customer_id", "property_id", "checkin_date", "checkout_date", "nights")
+    covering = (finished.withColumn("day", F.explode(F.sequence("checkin_date", "checkout_date")))
+                .groupBy(*guest_day).agg(F.max(F.struct("checkin_date", "checkin_id")).alias("stay")))
+    bills = fact_revenue.groupBy(
+        "transaction_id", "customer_id", "property_id", key_to_date("date_key").alias("day")).agg(
+        total("line_total").alias("revenue"))
+    billed = (bills.join(covering, guest_day, "left").groupBy(F.col("stay.checkin_id").alias("checkin_id"))
+              .agg(F.count_distinct("transaction_id").alias("bills"), total("revenue").alias("revenue")))
+    return finished.join(billed, "checkin_id", "full").select(
+        "checkin_id", "customer_id", "property_id", "checkin_date", "nights",
+        F.coalesce("bills", F.lit(0)).alias("bills"), as_total("revenue").alias("revenue"),
+        ratio(as_total("revenue"), "nights").alias("revenue_per_night"))
+
+
 def guest_retention(wh) -> DataFrame:
     """Share of guests who check in again in each month after the month of their first check-in.
 

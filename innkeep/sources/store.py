@@ -3,7 +3,8 @@
 No transactional table format is assumed. Every write goes to a batch
 folder of its own; a batch becomes visible only when a commit row naming it
 is appended to the commit log. A ``replace`` commit supersedes earlier
-batches of its table, an ``append`` commit adds to them. Readers see only
+batches of its table, an ``append`` commit adds to them, and a
+``replace_parts`` commit supersedes some partitions of them. Readers see only
 committed batches, so a job that dies mid-write leaves nothing visible and
 its retry starts clean. Nothing is ever deleted: superseded batches stay on
 disk until an operator removes them.
@@ -171,8 +172,13 @@ class TableStore:
             reader = reader.schema(schema)
         if self.file_format == "json":
             reader = reader.options(**JSON_OPTIONS)
-        df = reader.load(f"{self.root}/data/{table}")
-        return df.where(F.col(BATCH_COLUMN).isin(live)).drop(BATCH_COLUMN)
+        df = reader.load(f"{self.root}/data/{table}").where(F.col(BATCH_COLUMN).isin(live))
+        for i, commit in enumerate(commits):
+            if commit["action"] == "replace_parts":
+                column, parts = json.loads(commit["notes"])
+                earlier = [r["batch_path"].rsplit("=", 1)[-1] for r in commits[:i]]
+                df = df.where(~(F.col(BATCH_COLUMN).isin(earlier) & F.col(column).isin(parts)))
+        return df.drop(BATCH_COLUMN)
 
     # --------------------------------------------------------------- writes
     def _new_batch(self, table: str) -> str:

@@ -11,7 +11,7 @@ import pytest
 from innkeep import jobs
 from innkeep.plans import (
     analytics, dashboard, dimensions, facts, mirror, open_data, profiling, quality, revenue_reports,
-    source_reports, stays, warehouse, warehouse_reports,
+    source_reports, statements, stays, warehouse, warehouse_reports,
 )
 
 from tests.helpers import assert_matches_sql, duck
@@ -82,6 +82,8 @@ CASES = [
     (jobs.gift_pairs, revenue_reports.GIFT_PAIRS_SQL),
     (jobs.room_performance, revenue_reports.ROOM_PERFORMANCE_SQL),
     (jobs.revenue_reconciliation, revenue_reports.REVENUE_RECONCILIATION_SQL),
+    (jobs.property_statement, statements.PROPERTY_STATEMENT_SQL),
+    (jobs.revenue_restatements, statements.REVENUE_RESTATEMENTS_SQL),
     (jobs.guest_retention, stays.GUEST_RETENTION_SQL),
     (jobs.table_counts, warehouse.TABLE_COUNTS_SQL),
     (jobs.mirror_to_documents, mirror.MIRROR_TO_DOCUMENTS_SQL),

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from innkeep.plans.stays import checkin_forecast, guest_retention, guest_stays
+from innkeep import jobs
+from innkeep.plans.stays import checkin_forecast, guest_retention, guest_stays, stay_revenue
 from innkeep.plans.warehouse import DerivedWarehouse
+from innkeep.sources.schemas import SOURCE_SCHEMAS
 
-from tests.builders import guest, hotel, stay
+from tests.builders import TS, folio, guest, hotel, line, stay
 from tests.helpers import sources_of
 
 START = dt.date(2024, 1, 1)
@@ -52,6 +54,34 @@ def test_stays_pair_like_a_walk_through_the_events(spark):
     assert set(rows) == paired_directly(events)
 
 
+def test_bills_belong_to_the_latest_stay_around_them(spark):
+    rng, events = random.Random(3), random_events(5)
+    bills = [folio(i, TS(2024, 1, 1, 9) + dt.timedelta(rng.randrange(14)), rng.randrange(1, 4), rng.randrange(1, 3))
+             for i in range(80)]
+    s = known_places(spark, events).replace(
+        folio=spark.createDataFrame(bills, SOURCE_SCHEMAS["folio"]),
+        folio_line=spark.createDataFrame([line(i, i // 2, "Room", f"{i}.25") for i in range(160)],
+                                         SOURCE_SCHEMAS["folio_line"]))
+    finished = [r for r in paired_directly(events) if r[0] is not None and r[1] is not None]
+    want = {r[0]: [0, 0.0] for r in finished}
+    for b in bills:
+        day = b[1].date()
+        around = [r for r in finished if (r[2], r[3]) == (b[2], b[3]) and r[4] <= day <= r[5]]
+        own = want.setdefault(max(around, key=lambda r: (r[4], r[0]))[0] if around else None, [0, 0.0])
+        own[0] += 1
+        own[1] += 4 * b[0] + 1.5
+    got = stay_revenue(guest_stays(s.stay_event, s.hotel, s.guest), DerivedWarehouse(s).fact_revenue).collect()
+    assert None in want and {r.checkin_id: [r.bills, float(r.revenue)] for r in got} == want
+    assert len(got) == len(want)
+    assert all(r.nights is None or r.revenue_per_night == float(r.revenue) / r.nights for r in got)
+
+
+def test_every_dollar_is_in_one_row_of_the_stays(spark, odd_dir):
+    rows = jobs.stay_revenue(spark, odd_dir).collect()
+    fact = jobs.derived(spark, odd_dir).fact_revenue.agg({"line_total": "sum"}).first()[0]
+    assert sum(r.revenue for r in rows) == fact and len({r.checkin_id for r in rows}) == len(rows)
+
+
 def test_no_events(spark):
     s = known_places(spark, [])
     assert guest_stays(s.stay_event, s.hotel, s.guest).count() == 0
@@ -75,7 +105,6 @@ def test_forecast_learns_only_from_the_past(spark):
 
 
 def test_forecast_is_no_worse_than_the_plain_mean(spark, medium_dir):
-    from innkeep import jobs
     rows = jobs.checkin_forecast(spark, medium_dir).collect()
     cutoff = min(r.day for r in rows) - dt.timedelta(1)
     s = jobs.sources(spark, medium_dir)
