@@ -52,9 +52,16 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return shared / union if union else 1.0
 
 
-def containment(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated share of the first text's runs of words that the second one has too."""
-    return len(np.intersect1d(a, b, assume_unique=True)) / len(a) if len(a) else 1.0
+def containment(a: np.ndarray, b: np.ndarray) -> float | None:
+    """Estimated share of the first text's runs of words that the second one has too.
+
+    Only hashes below the fixed fraction count, since a longer text keeps no others. A short text
+    may have none, which gives no estimate. A text without words is contained in every text.
+    """
+    below = a[:np.searchsorted(a, np.uint32(2**32 // SCALE))]
+    if not len(below):
+        return None if len(a) else 1.0
+    return len(np.intersect1d(below, b, assume_unique=True)) / len(below)
 
 
 def fingerprint_documents(docs: DataFrame, id_col: str = "doc_id",

@@ -212,6 +212,10 @@ def test_fingerprints_follow_edits(spark, prose):
     a, b = prose[0], prose[1]
     whole, part = fingerprints.fingerprint(a + " " + b), fingerprints.fingerprint(a)
     assert fingerprints.containment(part, whole) == 1
+    words = a.split()
+    short = [fingerprints.containment(fingerprints.fingerprint(" ".join(words[i:i + 9])), whole)
+             for i in range(len(words) - 9)]
+    assert set(short) <= {1, None} and short.count(1) > short.count(None)
     merged = fingerprints.merge(part, fingerprints.fingerprint(b))
     assert fingerprints.likeness(merged, whole) > 0.9
 
