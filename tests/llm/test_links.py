@@ -48,6 +48,47 @@ def test_far_vectors_are_found_when_near_ones_are_few(spark):
     assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"])] == best
 
 
+def looked_at(x, queries, hashes):
+    """Share of the vectors that queries look at, and of their 20 nearest among these."""
+    sample = np.random.default_rng(1).permutation(len(x))[:neighbours.SAMPLE]
+    cells = neighbours.Cells(sample, x[sample], max(1, round(20 * len(sample) / len(x))), hashes)
+    seen = neighbours.within(cells.likely(queries, x[queries]), cells.of(x))
+    scores = x[queries] @ x.T
+    scores[np.arange(len(queries)), queries] = -np.inf
+    nearest = np.argpartition(-scores, 20, axis=1)[:, :20]
+    return seen.mean(), np.take_along_axis(seen, nearest, 1).mean()
+
+
+def test_the_share_searched_falls_as_clustered_tables_grow():
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(100, 32))
+    shares = []
+    for size in (500, 5_000, 150_000):
+        x = centres[rng.integers(0, 100, size)] + rng.normal(size=(size, 32)) / 5
+        hashes = 1 + (size >= neighbours.CELL * 64 ** 2)
+        share, recall = looked_at(x, np.arange(0, size, size // 100), hashes)
+        assert recall >= 0.9
+        shares.append(share)
+    assert shares[0] > 2 * shares[1] > 4 * shares[2], shares
+
+
+def test_two_hashes_find_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL", 1)
+    monkeypatch.setattr(neighbours, "PART", 100)
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(20, 8))[rng.integers(0, 20, 1000)] + rng.normal(size=(1000, 8)) / 5
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)],
+                                    "vec_id bigint, embedding array<double>")
+    found = neighbours.nearest(vectors, F.col("vec_id") % 20 == 0, k=10).collect()
+    assert len(found) == len({(r.query_id, r.vec_id) for r in found}) == 500
+    hits = 0
+    for q in range(0, 1000, 20):
+        scores = x @ x[q]
+        scores[q] = -np.inf
+        hits += len({r.vec_id for r in found if r.query_id == q} & set(np.argsort(-scores)[:10].tolist()))
+    assert hits >= 450
+
+
 SCHEMAS = {"add": {"type": "object", "required": ["a"], "additionalProperties": False,
                    "properties": {"a": {"type": "integer"}, "b": {"type": "integer"}}}}
 
