@@ -178,7 +178,7 @@ class WordBpe:
 
     def _chunk(self, chunk: str) -> bytes:
         """Ids of a stretch of text without white space, as little-endian 32-bit integers."""
-        if not chunk.isascii() and "Cn" in map(unicodedata.category, chunk):
+        if not chunk.isprintable() and "Cn" in map(unicodedata.category, chunk):
             return self._new_characters(chunk)
         plain = chunk if chunk.isascii() else unicodedata.normalize("NFC", chunk)
         plain = plain.replace("Σ", "σ").lower()
