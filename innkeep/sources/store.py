@@ -46,6 +46,9 @@ COMMIT_SCHEMA = T.StructType([
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
                 "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
+# Documents repeat their field names in every row, so compressed files take a fraction of the space.
+JSON_WRITE_OPTIONS = {**JSON_OPTIONS, "ignoreNullFields": "true", "compression": "gzip"}
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on whatever file system it names."""
@@ -208,7 +211,7 @@ class TableStore:
             observed = observed.sortWithinPartitions(*sort_by)
         writer = observed.write.mode("errorifexists").format(self.file_format)
         if self.file_format == "json":
-            writer = writer.options(ignoreNullFields="true", **JSON_OPTIONS)
+            writer = writer.options(**JSON_WRITE_OPTIONS)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import glob
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
@@ -43,6 +44,14 @@ def test_mirror_keeps_microseconds(spark, scratch_dir):
     assert store.read("folio").first()["at"] == dt.datetime(2024, 5, 6, 7, 8, 9, 123456)
 
 
+def test_mirrored_documents_take_little_space(spark, scratch_dir):
+    frame = spark.range(20_000).selectExpr("id", "id % 50 AS customer_id", "'checkin' AS event_code")
+    mirror.mirror_to_documents(spark, {"stay_event": frame}, mirror.mirror_store(spark, scratch_dir))
+    text = frame.selectExpr("sum(length(to_json(struct(*))))").first()[0]
+    files = glob.glob(f"{scratch_dir}/data/stay_event/**/part-*", recursive=True)
+    assert sum(map(os.path.getsize, files)) < text / 4
+
+
 def shop_sources(spark, orders):
     return sources_of(spark, hotel=[hotel(1)], gift_shop=[shop(1, located_at=1)],
                       gift_product=[product(1, "Mug")], gift_order=orders)
