@@ -47,7 +47,9 @@ JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
                 "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 # Documents repeat their field names in every row, so compressed files take a fraction of the space.
-JSON_WRITE_OPTIONS = {**JSON_OPTIONS, "ignoreNullFields": "true", "compression": "gzip"}
+# A reader can't split such a file; the row limit lets several tasks share a large table.
+JSON_WRITE_OPTIONS = {**JSON_OPTIONS, "ignoreNullFields": "true", "compression": "gzip",
+                      "maxRecordsPerFile": "1000000"}
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
