@@ -142,11 +142,13 @@ def payment_method_usage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------- mirror reports
 
-def _mirrored(spark: SparkSession, source_dir: str) -> TableStore:
+def _mirrored(spark: SparkSession, source_dir: str, *tables: str) -> TableStore:
+    """The mirror, with the given collections in it; those that it lacks are written first."""
     store = store_for(spark, source_dir, "mirror")
-    if not all(store.has(t) for t in RELATIONAL_TABLES):
+    missing = [t for t in tables if not store.has(t)]
+    if missing:
         s = sources(spark, source_dir)
-        mirror.mirror_to_documents(spark, {t: s.table(t) for t in RELATIONAL_TABLES}, store)
+        mirror.mirror_to_documents(spark, {t: s.table(t) for t in missing}, store)
     return store
 
 
@@ -158,19 +160,20 @@ def mirror_to_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reconcile_mirror_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     s = sources(spark, source_dir)
-    return mirror.reconcile_counts({t: s.table(t) for t in RELATIONAL_TABLES}, _mirrored(spark, source_dir))
+    return mirror.reconcile_counts({t: s.table(t) for t in RELATIONAL_TABLES},
+                                   _mirrored(spark, source_dir, *RELATIONAL_TABLES))
 
 
 def doc_monthly_card_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return mirror.doc_monthly_card_revenue(_mirrored(spark, source_dir))
+    return mirror.doc_monthly_card_revenue(_mirrored(spark, source_dir, "folio", "hotel"))
 
 
 def doc_revenue_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    return mirror.doc_revenue_by_product(_mirrored(spark, source_dir))
+    return mirror.doc_revenue_by_product(_mirrored(spark, source_dir, "folio_line"))
 
 
 def doc_monthly_checkins(spark: SparkSession, source_dir: str) -> DataFrame:
-    return mirror.doc_monthly_checkins(_mirrored(spark, source_dir))
+    return mirror.doc_monthly_checkins(_mirrored(spark, source_dir, "stay_event", "hotel"))
 
 
 # -------------------------------------------------------- warehouse reports

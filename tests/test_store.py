@@ -3,6 +3,8 @@
 import datetime as dt
 import glob
 import os
+import shutil
+import tempfile
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from innkeep import jobs
 from innkeep.plans import mirror, warehouse
+from innkeep.sources.schemas import RELATIONAL_TABLES
 from innkeep.sources.store import TableStore
 from innkeep.sources.tables import Sources
 from tests.builders import TS, hotel, item, order, product, shop
@@ -52,6 +55,15 @@ def test_mirrored_documents_take_little_space(spark, scratch_dir):
     assert sum(map(os.path.getsize, files)) < text / 4
 
 
+def test_mirror_report_writes_only_what_it_reads(spark, small_dir):
+    folder = f"{tempfile.mkdtemp(prefix='innkeep-case-')}/tables"
+    shutil.copytree(small_dir, folder)
+    jobs.doc_monthly_checkins(spark, folder)
+    store = jobs.store_for(spark, folder, "mirror")
+    assert [t for t in RELATIONAL_TABLES if store.has(t)] == ["hotel", "stay_event"]
+    assert all(r.match for r in jobs.reconcile_mirror_counts(spark, folder).collect())
+
+
 def shop_sources(spark, orders):
     return sources_of(spark, hotel=[hotel(1)], gift_shop=[shop(1, located_at=1)],
                       gift_product=[product(1, "Mug")], gift_order=orders)
