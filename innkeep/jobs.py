@@ -385,7 +385,7 @@ gift_sales_stream = _stream_job("gift")
 
 def warehouse_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Let all arrivals reach the warehouse's facts, then report its monthly totals."""
-    store = stream_store(spark, source_dir, "streams/warehouse", "arrival")
+    store = stream_store(spark, source_dir, "streams/arrivals", "arrival")
     streaming_warehouse.warehouse_stream(
         sources(spark, source_dir), f"{source_dir.rstrip('/')}/arrival.parquet*", store,
         f"{store.root}/_checkpoint").awaitTermination()

@@ -151,6 +151,18 @@ def test_streamed_arrivals_are_in_the_reports_once(spark, small_dir, scratch_dir
         assert wh.table(name).count() == whmod.stored_fact(name, src).count()
 
 
+def test_arrived_ids_are_kept_in_the_store_not_in_memory(spark, scratch_dir):
+    frame = spark.createDataFrame([(1, TS(2024, 1, 1), 7, None, None, None), (2, TS(2024, 2, 1), 7, 8, None, None)],
+                                  "id long, arrived_at timestamp_ntz, folio_id long, stay_event_id long, "
+                                  "paycheck_id long, gift_order_id long")
+    frame.write.parquet(f"{scratch_dir}/arrival")
+    store = TableStore(spark, f"{scratch_dir}/warehouse")
+    query = warehouse_stream(sources_of(spark), f"{scratch_dir}/arrival", store, f"{scratch_dir}/checkpoint")
+    query.awaitTermination()
+    assert not any(p["stateOperators"] for p in query.recentProgress)
+    assert sorted(map(tuple, store.read("arrived_ids").collect())) == [("fact_checkin", 8), ("fact_revenue", 7)]
+
+
 def test_revenue_cube_equals_plain_grouping(spark, small_dir):
     wh = whmod.DerivedWarehouse(Sources.parquet(spark, small_dir))
     assert_matches_sql(revenue_reports.revenue_cube(wh), duck(small_dir), revenue_reports.REVENUE_CUBE_SQL)
