@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from innkeep.functions.dates import date_key
 from innkeep.functions.money import to_cents
+from innkeep.operators.partitions import spread
 
 FACT_REVENUE_COLUMNS = ["line_id", "transaction_id", "date_key", "property_id", "customer_id",
                         "description", "amount_per", "quantity", "line_total", "payment_method"]
@@ -69,7 +70,7 @@ def fact_revenue(folio: DataFrame, folio_line: DataFrame, hotel: DataFrame, gues
     line shuffle carries no row that would be dropped afterwards.
     ``with_source_ts`` keeps the bill timestamp as ``transaction_ts``.
     """
-    bills = revenue_bills(_since(folio, "transaction_date", since, until), hotel, guest)
+    bills = spread(revenue_bills(_since(folio, "transaction_date", since, until), hotel, guest), "transaction_id")
     lines = folio_line.select(F.col("id").alias("line_id"), "transaction_id", "description",
                               "amount_per", "quantity")
     extra = [F.col("transaction_date").alias("transaction_ts")] if with_source_ts else []

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from innkeep import jobs
 from innkeep.functions.dates import date_key, key_to_date, period
 from innkeep.functions.money import pct, to_cents, whole_dollars
 from innkeep.functions.text import normalise
@@ -144,3 +146,19 @@ def test_correlation_matches_numpy(spark):
     ys = np.array([y.get(k, 0.0) for k in keys])
     assert r.pairs == len(keys)
     assert abs(r.pearson_r - float(np.corrcoef(xs, ys)[0, 1])) < 1e-9
+
+
+@pytest.fixture()
+def no_broadcasts(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def tasks_with_rows(df) -> int:
+    return df.select(F.spark_partition_id().alias("task")).distinct().count()
+
+
+def test_all_tasks_share_the_join_of_bills_and_lines(spark, small_dir, no_broadcasts):
+    assert tasks_with_rows(jobs.derived(spark, small_dir).fact_revenue) == 4
