@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innkeep.functions.dates import key_month, key_year
+from innkeep.operators.partitions import spread
 from innkeep.plans.facts import FACT_GIFT_SHOP_SALES_SQL, FACT_REVENUE_SQL
 from innkeep.plans.source_reports import ROOM_NIGHT_PREFIX
 
@@ -173,11 +174,16 @@ def revenue_cube(wh) -> DataFrame:
                            "payment_method", "customer_id").agg(F.count("*").alias("bills"),
                                                                 F.sum("revenue").alias("revenue"))
     finest = finest.join(wh.properties().select("property_id", "state"), "property_id")
-    sets = [[F.col(c) for c in (*t, *p, *m, "customer_id")]
-            for t in CUBE_TIMES for p in CUBE_PLACES for m in CUBE_PAYMENTS]
-    columns = [*CUBE_LEVELS, "customer_id"]
-    guests = finest.groupingSets(sets, *columns).agg(
-        F.grouping_id(*columns).alias("level"), F.sum("bills").alias("bills"), F.sum("revenue").alias("revenue"))
+    # With all rows of a guest in one task, the guest's groups form there at every level, so that the
+    # many rows between the two steps are never shuffled. A guest has one row for each finest group.
+    finest = spread(finest, "customer_id")
+    levels = [(*t, *p, *m) for t in CUBE_TIMES for p in CUBE_PLACES for m in CUBE_PAYMENTS]
+    groups = F.array(*(F.struct(F.lit(i).alias("level"), *(
+        F.when(F.lit(c in kept), F.col(c)).alias(c) for c in CUBE_LEVELS)) for i, kept in enumerate(levels)))
+    guests = (finest.select("customer_id", "bills", "revenue", F.explode(groups).alias("group"))
+              .select("group.*", "customer_id", "bills", "revenue")
+              .groupBy("level", *CUBE_LEVELS, "customer_id")
+              .agg(F.sum("bills").alias("bills"), F.sum("revenue").alias("revenue")))
     return guests.groupBy("level", *CUBE_LEVELS).agg(
         F.sum("bills").alias("bills"), F.count("*").alias("guests"), _sum("revenue").alias("revenue")).drop("level")
 

@@ -162,3 +162,9 @@ def tasks_with_rows(df) -> int:
 
 def test_all_tasks_share_the_join_of_bills_and_lines(spark, small_dir, no_broadcasts):
     assert tasks_with_rows(jobs.derived(spark, small_dir).fact_revenue) == 4
+
+
+def test_cube_forms_the_groups_of_a_guest_in_one_task(spark, small_dir):
+    plan = jobs.revenue_cube(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not [s for s in shuffles if "customer_id" in s and ("level" in s or "grouping_id" in s)]
