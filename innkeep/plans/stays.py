@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from innkeep.functions.dates import key_to_date
 from innkeep.functions.money import as_total, ratio, total
+from innkeep.operators.partitions import spread
 from innkeep.plans.facts import CHECKIN_CODE, FACT_CHECKIN_SQL
 
 CHECKOUT_CODE = "checkout"
@@ -28,6 +29,7 @@ def guest_stays(stay_event: DataFrame, hotel: DataFrame, guest: DataFrame) -> Da
               .distinct()
               .join(hotel.select(F.col("id").alias("property_id")), "property_id", "left_semi")
               .join(guest.select(F.col("id").alias("customer_id")), "customer_id", "left_semi"))
+    events = spread(events, *stay, "event_date")
     daily = events.groupBy(*stay, "event_date").agg(
         F.count_if("arrives").alias("arrivals"), F.count_if(~F.col("arrives")).alias("departures"))
     until = Window.partitionBy(*stay).orderBy("event_date")
@@ -38,8 +40,8 @@ def guest_stays(stay_event: DataFrame, hotel: DataFrame, guest: DataFrame) -> Da
     nth = F.row_number().over(Window.partitionBy(*stay, "event_date", "arrives").orderBy("id"))
     height = F.when(F.col("arrives"), F.col("lowest") + F.col("nth")).otherwise(
         F.col("lowest") + F.col("departures") - F.col("nth") + 1)
-    placed = (events.withColumn("nth", nth).join(lowest, [*stay, "event_date"])
-              .withColumn("height", height))
+    placed = spread(events.withColumn("nth", nth).join(lowest, [*stay, "event_date"])
+                    .withColumn("height", height), *stay, "height")
     # At one height check-ins and checkouts take turns, at most one of each a day.
     turns = Window.partitionBy(*stay, "height").orderBy("event_date", "arrives")
     paired = placed.withColumn("turn", F.count_if("arrives").over(turns)).groupBy(*stay, "height", "turn").agg(
@@ -67,8 +69,9 @@ def stay_revenue(stays: DataFrame, fact_revenue: DataFrame) -> DataFrame:
     bills = fact_revenue.groupBy(
         "transaction_id", "customer_id", "property_id", key_to_date("date_key").alias("day")).agg(
         total("line_total").alias("revenue"))
-    billed = (bills.join(covering, guest_day, "left").groupBy(F.col("stay.checkin_id").alias("checkin_id"))
-              .agg(F.count_distinct("transaction_id").alias("bills"), total("revenue").alias("revenue")))
+    billed = (spread(bills, *guest_day).join(covering, guest_day, "left")
+              .groupBy(F.col("stay.checkin_id").alias("checkin_id")).agg(
+                  F.count_distinct("transaction_id").alias("bills"), total("revenue").alias("revenue")))
     return finished.join(billed, "checkin_id", "full").select(
         "checkin_id", "customer_id", "property_id", "checkin_date", "nights",
         F.coalesce("bills", F.lit(0)).alias("bills"), as_total("revenue").alias("revenue"),

@@ -164,6 +164,10 @@ def test_all_tasks_share_the_join_of_bills_and_lines(spark, small_dir, no_broadc
     assert tasks_with_rows(jobs.derived(spark, small_dir).fact_revenue) == 4
 
 
+def test_all_tasks_share_the_pairing_of_stays(spark, small_dir, no_broadcasts):
+    assert tasks_with_rows(jobs.guest_stays(spark, small_dir)) == 4
+
+
 def test_cube_forms_the_groups_of_a_guest_in_one_task(spark, small_dir):
     plan = jobs.revenue_cube(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
