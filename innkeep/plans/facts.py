@@ -71,8 +71,8 @@ def fact_revenue(folio: DataFrame, folio_line: DataFrame, hotel: DataFrame, gues
     ``with_source_ts`` keeps the bill timestamp as ``transaction_ts``.
     """
     bills = spread(revenue_bills(_since(folio, "transaction_date", since, until), hotel, guest), "transaction_id")
-    lines = folio_line.select(F.col("id").alias("line_id"), "transaction_id", "description",
-                              "amount_per", "quantity")
+    lines = folio_line.select("transaction_id", F.col("id").alias("line_id"), "quantity", "amount_per",
+                              "description")
     extra = [F.col("transaction_date").alias("transaction_ts")] if with_source_ts else []
     return lines.join(bills, "transaction_id").select(
         "line_id", "transaction_id",

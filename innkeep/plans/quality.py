@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from innkeep.functions.text import blank, normalise
+from innkeep.operators.partitions import spread
 from innkeep.plans.warehouse_reports import WAREHOUSE_FACTS_SQL
 from innkeep.sources.store import TableStore
 
@@ -49,6 +50,18 @@ def _count_if(cond) -> F.Column:
     return F.coalesce(F.sum(F.when(cond, 1).otherwise(0)), F.lit(0)).cast("long")
 
 
+def billed_lines(folio: DataFrame, folio_line: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Bills that have lines: their references, their lines and how many of those name no product."""
+    products = dim_product.select("description").distinct().withColumn("_known_product", F.lit(True))
+    lines = (folio_line.select("transaction_id", "description")
+             .join(products, "description", "left")
+             .groupBy("transaction_id")
+             .agg(F.count(F.lit(1)).alias("_lines"),
+                  _count_if(F.col("_known_product").isNull()).alias("_bad_product")))
+    bills = folio.select(F.col("id").alias("transaction_id"), "hotel_id", "customer_id")
+    return lines.join(spread(bills, "transaction_id"), "transaction_id")
+
+
 def fk_integrity(folio: DataFrame, folio_line: DataFrame, hotel: DataFrame, guest: DataFrame,
                  dim_product: DataFrame) -> DataFrame:
     """Orphan references of revenue lines, before any reference is resolved.
@@ -59,14 +72,7 @@ def fk_integrity(folio: DataFrame, folio_line: DataFrame, hotel: DataFrame, gues
     failing two references counts twice, so ``records_passed`` can be
     negative.
     """
-    products = dim_product.select("description").distinct().withColumn("_known_product", F.lit(True))
-    lines = (folio_line.select("transaction_id", "description")
-             .join(products, "description", "left")
-             .groupBy("transaction_id")
-             .agg(F.count(F.lit(1)).alias("_lines"),
-                  _count_if(F.col("_known_product").isNull()).alias("_bad_product")))
-    bills = folio.select(F.col("id").alias("transaction_id"), "hotel_id", "customer_id")
-    pairs = (lines.join(bills, "transaction_id")
+    pairs = (billed_lines(folio, folio_line, dim_product)
              .groupBy("hotel_id", "customer_id")
              .agg(F.sum("_lines").alias("_lines"), F.sum("_bad_product").alias("_bad_product")))
     hotels = hotel.select(F.col("id").alias("hotel_id"), F.lit(True).alias("_known_hotel"))

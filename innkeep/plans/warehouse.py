@@ -173,13 +173,21 @@ def month_partitioned(df: DataFrame) -> DataFrame:
     return df.withColumn(MONTH_COLUMN, F.floor(F.col("date_key") / 100).cast("int"))
 
 
-def clustered(df: DataFrame) -> DataFrame:
+def clustered(df: DataFrame, name: str) -> DataFrame:
     """Bring the rows of a month together before a partitioned write.
 
     Spark sizes the writer tasks from the measured data: a large month is split over several,
     small months share one.
     """
-    return df.hint("rebalance", F.col(MONTH_COLUMN))
+    if name != "fact_revenue":
+        return df.hint("rebalance", F.col(MONTH_COLUMN))
+    # What a bill repeats in each of its lines stands together and first, where compression finds it
+    # again in the next row. Columns that follow from others are formed after the move.
+    bill = [MONTH_COLUMN, "property_id", "payment_method", "customer_id", "transaction_ts", "transaction_id"]
+    moved = df.select(*bill, "line_id", "quantity", "amount_per", "description").hint("rebalance", F.col(MONTH_COLUMN))
+    return moved.withColumns({
+        "date_key": date_key("transaction_ts"),
+        "line_total": F.col("amount_per") * F.col("quantity")}).select(*df.columns)
 
 
 # ---------------------------------------------------------------- full refresh
@@ -227,7 +235,7 @@ def write_table(store: TableStore, name: str, df: DataFrame, action: str, run_id
     marks = _mark_spec(name)
     prepared = df
     if name in MONTH_PARTITIONED:
-        prepared = clustered(month_partitioned(prepared))
+        prepared = clustered(month_partitioned(prepared), name)
         # Months are few, so the set of months written is a small observed value.
         batch = store.write_batch(name, prepared, partition_by=[MONTH_COLUMN], sort_by=FACT_SORT,
                                   marks=marks, metrics={"months": F.size(F.collect_set(MONTH_COLUMN))})

@@ -13,7 +13,8 @@ from innkeep.functions.dates import date_key, key_to_date, period
 from innkeep.functions.money import pct, to_cents, whole_dollars
 from innkeep.functions.text import normalise
 from innkeep.operators.keys import dense_keys, dense_row_numbers
-from innkeep.plans import analytics
+from innkeep.plans import analytics, quality
+from innkeep.plans import warehouse as whmod
 from innkeep.plans.warehouse import DerivedWarehouse
 
 from tests.builders import D, TS, folio, guest, hotel, item, line, order, product, shop, shopper, stay
@@ -164,6 +165,11 @@ def test_all_tasks_share_the_join_of_bills_and_lines(spark, small_dir, no_broadc
     assert tasks_with_rows(jobs.derived(spark, small_dir).fact_revenue) == 4
 
 
+def test_all_tasks_share_the_check_of_references(spark, small_dir, no_broadcasts):
+    s = jobs.sources(spark, small_dir)
+    assert tasks_with_rows(quality.billed_lines(s.folio, s.folio_line, s.folio_line)) == 4
+
+
 def test_all_tasks_share_the_pairing_of_stays(spark, small_dir, no_broadcasts):
     assert tasks_with_rows(jobs.guest_stays(spark, small_dir)) == 4
 
@@ -172,3 +178,13 @@ def test_cube_forms_the_groups_of_a_guest_in_one_task(spark, small_dir):
     plan = jobs.revenue_cube(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles and not [s for s in shuffles if "customer_id" in s and ("level" in s or "grouping_id" in s)]
+
+
+def test_revenue_moves_to_its_month_without_computed_columns(spark, small_dir):
+    rows = whmod.month_partitioned(whmod.stored_fact("fact_revenue", jobs.sources(spark, small_dir)))
+    written = whmod.clustered(rows, "fact_revenue")
+    assert written.schema == rows.schema
+    assert written.exceptAll(rows).isEmpty() and rows.exceptAll(written).isEmpty()
+    plan = written._jdf.queryExecution().optimizedPlan().toString()
+    after, before = plan.split("RebalancePartitions")
+    assert "AS line_total" in after and "line_total" not in before
