@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from innkeep.functions.dates import key_month, key_year
 from innkeep.functions.money import TOTAL, cents_to_dollars, ratio, total
+from innkeep.operators.partitions import spread
 from innkeep.plans.facts import FACT_GIFT_SHOP_SALES_SQL, FACT_PAYROLL_SQL, FACT_REVENUE_SQL
 from innkeep.plans.source_reports import ROOM_NIGHT_PREFIX
 
@@ -60,14 +61,16 @@ FROM n
 """)
 
 
-def revenue_restatements(fact_revenue: DataFrame, arrival: DataFrame) -> DataFrame:
+def revenue_restatements(fact_revenue: DataFrame, arrival: DataFrame, tasks: int | None = None) -> DataFrame:
     """What each extract added to each month's revenue, and how complete the month was by then.
 
     A bill arrives with its lines at its earliest arrival; bills that never arrived are left out.
-    Every extract from the first that brought revenue of a month gives a row for it.
+    Every extract from the first that brought revenue of a month gives a row for it. ``tasks`` is
+    the number of tasks that the fact's bills are dealt to; arrivals are dealt to as many.
     """
     arrived = arrival.where("arrived_at IS NOT NULL")
-    first = arrived.where("folio_id IS NOT NULL").groupBy(F.col("folio_id").alias("transaction_id")).agg(
+    listed = arrived.where("folio_id IS NOT NULL").select(F.col("folio_id").alias("transaction_id"), "arrived_at")
+    first = spread(listed, "transaction_id", tasks=tasks).groupBy("transaction_id").agg(
         F.min("arrived_at").alias("arrived_at"))
     month = ["yr", "mo"]
     bills = fact_revenue.groupBy(
@@ -75,13 +78,18 @@ def revenue_restatements(fact_revenue: DataFrame, arrival: DataFrame) -> DataFra
         total("line_total").alias("revenue"))
     added = bills.join(first, "transaction_id").groupBy(*month, "arrived_at").agg(
         total("revenue").alias("added_revenue"))
-    # One date for each extract, and one row for each month and extract.
+    # One date for each extract. A month holds one amount for each, so the fact is read only once.
     dates = arrived.agg(F.collect_set("arrived_at")).scalar()
-    since = added.groupBy(*month).agg(F.min("arrived_at").alias("first")).withColumn("dates", dates)
-    rows = since.select(*month, F.explode(F.filter("dates", lambda d: d >= F.col("first"))).alias("arrived_at"))
+    months = added.groupBy(*month).agg(
+        F.min("arrived_at").alias("first"),
+        F.map_from_entries(F.collect_list(F.struct("arrived_at", "added_revenue"))).alias("added")).withColumn(
+        "dates", dates)
+    rows = months.select(
+        *month, "added", F.explode(F.filter("dates", lambda d: d >= F.col("first"))).alias("arrived_at"))
     so_far = Window.partitionBy(*month).orderBy("arrived_at")
-    known = rows.join(added, [*month, "arrived_at"], "left").select(
-        *month, "arrived_at", F.coalesce("added_revenue", F.lit(0)).cast(TOTAL).alias("added_revenue")).withColumn(
+    known = rows.select(
+        *month, "arrived_at",
+        F.coalesce(F.col("added")[F.col("arrived_at")], F.lit(0)).cast(TOTAL).alias("added_revenue")).withColumn(
         "known_revenue", F.sum("added_revenue").over(so_far).cast(TOTAL))
     final = F.last("known_revenue").over(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return known.select("*", ratio("known_revenue", final).alias("completeness")).orderBy(*month, "arrived_at")

@@ -12,6 +12,7 @@ from innkeep import jobs
 from innkeep.functions.dates import date_key, key_to_date, period
 from innkeep.functions.money import pct, to_cents, whole_dollars
 from innkeep.functions.text import normalise
+from innkeep.operators import partitions
 from innkeep.operators.keys import dense_keys, dense_row_numbers
 from innkeep.plans import analytics, quality
 from innkeep.plans import warehouse as whmod
@@ -165,6 +166,19 @@ def test_all_tasks_share_the_join_of_bills_and_lines(spark, small_dir, no_broadc
     assert tasks_with_rows(jobs.derived(spark, small_dir).fact_revenue) == 4
 
 
+def test_large_tables_are_shared_by_more_tasks(spark, small_dir, no_broadcasts, monkeypatch):
+    s = jobs.sources(spark, small_dir)
+    assert partitions.tasks_for(s.folio_line) == partitions.tasks_for(spark.createDataFrame([(1,)], "id long")) == 4
+    monkeypatch.setattr(partitions, "TASK_BYTES", 2048)
+    tasks = partitions.tasks_for(s.folio_line)
+    assert tasks > 8 and tasks_with_rows(jobs.derived(spark, small_dir).fact_revenue) == tasks
+
+
+def test_restatements_read_bill_lines_once(spark, small_dir):
+    plan = jobs.revenue_restatements(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert len([scan for scan in plan.splitlines() if "FileScan" in scan and "amount_per" in scan]) == 1
+
+
 def test_all_tasks_share_the_check_of_references(spark, small_dir, no_broadcasts):
     s = jobs.sources(spark, small_dir)
     assert tasks_with_rows(quality.billed_lines(s.folio, s.folio_line, s.folio_line)) == 4
