@@ -179,6 +179,12 @@ def test_restatements_read_bill_lines_once(spark, small_dir):
     assert len([scan for scan in plan.splitlines() if "FileScan" in scan and "amount_per" in scan]) == 1
 
 
+def test_checkins_are_dealt_by_event_once(spark, small_dir):
+    by_event = jobs.derived(spark, small_dir).fact_checkin.groupBy("event_id").count()
+    plan = by_event._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_all_tasks_share_the_check_of_references(spark, small_dir, no_broadcasts):
     s = jobs.sources(spark, small_dir)
     assert tasks_with_rows(quality.billed_lines(s.folio, s.folio_line, s.folio_line)) == 4

@@ -40,6 +40,12 @@ def test_fact_files_are_sorted_by_date_then_property(spark, scratch_dir, medium_
         assert keys == sorted(keys), name
 
 
+def test_stored_tables_are_compressed_with_zstd(spark, scratch_dir):
+    TableStore(spark, scratch_dir).replace("numbers", spark.range(10))
+    files = glob.glob(f"{scratch_dir}/data/numbers/**/*.parquet", recursive=True)
+    assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
+
+
 def test_mirror_keeps_microseconds(spark, scratch_dir):
     frame = spark.sql("SELECT 1L AS id, TIMESTAMP_NTZ '2024-05-06 07:08:09.123456' AS at")
     store = mirror.mirror_store(spark, scratch_dir)
